@@ -11,12 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlake.operators import articles as ar
 from textlake.operators import datasets as ds
+from textlake.operators import features as fe
 from textlake.operators import hashtags as ht
 from textlake.operators import keywords as kw
 from textlake.operators import links as lk
 from textlake.operators import metrics as mt
+from textlake.operators import nlp
 from textlake.operators import posts as po
+from textlake.operators import vectors as vec
 from textlake.operators import weak as wk
 from textlake.sources.tables import read_table
 
@@ -194,3 +198,88 @@ def weak_label_evaluation(spark: SparkSession, data_dir: str, version: int = 0)
     latest = ds.latest_hand_labels(read_table(spark, data_dir, "hand_labels"), version)
     pairs = test.join(latest, test["id_str"] == latest["post_id"]).where(F.col("hand_label").isin(0, 1))
     return mt.micro_metrics(pairs.select(F.col("slabel").alias("prediction"), F.col("hand_label").alias("truth")))
+
+
+# ---------------------------------------------------------------------------
+# Articles
+# ---------------------------------------------------------------------------
+
+
+def articles(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
+    """Bronze articles: ten typed columns per article message."""
+    return ar.parse_articles(read_table(spark, data_dir, ARTICLES), keep)
+
+
+# ---------------------------------------------------------------------------
+# Lexicon-driven text operators
+# ---------------------------------------------------------------------------
+
+
+def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    cleaned = nlp.with_clean_text(bronze(spark, data_dir), lexicon(spark, data_dir))
+    return cleaned.select("id_str", "text", "clean")
+
+
+def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    cleaned = nlp.with_clean_text(dataset(spark, data_dir), lexicon(spark, data_dir))
+    return nlp.top_terms(cleaned, 500)
+
+
+def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nlp.top_phrases(bronze(spark, data_dir), lexicon(spark, data_dir), 10)
+
+
+def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = nlp.lexicon_sentiment(bronze(spark, data_dir), lexicon(spark, data_dir))
+    return scored.select("id_str", "text", "polarity", "sentiment")
+
+
+def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nlp.hashtag_sentiment(nlp.lexicon_sentiment(bronze(spark, data_dir), lexicon(spark, data_dir)))
+
+
+def topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nlp.topic_terms(articles(spark, data_dir), lexicon(spark, data_dir))
+
+
+def sentence_token_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nlp.sentence_tokens(dataset(spark, data_dir), lexicon(spark, data_dir))
+
+
+def entity_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    bodies = articles(spark, data_dir).where(F.col("content").isNotNull())
+    ents = nlp.entities(bodies, lexicon(spark, data_dir), "content", ["link"])
+    return ents.select("link", "start", "ner", "word")
+
+
+# ---------------------------------------------------------------------------
+# Features and vectors
+# ---------------------------------------------------------------------------
+
+
+def tfidf_vectors(spark: SparkSession, data_dir: str, max_features: int | None = None) -> DataFrame:
+    w = fe.tfidf(dataset(spark, data_dir), lexicon(spark, data_dir), ["hash", "id_str"], max_features=max_features)
+    return w.select("id_str", "term", "weight")
+
+
+def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = fe.count_vectors(dataset(spark, data_dir), lexicon(spark, data_dir), ["hash", "id_str"])
+    return c.select("id_str", "term", "count")
+
+
+def padded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    words = dataset(spark, data_dir).select("id_str", fe.sequence_words("text").alias("words"))
+    vocab = fe.sequence_vocabulary(words, 8000)
+    return words.select("id_str", fe.padded_ids(F.col("words"), vocab, 128).alias("ids"))
+
+
+def text_similarity(spark: SparkSession, data_dir: str, query: str = "machine learning models") -> DataFrame:
+    from textlake.functions.dictionaries import lemma_map
+
+    lex = lexicon(spark, data_dir)
+    vectors = read_table(spark, data_dir, "word_vectors")
+    return vec.text_similarity(dataset(spark, data_dir), vectors, lemma_map(lex), query)
+
+
+def vector_analogy(spark: SparkSession, data_dir: str, a: str = "happy", b: str = "good", c: str = "bad") -> DataFrame:
+    return vec.analogy(read_table(spark, data_dir, "word_vectors"), a, b, c, 10)
