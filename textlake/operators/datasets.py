@@ -168,3 +168,48 @@ def raw_collection(bronze: DataFrame, n: int = 50000, run: int = 0,
         parts.append(rows)
     out = parts[0].unionByName(parts[1])
     return out.select(F.lit(run).cast("int").alias("run_id"), F.col("topic").alias("feed"), *BRONZE_COLS)
+
+
+# ---------------------------------------------------------------------------
+# Versioned dataset store
+# ---------------------------------------------------------------------------
+
+LABELLED_COLS = ["version", "split", "text_id", "id", "id_str", "text", "label", "slabel"]
+
+
+def save_table(df: DataFrame, path: str, version: int) -> None:
+    """Store ``df`` as ``version`` of a table, replacing only that version's files."""
+    (
+        df.withColumn("version", F.lit(version).cast("int"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("version")
+        .parquet(path)
+    )
+
+
+def save_splits(df: DataFrame, path: str) -> None:
+    """Store rows under (version, split) folders, replacing only the versions and splits written."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("version", "split")
+        .parquet(path)
+    )
+
+
+def load_splits(spark, path: str, version: int, split: str | None = None) -> DataFrame:
+    """Reload one version (and optionally one split); partition pruning reads only those folders."""
+    t = spark.read.parquet(path).where(F.col("version") == version)
+    if split is not None:
+        t = t.where(F.col("split") == split)
+    cols = [c for c in LABELLED_COLS if c in t.columns] + [c for c in t.columns if c not in LABELLED_COLS]
+    return t.select(*cols)
+
+
+def list_versions(spark, path: str) -> DataFrame:
+    """Stored versions, as integers, with their splits."""
+    t = spark.read.parquet(path)
+    return t.groupBy(F.col("version").cast("int").alias("version")).agg(
+        F.array_sort(F.collect_set("split")).alias("splits")
+    )
