@@ -19,9 +19,13 @@ from textlake.operators import keywords as kw
 from textlake.operators import links as lk
 from textlake.operators import metrics as mt
 from textlake.operators import nlp
+from textlake.operators import pages as pg
+from textlake.operators import qa
+from textlake.operators import skew as sk
 from textlake.operators import posts as po
 from textlake.operators import vectors as vec
 from textlake.operators import weak as wk
+from textlake.functions.dates import normalise_date
 from textlake.sources.tables import read_table
 
 POSTS = "post_messages"
@@ -117,7 +121,8 @@ def keyword_flag(spark: SparkSession, data_dir: str, list_name: str = "positive"
     return flagged.select("topic", "id_str", "text", "label")
 
 
-def post_routing_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """English posts routed to every topic whose keyword lists they match (not yet published)."""
     parsed = po.parse_posts(messages(spark, data_dir))
     with_text = parsed.withColumn("text", po.post_text())
     return kw.route_posts(with_text, keyword_lists(spark, data_dir))
@@ -283,3 +288,51 @@ def text_similarity(spark: SparkSession, data_dir: str, query: str = "machine le
 
 def vector_analogy(spark: SparkSession, data_dir: str, a: str = "happy", b: str = "good", c: str = "bad") -> DataFrame:
     return vec.analogy(read_table(spark, data_dir, "word_vectors"), a, b, c, 10)
+
+
+# ---------------------------------------------------------------------------
+# Pages, dates, Q&A dump
+# ---------------------------------------------------------------------------
+
+
+def news_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "news_pages")
+
+
+def date_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
+    arts = articles(spark, data_dir)
+    return arts.select("link", "published_date", normalise_date(F.col("published_date")).alias("published"))
+
+
+def url_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.page_sections(news_pages(spark, data_dir))
+
+
+def unseen_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.unseen_links(news_pages(spark, data_dir))
+
+
+def articles_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.articles_from_pages(news_pages(spark, data_dir))
+
+
+def byline_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.byline_split(news_pages(spark, data_dir))
+
+
+def qa_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.posts_table(read_table(spark, data_dir, "qa_dump"))
+
+
+def most_answered_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.most_answered(qa_posts(spark, data_dir), 5)
+
+
+def qa_answer_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.answer_join(qa_posts(spark, data_dir))
+
+
+def salted_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order value per customer, aggregated through salted sub-groups (hot customers spread out)."""
+    orders = read_table(spark, data_dir, "orders")
+    return sk.salted_aggregate(orders.select("o_custkey", "o_totalprice"), "o_custkey", "o_totalprice", 32)

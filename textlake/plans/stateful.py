@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from textlake.config import run_folder
 from textlake.functions.dictionaries import lemma_map, stop_set
+from textlake.functions.text import found_links, hashtags
 from textlake.models import clustering as cl
 from textlake.models import external as ex
 from textlake.models import registry as rg
@@ -25,8 +26,10 @@ from textlake.operators import datasets as ds
 from textlake.operators import features as fe
 from textlake.operators import keywords as kw
 from textlake.operators import nlp
+from textlake.operators import qa
 from textlake.operators import weak as wk
 from textlake.plans import queries as Q
+from textlake.sinks import tables as tb
 from textlake.sources.tables import read_table, stream_table
 from textlake.streaming import jobs as sj
 
@@ -360,3 +363,111 @@ def external_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = ex.score_with_model(Q.bronze(spark, data_dir).select("id_str", "text"), ex.loader_from_bytes(bytes(blob), path))
     return scored
 
+
+
+# ---------------------------------------------------------------------------
+# Copies, exports and publishing
+# ---------------------------------------------------------------------------
+
+DERBY_DRIVER = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def database_table_copy(spark: SparkSession, data_dir: str, topic: str = "mixed_posts",
+                        url: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Copy bronze posts to a database table (replace), append them again, and read back by query.
+
+    Without ``url`` an embedded in-memory database is used, which only the
+    Spark driver's own process can see (good for local runs and tests).
+    """
+    root = run_folder(spark, "db-copy")
+    url = url or f"jdbc:derby:memory:{root.rsplit('/', 1)[-1].replace('-', '_')};create=true"
+    props = properties or DERBY_DRIVER
+    cols = ["id_str", "created_at", "source", "text", "hash"]
+    rows = Q.bronze(spark, data_dir, topic).select(*cols)
+    types = {"createTableColumnTypes": "id_str VARCHAR(64), created_at VARCHAR(64), hash VARCHAR(64)"}
+    tb.write_jdbc(rows, url, "all_posts", "replace", {**props, **types})
+    try:
+        tb.write_jdbc(rows, url, "all_posts", "fail", props)
+        raise AssertionError("mode fail must not write to an existing table")
+    except AssertionError:
+        raise
+    except Exception:
+        pass
+    back = tb.read_jdbc(spark, url, table="all_posts", properties=props)
+    tb.write_parquet(back, f"{root}/all_posts", "replace")
+    keyed = 'select "id_str", "created_at", "source", "text", "hash", ' \
+            'cast("id_str" as bigint) as "k" from all_posts'
+    bounds = spark.read.parquet(f"{root}/all_posts").select(
+        F.min(F.col("id_str").cast("long")), F.max(F.col("id_str").cast("long"))).first()
+    split_read = tb.read_jdbc(spark, url, query=keyed, partition_column="k",
+                              lower=int(bounds[0] or 0), upper=int(bounds[1] or 1) + 1,
+                              num_partitions=4, properties=props).drop("k")
+    tb.write_parquet(split_read, f"{root}/all_posts_split", "replace")
+    return spark.read.parquet(f"{root}/all_posts_split").select(*cols)
+
+
+def article_jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_folder(spark, "article-export")
+    arts = ar.with_site(Q.articles(spark, data_dir))
+    tb.export_jsonl(arts, f"{root}/articles", "site")
+    from pyspark.sql import types as T
+
+    schema = T.StructType([*ar.ARTICLE_SCHEMA.fields, T.StructField("site", T.StringType())])
+    back = tb.read_jsonl(spark, f"{root}/articles", schema)
+    return back.select("site", *ar.ARTICLE_FIELDS)
+
+
+def article_topic_publish(spark: SparkSession, data_dir: str, topic: str = "news_articles") -> DataFrame:
+    root = run_folder(spark, "article-publish")
+    msgs = ar.publish_value(Q.articles(spark, data_dir), topic).withColumnRenamed("link", "key")
+    tb.publish_to_files(msgs, f"{root}/topics")
+    back = spark.read.schema("key string, value string, topic string").json(f"{root}/topics")
+    return back.select("topic", F.col("key").alias("link"), "value")
+
+
+def post_routing_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route English posts to the topics whose keyword lists they match and publish them."""
+    root = run_folder(spark, "post-routing")
+    routed = Q.post_routing(spark, data_dir).withColumnRenamed("id_str", "key")
+    tb.publish_to_files(routed, f"{root}/topics")
+    back = spark.read.schema("key string, value string, topic string").json(f"{root}/topics")
+    return back.select("topic", F.col("key").alias("id_str"), "value")
+
+
+def xml_dump_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert every dump file to Parquet, register each as a table and query Posts with SQL."""
+    root = run_folder(spark, "qa-dump")
+    names = qa.register_dump(spark, read_table(spark, data_dir, "qa_dump"), root)
+    return spark.sql(f"SELECT * FROM {names['Posts']}")
+
+
+# ---------------------------------------------------------------------------
+# Lake layers
+# ---------------------------------------------------------------------------
+
+
+def lake_layers(spark: SparkSession, data_dir: str, topic: str = "mixed_posts") -> DataFrame:
+    """Bronze as landed, silver cleaned and enriched, gold aggregated for serving.
+
+    Bronze is the checkpointed stream ingest; silver adds the cleaned text,
+    lexicon sentiment, hashtags and links and is partitioned by post date;
+    gold holds daily hashtag counts with mean polarity.  Returns gold.
+    """
+    root = run_folder(spark, "lake")
+    bronze_df = sj.post_stream(post_messages_stream(spark, data_dir), topic).select(*Q.po.BRONZE_COLS)
+    sj.finish(sj.append_parquet(bronze_df, f"{root}/bronze", f"{root}/checkpoint/bronze", available_now=True))
+    lex = Q.lexicon(spark, data_dir)
+    bronze_t = spark.read.parquet(f"{root}/bronze")
+    silver = nlp.lexicon_sentiment(nlp.with_clean_text(bronze_t, lex), lex)
+    post_time = F.try_to_timestamp(F.substring("created_at", 5, 1000), F.lit("MMM dd HH:mm:ss Z yyyy"))
+    silver = silver.select(
+        "*", F.to_date(post_time).alias("day"), found_links("text").alias("links"),
+        hashtags("text").alias("hashtags"),
+    )
+    silver.write.mode("overwrite").partitionBy("day").parquet(f"{root}/silver")
+    s = spark.read.parquet(f"{root}/silver")
+    gold = s.select("day", F.explode("hashtags").alias("hashtag"), "polarity").groupBy("day", "hashtag").agg(
+        F.count(F.lit(1)).alias("posts"), F.avg("polarity").alias("mean_polarity")
+    )
+    gold.write.mode("overwrite").parquet(f"{root}/gold/daily_hashtags")
+    return spark.read.parquet(f"{root}/gold/daily_hashtags")
