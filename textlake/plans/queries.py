@@ -336,3 +336,22 @@ def salted_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order value per customer, aggregated through salted sub-groups (hot customers spread out)."""
     orders = read_table(spark, data_dir, "orders")
     return sk.salted_aggregate(orders.select("o_custkey", "o_totalprice"), "o_custkey", "o_totalprice", 32)
+
+
+# ---------------------------------------------------------------------------
+# Sentiment corpus
+# ---------------------------------------------------------------------------
+
+
+def sentiment_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sentiment_corpus")
+
+
+def fractional_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    from textlake.models.sentiment import fractional_split as split_rows
+
+    return split_rows(sentiment_corpus(spark, data_dir)).select("target", "id", "text", "split")
+
+
+def sentiment_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sentiment_corpus(spark, data_dir).groupBy("target").agg(F.count(F.lit(1)).alias("count"))
