@@ -9,6 +9,8 @@ with a clear error rather than shipped.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,18 +37,20 @@ def bounded_rows(df: DataFrame, what: str, limit: int = MAX_DICTIONARY_ROWS) ->
 
 
 def map_literal(keys: list, values: list, key_type: str, value_type: str) -> Column:
-    if not keys:
-        return F.create_map().cast(f"map<{key_type},{value_type}>")
-    return F.map_from_arrays(
-        F.array(*[F.lit(k) for k in keys]).cast(f"array<{key_type}>"),
-        F.array(*[F.lit(v) for v in values]).cast(f"array<{value_type}>"),
-    )
+    """A map constant built from one JSON text, folded into a literal by the optimizer.
+
+    One string crosses to the JVM however large the dictionary is.  Keys
+    must be strings (JSON object keys).
+    """
+    if key_type != "string":
+        raise ValueError("map literals are keyed by strings")
+    text = json.dumps(dict(zip(keys, values)), ensure_ascii=False)
+    return F.from_json(F.lit(text), f"map<{key_type},{value_type}>")
 
 
 def array_literal(values: list, element_type: str) -> Column:
-    if not values:
-        return F.array().cast(f"array<{element_type}>")
-    return F.array(*[F.lit(v) for v in values]).cast(f"array<{element_type}>")
+    """An array constant built from one JSON text (folded into a literal)."""
+    return F.from_json(F.lit(json.dumps(list(values), ensure_ascii=False)), f"array<{element_type}>")
 
 
 def lookup_map(df: DataFrame, key: str, value: str, key_type: str, value_type: str,

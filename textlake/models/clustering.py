@@ -8,7 +8,6 @@ subtracting the projected mean (Spark's PCA does not centre its output).
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,13 +32,39 @@ def cluster_top_terms(weights: DataFrame, clusters: DataFrame, key: str = "hash"
     return ranked.select("cluster", "rank", "term", "weight")
 
 
+def principal_axes(features: DataFrame, k: int = 2):
+    """Unit eigenvectors of the covariance with the ``k`` largest eigenvalues (columns of a V x k array).
+
+    The covariance is aggregated by Spark over all rows (a V x V matrix,
+    bounded by the vocabulary size, never by the row count); only that
+    matrix reaches the driver, where a symmetric eigendecomposition runs.
+    """
+    import numpy as np
+    from pyspark.ml.stat import Correlation, Summarizer
+
+    corr = Correlation.corr(features, "features").first()[0].toArray()
+    var = features.select(Summarizer.variance(F.col("features")).alias("v")).first()["v"].toArray()
+    std = np.sqrt(np.maximum(var, 0.0))
+    cov = np.nan_to_num(corr) * np.outer(std, std)
+    values, vectors = np.linalg.eigh(cov)
+    order = np.argsort(values)[::-1][:k]
+    return vectors[:, order], values[order]
+
+
 def pca_projection(features: DataFrame, k: int = 2) -> DataFrame:
-    """Add ``x`` and ``y``: projections on the first two principal axes, centred."""
-    model = PCA(k=k, inputCol="features", outputCol="pc").fit(features)
-    projected = model.transform(features)
-    arr = vector_to_array(F.col("pc"))
-    proj = projected.withColumn("_x", arr[0]).withColumn("_y", arr[1]).persist()
-    means = proj.agg(F.avg("_x"), F.avg("_y")).first()
-    return proj.withColumn("x", F.col("_x") - F.lit(means[0])).withColumn("y", F.col("_y") - F.lit(means[1])).drop(
-        "_x", "_y", "pc"
+    """Add ``x`` and ``y``: projections on the first two principal axes, centred to mean 0."""
+    from textlake.functions.dictionaries import array_literal
+
+    axes, _ = principal_axes(features, k)
+    arr = vector_to_array(F.col("features"))
+    out = features
+    names = ["_x", "_y"][:k]
+    for i, name in enumerate(names):
+        axis = array_literal([float(x) for x in axes[:, i]], "double")
+        dot = F.aggregate(F.zip_with(arr, axis, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+        out = out.withColumn(name, dot)
+    out = out.persist()
+    means = out.agg(*[F.avg(n) for n in names]).first()
+    return out.withColumn("x", F.col("_x") - F.lit(means[0])).withColumn("y", F.col("_y") - F.lit(means[1])).drop(
+        *names
     )

@@ -15,11 +15,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlake.operators.nlp import headline_terms
+from textlake.operators.nlp import headline_terms, headline_tokens
 
 
 def with_terms(articles: DataFrame, stops, lemmas, text: str = "headline") -> DataFrame:
-    return articles.where(F.col(text).isNotNull()).withColumn("terms", headline_terms(F.col(text), stops, lemmas))
+    rows = articles.where(F.col(text).isNotNull()).withColumn("_tokens", headline_tokens(F.col(text), stops, lemmas))
+    return rows.withColumn("terms", headline_terms(F.col("_tokens"))).drop("_tokens")
 
 
 def fit_topics(docs: DataFrame, k: int = 10, max_iter: int = 100, seed: int = 1,

@@ -89,8 +89,9 @@ def tfidf_features(docs: DataFrame, lexicon: DataFrame, keys: list[str] = ("hash
     from pyspark.ml.linalg import Vectors
 
     stops = stop_set(lexicon)
-    n = docs.count()
-    with_terms = docs.select(*keys, doc_tokens(text, stops).alias("terms"))
+    # Tokens feed four passes (count, vocabulary, document frequencies, vectors): keep them.
+    with_terms = docs.select(*keys, doc_tokens(text, stops).alias("terms")).persist()
+    n = with_terms.count()
     tf = term_counts(with_terms, list(keys))
     vocab = top_vocabulary(tf, max_features)
     keep = map_literal(vocab, list(range(len(vocab))), "string", "int")
@@ -110,8 +111,9 @@ def count_vectors(docs: DataFrame, lexicon: DataFrame, keys: list[str] = ("hash"
                   ngram: tuple[int, int] = (2, 2), max_features: int = 48) -> DataFrame:
     """Counts of the ``max_features`` most frequent n-grams per document."""
     stops = stop_set(lexicon)
-    terms = ngram_range(doc_tokens(text, stops), *ngram)
-    tf = term_counts(docs.select(*keys, terms.alias("terms")), list(keys))
+    # Tokens are a column of their own, so the n-gram lambdas read them instead of re-tokenising.
+    tokens = docs.select(*keys, doc_tokens(text, stops).alias("_tokens"))
+    tf = term_counts(tokens.select(*keys, ngram_range(F.col("_tokens"), *ngram).alias("terms")), list(keys))
     vocab = top_vocabulary(tf, max_features)
     keep = map_literal(vocab, list(range(len(vocab))), "string", "int")
     return tf.where(F.map_contains_key(keep, F.col("term"))).select(*keys, "term", F.col("tf").alias("count"))

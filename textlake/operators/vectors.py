@@ -13,9 +13,12 @@ from textlake.functions.dictionaries import bounded_rows, lemmatise, map_literal
 from textlake.functions.text import letter_tokens
 
 
-def vector_map(word_vectors: DataFrame) -> Column:
+def vector_map(word_vectors: DataFrame) -> tuple[Column, int]:
+    """Map literal term -> vector (double precision) and the vector length."""
     rows = bounded_rows(word_vectors.select("term", "vector"), "word vectors")
-    return map_literal([r[0] for r in rows], [[float(x) for x in r[1]] for r in rows], "string", "array<double>")
+    dims = len(rows[0][1]) if rows else 0
+    return map_literal([r[0] for r in rows], [[float(x) for x in r[1]] for r in rows], "string",
+                       "array<double>"), dims
 
 
 def add(a: Column, b: Column) -> Column:
@@ -36,26 +39,40 @@ def cosine(a: Column, b: Column) -> Column:
     return F.when(a.isNotNull() & b.isNotNull() & (na > 0) & (nb > 0), dot(a, b) / (na * nb))
 
 
-def mean_vector(text: Column, vectors: Column, lemmas: Column) -> Column:
-    """Mean vector of a text's lower-cased, lemmatised letter tokens that have one."""
-    found = F.filter(
+def token_vectors(text: Column, vectors: Column, lemmas: Column) -> Column:
+    """Vectors of a text's lower-cased, lemmatised letter tokens that have one."""
+    return F.filter(
         F.transform(lemmatise(letter_tokens(F.coalesce(text, F.lit(""))), lemmas),
                     lambda t: F.try_element_at(vectors, t)),
         lambda v: v.isNotNull(),
     )
-    total = F.aggregate(F.slice(found, 2, F.greatest(F.size(found) - 1, F.lit(0))), F.element_at(found, 1), add)
-    return F.when(F.size(found) > 0, F.transform(total, lambda x: x / F.size(found)))
+
+
+def mean_of(found: Column, dims: int) -> Column:
+    """Element-wise mean of an array of vectors (null when empty)."""
+    zero = F.array_repeat(F.lit(0.0), dims)
+    total = F.aggregate(found, zero, add)
+    n = F.size(found)
+    return F.when(n > 0, F.transform(total, lambda x: x / n))
+
+
+def mean_vector(text: Column, vectors: Column, lemmas: Column, dims: int) -> Column:
+    """Mean vector of a text's lower-cased, lemmatised letter tokens that have one."""
+    return mean_of(token_vectors(text, vectors, lemmas), dims)
 
 
 def text_similarity(df: DataFrame, word_vectors: DataFrame, lemmas: Column, query: str,
                     text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add ``similarity``: cosine of the text's mean vector with the query's."""
-    vectors = vector_map(word_vectors)
+    vectors, dims = vector_map(word_vectors)
     # The query's vector is computed once, by the same expression, and shipped as a literal.
-    one = df.sparkSession.range(1).select(mean_vector(F.lit(query), vectors, lemmas).alias("q")).first()["q"]
+    one = df.sparkSession.range(1).select(mean_vector(F.lit(query), vectors, lemmas, dims).alias("q")).first()["q"]
     q = F.lit(None).cast("array<double>") if one is None else F.array(*[F.lit(float(x)) for x in one])
     keep = keep or ["id_str"]
-    return df.select(*keep, cosine(mean_vector(F.col(text), vectors, lemmas), q).alias("similarity"))
+    # Each step is its own column so that no array expression is evaluated twice per row.
+    step = df.select(*keep, token_vectors(F.col(text), vectors, lemmas).alias("_found"))
+    step = step.select(*keep, mean_of(F.col("_found"), dims).alias("_mean"))
+    return step.select(*keep, cosine(F.col("_mean"), q).alias("similarity"))
 
 
 def analogy(word_vectors: DataFrame, a: str, b: str, c: str, n: int = 10) -> DataFrame:

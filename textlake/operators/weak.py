@@ -59,13 +59,16 @@ def rule_votes(df: DataFrame, keyword_lists: DataFrame, text: str = "text") -> D
     positive = keyword_match(text, padded_phrases(keyword_lists, "positive"))
     decoy = keyword_match(text, padded_phrases(keyword_lists, "decoy"))
     words = F.split(strip_ws(F.coalesce(F.col(text), F.lit(""))), f"{WS}+")
-    pairs = adjacent_pairs(words)
+    # Intermediate arrays are columns of their own so that no rule recomputes them.
+    staged = df.withColumn("_pairs", adjacent_pairs(words)).withColumn("_pos", positive)
+    pairs = F.col("_pairs")
+    positive = F.col("_pos")
     votes = [
         F.when(positive, 1).otherwise(ABSTAIN),
         F.when(decoy & ~positive, 0).otherwise(ABSTAIN),
         *[broken_phrase_vote(pairs, a, b) for a, b in BROKEN_PAIRS],
     ]
-    return df.withColumn("votes", F.array(*[v.cast("int") for v in votes]))
+    return staged.withColumn("votes", F.array(*[v.cast("int") for v in votes])).drop("_pairs", "_pos")
 
 
 def rule_summary(votes: DataFrame) -> DataFrame:
