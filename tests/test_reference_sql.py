@@ -1,0 +1,31 @@
+"""Each deterministic job equals its reference SQL, run by DuckDB on the same tables."""
+
+from __future__ import annotations
+
+import pytest
+from compare import compare
+
+from textlake.plans import queries as Q
+from textlake.plans import stateful as S
+from textlake.plans.reference_sql import REFERENCE_SQL
+
+
+def job(name):
+    return getattr(Q, name, None) or getattr(S, name)
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_job_matches_reference_sql(spark, small, name):
+    ok, msg = compare(job(name)(spark, small), small, REFERENCE_SQL[name])
+    assert ok, msg
+
+
+ODD_CASES = ["post_bronze_ingest", "hashtag_counts", "post_links", "user_post_counts", "keyword_flag",
+             "dataset_dedup", "hand_label_apply", "rule_votes", "article_bronze_ingest", "date_normalise",
+             "lexicon_sentiment", "sentiment_label_counts"]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+    ok, msg = compare(job(name)(spark, odd), odd, REFERENCE_SQL[name])
+    assert ok, msg
