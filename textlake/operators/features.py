@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from textlake.functions.dictionaries import bounded_rows, drop_stop, map_literal, stop_set
 from textlake.functions.text import col_, word_tokens
+from textlake.operators.common import explode_values
 
 # Characters the sequence tokenizer turns into spaces.
 SEQUENCE_FILTERS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~\t\n'
@@ -42,7 +43,7 @@ def ngram_range(tokens: Column, low: int, high: int) -> Column:
 
 def term_counts(docs: DataFrame, keys: list[str], terms: str = "terms") -> DataFrame:
     """(keys, term, tf) rows; the aggregation is partial, so long texts shrink map-side."""
-    exploded = docs.select(*keys, F.explode(terms).alias("term"))
+    exploded = explode_values(docs, list(keys), F.col(terms), "term")
     return exploded.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
@@ -128,7 +129,7 @@ def sequence_words(text: Column | str) -> Column:
 
 def sequence_vocabulary(words: DataFrame, num_words: int = 8000) -> list[str]:
     """Words of rank 0 .. num_words - 3 (ids 2 .. num_words - 1), by count then word."""
-    counts = words.select(F.explode("words").alias("w")).groupBy("w").agg(F.count(F.lit(1)).alias("c"))
+    counts = explode_values(words, [], F.col("words"), "w").groupBy("w").agg(F.count(F.lit(1)).alias("c"))
     top = counts.orderBy(F.col("c").desc(), F.col("w")).limit(max(0, num_words - 2))
     return [r[0] for r in bounded_rows(top.select("w"), "sequence vocabulary", num_words)]
 

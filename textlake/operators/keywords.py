@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from textlake.functions.dictionaries import padded_phrases
 from textlake.functions.text import keyword_normal, matches_any
+from textlake.operators.common import explode_values
 
 # Topics fed by the router and the keyword lists each one takes.
 ROUTES = {
@@ -46,4 +47,6 @@ def route_posts(parsed: DataFrame, keyword_lists: DataFrame, routes: dict | None
         hit = keyword_match("text", padded_phrases(keyword_lists, *lists))
         targets.append(F.when(hit, F.lit(topic)))
     topics = F.filter(F.array(*targets), lambda t: t.isNotNull())
-    return english.select(F.explode(topics).alias("topic"), F.col("post.id_str").alias("id_str"), "value")
+    return explode_values(english, [F.col("post.id_str").alias("id_str"), "value"], topics, "topic").select(
+        "topic", "id_str", "value"
+    )

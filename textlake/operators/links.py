@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textlake.functions.text import found_links
 from textlake.functions.urls import link_host
+from textlake.operators.common import explode_values
 
 
 def post_links(bronze: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -14,7 +15,7 @@ def post_links(bronze: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = ["topic", "id_str"] if keep is None else keep
     declared = F.filter(F.coalesce("expanded_url", F.array().cast("array<string>")), lambda u: u.isNotNull())
     links = F.array_distinct(F.concat(declared, found_links("text")))
-    return bronze.select(*keep, F.explode(links).alias("link"))
+    return explode_values(bronze, keep, links, "link")
 
 
 def link_domain_counts(links: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from textlake.models import sentiment as se
 from textlake.models import subject as sb
 from textlake.models import topics as tp
 from textlake.operators import articles as ar
+from textlake.operators.common import explode_values
 from textlake.operators import datasets as ds
 from textlake.operators import features as fe
 from textlake.operators import keywords as kw
@@ -122,7 +123,7 @@ def entity_stream(spark: SparkSession, data_dir: str, topic: str = "mixed_posts"
     bronze = sj.post_stream(post_messages_stream(spark, data_dir), topic)
     cols = ["id_str", "created_at", "source", "text", "hash"]
     g = nlp.Gazetteer(lex)
-    ents = bronze.select(*cols, F.explode(g.matches(F.col("text"))).alias("e")).select(
+    ents = explode_values(bronze, cols, g.matches(F.col("text")), "e").select(
         *cols, F.struct(F.col("e.ner").alias("ner"), F.col("e.word").alias("word")).alias("ner")
     )
     sj.finish(sj.append_parquet(ents, f"{root}/entities", f"{root}/checkpoint", available_now=True))
