@@ -22,7 +22,8 @@ def test_job_matches_reference_sql(spark, small, name):
 
 ODD_CASES = ["post_bronze_ingest", "hashtag_counts", "post_links", "user_post_counts", "keyword_flag",
              "dataset_dedup", "hand_label_apply", "rule_votes", "article_bronze_ingest", "date_normalise",
-             "lexicon_sentiment", "sentiment_label_counts"]
+             "lexicon_sentiment", "sentiment_label_counts", "clean_text", "tfidf_vectors", "padded_sequences",
+             "text_similarity", "post_routing_publish"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)

@@ -423,6 +423,212 @@ SELECT CAST(row_number() OVER (ORDER BY cosine DESC, term) AS INTEGER) AS rank,
 FROM scored WHERE cosine IS NOT NULL ORDER BY cosine DESC, term LIMIT 10
 """
 
+# Bronze rows numbered so that repeated rows stay apart.
+NUMBERED_POSTS_CTE = """
+numbered AS (SELECT row_number() OVER () AS rid, * FROM posts)"""
+
+CLEAN_TEXT_CTE = f"""
+clean_tokens AS (
+  SELECT rid, unnest(toks) AS tok, generate_subscripts(toks, 1) AS pos
+  FROM (SELECT rid, string_split_regex(
+          regexp_replace(regexp_replace(coalesce(text, ''), '^{WS}+|{WS}+$', '', 'g'), 'https?://{NON_WS}+', '', 'g'),
+          '(?:{WS}|[.,;:!?()\\[\\]"])+') AS toks
+        FROM numbered)
+),
+clean_kept AS (
+  SELECT t.rid, t.pos, coalesce(lm.lemma, t.tok) AS w
+  FROM clean_tokens t
+  LEFT JOIN lexicon st ON st.term = t.tok AND st.stop
+  LEFT JOIN lexicon lm ON lm.term = t.tok AND lm.lemma IS NOT NULL
+  WHERE st.term IS NULL AND NOT starts_with(t.tok, '@') AND regexp_matches(t.tok, '[A-Za-z]')
+),
+clean_joined AS (SELECT rid, string_agg(w, ' ' ORDER BY pos) AS j FROM clean_kept GROUP BY rid),
+cleaned AS (
+  SELECT n.rid, n.id_str, n.text,
+         regexp_replace(lower(regexp_replace(coalesce(c.j, ''), '[^A-Za-z0-9{WS[1:-1]}]', '', 'g')),
+                        '^{WS}+|{WS}+$', '', 'g') AS clean
+  FROM numbered n LEFT JOIN clean_joined c USING (rid)
+)"""
+
+CLEAN_TEXT_SQL = f"""
+WITH {BRONZE_POSTS_CTE}, {NUMBERED_POSTS_CTE}, {CLEAN_TEXT_CTE}
+SELECT id_str, text, clean FROM cleaned
+"""
+
+TOP_TERMS_SQL = f"""
+WITH {BRONZE_POSTS_CTE}, {DEDUP_CTE},
+numbered AS (SELECT row_number() OVER () AS rid, * FROM dedup), {CLEAN_TEXT_CTE},
+words AS (SELECT unnest(string_split_regex(clean, '{WS}+')) AS term FROM cleaned),
+counts AS (SELECT term, count(*) AS count FROM words WHERE term <> '' GROUP BY term)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, term) AS INTEGER) AS rank, term, count
+FROM counts ORDER BY count DESC, term LIMIT 500
+"""
+
+TOP_PHRASES_SQL = f"""
+WITH {BRONZE_POSTS_CTE}, {NUMBERED_POSTS_CTE},
+toks AS (
+  SELECT rid, list_transform(regexp_extract_all(
+           replace(regexp_replace(coalesce(text, ''), 'https?://{NON_WS}+', '', 'g'), '&amp', ''),
+           '[A-Za-z0-9]+'), lambda t: lower(t)) AS t
+  FROM numbered
+),
+flat AS (SELECT rid, unnest(t) AS tok, generate_subscripts(t, 1) AS pos FROM toks),
+marked AS (
+  SELECT f.rid, f.pos, f.tok, st.term IS NOT NULL AS is_stop
+  FROM flat f LEFT JOIN lexicon st ON st.term = f.tok AND st.stop
+),
+pairs AS (
+  SELECT a.tok || ' ' || b.tok AS phrase
+  FROM marked a JOIN marked b ON a.rid = b.rid AND b.pos = a.pos + 1
+  WHERE NOT a.is_stop AND NOT b.is_stop
+),
+counts AS (SELECT phrase, count(*) AS count FROM pairs GROUP BY phrase)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, phrase) AS INTEGER) AS rank, phrase, count
+FROM counts ORDER BY count DESC, phrase LIMIT 10
+"""
+
+HASHTAG_SENTIMENT_SQL = f"""
+WITH {BRONZE_POSTS_CTE}, {NUMBERED_POSTS_CTE},
+scored AS (
+  SELECT n.rid, n.text,
+         coalesce((SELECT avg(l.polarity) FROM unnest(regexp_extract_all(n.text, '\\p{{L}}+')) AS tok(t)
+                   JOIN lexicon l ON l.term = lower(tok.t) AND l.polarity IS NOT NULL), 0.0) AS polarity
+  FROM numbered n
+),
+tags AS (
+  SELECT polarity, unnest(list_filter(string_split(replace(replace(text, chr(10), ' '), chr(13), ''), ' '),
+                                      lambda t: contains(t, '#'))) AS hashtag
+  FROM scored
+)
+SELECT hashtag, count(*) AS occurrences, avg(polarity) AS mean_polarity,
+       count(*) FILTER (WHERE polarity >= 0.05) AS positive
+FROM tags GROUP BY hashtag
+"""
+
+DOC_TOKENS_CTE = """
+doc_flat AS (
+  SELECT d.hash, d.id_str, unnest(list_transform(regexp_extract_all(d.text, '[\\p{L}\\p{Nd}_]{2,}'), lambda t: lower(t))) AS tok,
+         generate_subscripts(regexp_extract_all(d.text, '[\\p{L}\\p{Nd}_]{2,}'), 1) AS pos
+  FROM dedup d
+),
+doc_tokens AS (
+  SELECT f.hash, f.id_str, f.tok, row_number() OVER (PARTITION BY f.hash ORDER BY f.pos) AS pos
+  FROM doc_flat f LEFT JOIN lexicon st ON st.term = f.tok AND st.stop
+  WHERE st.term IS NULL
+)"""
+
+TFIDF_VECTORS_SQL = f"""
+WITH {BRONZE_POSTS_CTE}, {DEDUP_CTE}, {DOC_TOKENS_CTE},
+tf AS (SELECT hash, id_str, tok AS term, count(*) AS tf FROM doc_tokens GROUP BY ALL),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+n AS (SELECT count(*) AS n FROM dedup),
+raw AS (
+  SELECT tf.hash, tf.id_str, tf.term, tf.tf * (ln((1 + n.n) / (1 + df.df)) + 1) AS w
+  FROM tf JOIN df USING (term), n
+),
+norms AS (SELECT hash, sqrt(sum(w * w)) AS norm FROM raw GROUP BY hash)
+SELECT raw.id_str, raw.term, raw.w / norms.norm AS weight FROM raw JOIN norms USING (hash)
+"""
+
+COUNT_VECTORS_SQL = f"""
+WITH {BRONZE_POSTS_CTE}, {DEDUP_CTE}, {DOC_TOKENS_CTE},
+grams AS (
+  SELECT a.hash, a.id_str, a.tok || ' ' || b.tok AS term
+  FROM doc_tokens a JOIN doc_tokens b ON a.hash = b.hash AND b.pos = a.pos + 1
+),
+vocab AS (
+  SELECT term FROM (SELECT term, count(*) AS total FROM grams GROUP BY term)
+  ORDER BY total DESC, term LIMIT 48
+)
+SELECT id_str, term, count(*) AS count FROM grams WHERE term IN (SELECT term FROM vocab) GROUP BY hash, id_str, term
+"""
+
+PADDED_SEQUENCES_SQL = f"""
+WITH {BRONZE_POSTS_CTE}, {DEDUP_CTE},
+words AS (
+  SELECT hash, id_str, list_filter(string_split(regexp_replace(lower(coalesce(text, '')),
+           '[!"#$%&()*+,\\-./:;<=>?@\\[\\\\\\]^_`{{|}}~\\t\\n]', ' ', 'g'), ' '), lambda w: w <> '') AS ws
+  FROM dedup
+),
+flat AS (SELECT hash, id_str, unnest(ws) AS w, generate_subscripts(ws, 1) AS pos FROM words),
+ranked AS (
+  SELECT w, row_number() OVER (ORDER BY count(*) DESC, w) - 1 AS r FROM flat GROUP BY w
+),
+ids AS (
+  SELECT f.hash, f.id_str, f.pos, CASE WHEN r.r + 2 < 8000 THEN r.r + 2 ELSE 1 END AS id
+  FROM flat f JOIN ranked r USING (w)
+),
+seqs AS (
+  SELECT w.hash, w.id_str, coalesce(list(i.id ORDER BY i.pos) FILTER (WHERE i.id IS NOT NULL), []) AS s
+  FROM words w LEFT JOIN ids i ON i.hash = w.hash GROUP BY w.hash, w.id_str
+)
+SELECT id_str, CAST(list_resize(CASE WHEN len(s) > 128 THEN s[-128:] ELSE s END, 128, 0) AS INTEGER[]) AS ids
+FROM seqs
+"""
+
+TOPIC_TERMS_SQL = f"""
+WITH {ARTICLES_CTE},
+heads AS (SELECT row_number() OVER () AS rid, headline FROM articles WHERE headline IS NOT NULL),
+flat AS (
+  SELECT rid, lower(unnest(regexp_extract_all(headline, '\\p{{L}}+'))) AS tok,
+         generate_subscripts(regexp_extract_all(headline, '\\p{{L}}+'), 1) AS pos
+  FROM heads
+),
+lemmas AS (
+  SELECT f.rid, f.pos, coalesce(lm.lemma, f.tok) AS tok
+  FROM flat f LEFT JOIN lexicon lm ON lm.term = f.tok AND lm.lemma IS NOT NULL
+),
+kept AS (
+  SELECT l.rid, l.tok, row_number() OVER (PARTITION BY l.rid ORDER BY l.pos) AS pos
+  FROM lemmas l LEFT JOIN lexicon st ON st.term = l.tok AND st.stop WHERE st.term IS NULL
+),
+terms AS (
+  SELECT rid, tok AS term FROM kept
+  UNION ALL
+  SELECT a.rid, a.tok || ' ' || b.tok FROM kept a JOIN kept b ON a.rid = b.rid AND b.pos = a.pos + 1
+)
+SELECT term, CAST(len(string_split(term, ' ')) AS INTEGER) AS n, count(*) AS count, count(DISTINCT rid) AS docs
+FROM terms GROUP BY term
+"""
+
+TEXT_SIMILARITY_SQL = f"""
+WITH {BRONZE_POSTS_CTE}, {DEDUP_CTE},
+docs AS (SELECT hash, id_str, text FROM dedup UNION ALL SELECT '#query', '#query', 'machine learning models'),
+flat AS (
+  SELECT hash, lower(unnest(regexp_extract_all(text, '\\p{{L}}+'))) AS tok FROM docs
+),
+lemmas AS (
+  SELECT f.hash, coalesce(lm.lemma, f.tok) AS tok
+  FROM flat f LEFT JOIN lexicon lm ON lm.term = f.tok AND lm.lemma IS NOT NULL
+),
+vecs AS (
+  SELECT l.hash, CAST(v.vector AS DOUBLE[]) AS vec FROM lemmas l JOIN word_vectors v ON v.term = l.tok
+),
+dims AS (
+  SELECT hash, generate_subscripts(vec, 1) AS i, unnest(vec) AS x FROM vecs
+),
+means AS (
+  SELECT hash, list(m ORDER BY i) AS mean FROM (SELECT hash, i, avg(x) AS m FROM dims GROUP BY hash, i) GROUP BY hash
+),
+q AS (SELECT mean AS qv FROM means WHERE hash = '#query')
+SELECT d.id_str,
+       CASE WHEN m.mean IS NULL OR q.qv IS NULL THEN NULL
+            WHEN list_dot_product(m.mean, m.mean) = 0 OR list_dot_product(q.qv, q.qv) = 0 THEN NULL
+            ELSE list_dot_product(m.mean, q.qv) / (sqrt(list_dot_product(m.mean, m.mean)) * sqrt(list_dot_product(q.qv, q.qv)))
+       END AS similarity
+FROM dedup d LEFT JOIN means m ON m.hash = d.hash LEFT JOIN q ON true
+"""
+
+POST_ROUTING_PUBLISH_SQL = f"""
+WITH {BRONZE_POSTS_CTE}, {KEYWORD_CTE},
+english AS (SELECT * FROM posts WHERE json_extract_string(j, '$.lang') = 'en')
+SELECT 'ai_posts' AS topic, id_str, value FROM english WHERE {keyword_hit('text', 'positive')}
+UNION ALL
+SELECT 'mixed_posts', id_str, value FROM english
+WHERE {keyword_hit('text', 'positive')} OR {keyword_hit('text', 'decoy')} OR {keyword_hit('text', 'off_subject')}
+"""
+
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "post_bronze_ingest": POST_BRONZE_INGEST_SQL,
@@ -451,4 +657,14 @@ REFERENCE_SQL = {
     "sentiment_label_counts": SENTIMENT_LABEL_COUNTS_SQL,
     "lexicon_sentiment": LEXICON_SENTIMENT_SQL,
     "vector_analogy": VECTOR_ANALOGY_SQL,
+    "clean_text": CLEAN_TEXT_SQL,
+    "top_terms": TOP_TERMS_SQL,
+    "top_phrases": TOP_PHRASES_SQL,
+    "hashtag_sentiment": HASHTAG_SENTIMENT_SQL,
+    "tfidf_vectors": TFIDF_VECTORS_SQL,
+    "count_vectors": COUNT_VECTORS_SQL,
+    "padded_sequences": PADDED_SEQUENCES_SQL,
+    "topic_terms": TOPIC_TERMS_SQL,
+    "text_similarity": TEXT_SIMILARITY_SQL,
+    "post_routing_publish": POST_ROUTING_PUBLISH_SQL,
 }
