@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from textlake.functions.text import keyword_normal
 
-# Largest dictionary embedded as a task-side literal.  A lexicon of this size
-# is a few megabytes; the word lists shipped with the service hold hundreds.
-MAX_DICTIONARY_ROWS = 200_000
+# Largest dictionary embedded as a task-side literal.  Spark looks keys up in
+# a literal map by scanning them, so the cost per token grows with the
+# dictionary; the word lists shipped with the service hold hundreds.
+MAX_DICTIONARY_ROWS = 50_000
 
 
 class DictionaryTooLarge(ValueError):

@@ -244,3 +244,25 @@ def quota_reached(spark: SparkSession, raw_path: str, n: int, first_feed: str =
                   second_feed: str = "ai_posts") -> bool:
     have = committed(spark, raw_path)
     return have.get(first_feed, 0) >= n // 2 and have.get(second_feed, 0) >= n - n // 2
+
+
+def run_until_quota(query: StreamingQuery, spark: SparkSession, raw_path: str, n: int, poll_seconds: float = 5.0,
+                    timeout_seconds: float | None = None, first_feed: str = "mixed_posts",
+                    second_feed: str = "ai_posts") -> StreamingQuery:
+    """Stop a running raw collection once the raw table holds both feeds' quotas.
+
+    The check reads committed rows from the sink after each poll; the last
+    batch may take the table up to, never beyond, the quotas.
+    """
+    import time
+
+    start = time.time()
+    while query.isActive:
+        if quota_reached(spark, raw_path, n, first_feed, second_feed):
+            query.stop()
+            break
+        if timeout_seconds is not None and time.time() - start > timeout_seconds:
+            query.stop()
+            break
+        query.awaitTermination(poll_seconds)
+    return query
