@@ -78,17 +78,16 @@ def polarity_map(lexicon: DataFrame) -> Column:
                       "polarity table")
 
 
-def padded_phrases(keyword_lists: DataFrame, *list_names: str) -> Column:
-    """Array of normalised, space-padded phrases of the given keyword lists.
+def padded_phrases(keyword_lists: DataFrame, *list_names: str) -> list[str]:
+    """Normalised, space-padded phrases of the given keyword lists.
 
-    Normalisation runs in Spark (same lower-casing as the texts get).  A
+    Normalisation runs in Spark (the same lower-casing the texts get).  A
     phrase that is empty once normalised would match any double space, so it
     is left out.
     """
     kl = keyword_lists.where(F.col("list_name").isin(*list_names))
     norm = kl.select(keyword_normal("phrase").alias("p")).where(F.trim("p") != "").distinct()
-    rows = bounded_rows(norm.orderBy("p"), "keyword list")
-    return array_literal([r[0] for r in rows], "string")
+    return [r[0] for r in bounded_rows(norm.orderBy("p"), "keyword list")]
 
 
 def lemmatise(tokens: Column, lemmas: Column) -> Column:

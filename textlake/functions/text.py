@@ -81,11 +81,6 @@ def keyword_normal(c: Column | str) -> Column:
     return F.concat(F.lit(" "), F.lower(F.regexp_replace(col_(c), "[#@]", "")), F.lit(" "))
 
 
-def matches_any(padded_text: Column, padded_phrases: Column) -> Column:
-    """True when any padded phrase occurs in the padded text."""
-    return F.exists(padded_phrases, lambda p: padded_text.contains(p))
-
-
 def letter_tokens(c: Column | str) -> Column:
     """Maximal runs of Unicode letters, lower-cased."""
     return F.transform(F.regexp_extract_all(col_(c), F.lit(r"(\p{L}+)"), 1), lambda t: F.lower(t))
@@ -120,3 +115,33 @@ def adjacent_pairs(tokens: Column) -> Column:
 def sha256_hex(c: Column | str) -> Column:
     """Lower-case hex SHA-256 of the UTF-8 bytes."""
     return F.sha2(col_(c), 256)
+
+
+def java_quote(s: str) -> str:
+    return "".join("\\" + ch if not ch.isalnum() and ch != " " else ch for ch in s)
+
+
+def trie_pattern(names: list[str]) -> str:
+    """One regex matching any of ``names``, shaped as a prefix tree.
+
+    At each position the regex walks shared prefixes instead of trying every
+    name; optional tails are greedy, so the longest name is tried first and a
+    shorter one only when the longer fails (the same result as an alternation
+    ordered longest first).
+    """
+    trie: dict = {}
+    for name in names:
+        node = trie
+        for ch in name:
+            node = node.setdefault(ch, {})
+        node[""] = True
+
+    def build(node: dict) -> str:
+        end = "" in node
+        branches = [java_quote(ch) + build(child) for ch, child in sorted(node.items()) if ch != ""]
+        if not branches:
+            return ""
+        body = branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
+        return f"(?:{body})?" if end else body
+
+    return build(trie) if trie else "(?!)"

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlake.functions.dictionaries import padded_phrases
-from textlake.functions.text import keyword_normal, matches_any
+from textlake.functions.text import keyword_normal, trie_pattern
 from textlake.operators.common import explode_values
 
 # Topics fed by the router and the keyword lists each one takes.
@@ -22,10 +22,14 @@ ROUTES = {
 }
 
 
-def keyword_match(text: Column | str, phrases: Column) -> Column:
-    """True when a padded phrase of ``phrases`` occurs in the padded text."""
+def keyword_match(text: Column | str, phrases: list[str]) -> Column:
+    """True when a padded phrase occurs in the padded, normalised text.
+
+    The phrases form one prefix-tree regex, so the text is normalised once
+    and scanned once, whatever the number of phrases.
+    """
     t = F.col(text) if isinstance(text, str) else text
-    return matches_any(keyword_normal(F.coalesce(t, F.lit(""))), phrases)
+    return keyword_normal(F.coalesce(t, F.lit(""))).rlike(trie_pattern(phrases))
 
 
 def keyword_flag(df: DataFrame, keyword_lists: DataFrame, list_name: str = "positive", text: str = "text") -> DataFrame:

@@ -59,7 +59,7 @@ def rule_votes(df: DataFrame, keyword_lists: DataFrame, text: str = "text") -> D
     positive = keyword_match(text, padded_phrases(keyword_lists, "positive"))
     decoy = keyword_match(text, padded_phrases(keyword_lists, "decoy"))
     words = F.split(strip_ws(F.coalesce(F.col(text), F.lit(""))), f"{WS}+")
-    # Intermediate arrays are columns of their own so that no rule recomputes them.
+    # Intermediate values are columns of their own so that no rule recomputes them.
     staged = df.withColumn("_pairs", adjacent_pairs(words)).withColumn("_pos", positive)
     pairs = F.col("_pairs")
     positive = F.col("_pos")

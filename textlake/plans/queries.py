@@ -38,7 +38,7 @@ ARTICLES = "article_messages"
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, POSTS)
+    return read_table(spark, data_dir, POSTS, spread=True)
 
 
 def bronze(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
@@ -176,29 +176,29 @@ def rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated rows with their split, dense ids and rule votes."""
-    split = ds.exact_split(dataset(spark, data_dir))
-    return wk.rule_votes(split, keyword_lists(spark, data_dir))
+    """Deduplicated rows with their rule votes, split and dense ids (kept for reuse)."""
+    votes = wk.rule_votes(dataset(spark, data_dir), keyword_lists(spark, data_dir)).persist()
+    return ds.exact_split(votes).persist()
 
 
-def fitted_label_model(spark: SparkSession, data_dir: str, votes: DataFrame | None = None) -> wk.LabelModel:
-    votes = split_votes(spark, data_dir) if votes is None else votes
+def fitted_label_model(votes: DataFrame) -> wk.LabelModel:
+    """The label model fitted on the label-model split of ``split_votes`` rows."""
     return wk.fit_label_model(votes.where(F.col("split") == "label_model"))
 
 
 def label_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fitted_label_model(spark, data_dir).to_frame(spark)
+    return fitted_label_model(split_votes(spark, data_dir)).to_frame(spark)
 
 
 def weak_label_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = fitted_label_model(spark, data_dir)
-    votes = wk.rule_votes(dataset(spark, data_dir), keyword_lists(spark, data_dir))
+    votes = split_votes(spark, data_dir)
+    model = fitted_label_model(votes)
     return wk.weak_labels(votes, model).select("id_str", "votes", "prob", "slabel")
 
 
 def weak_label_evaluation(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:
-    votes = split_votes(spark, data_dir).cache()
-    model = fitted_label_model(spark, data_dir, votes)
+    votes = split_votes(spark, data_dir)
+    model = fitted_label_model(votes)
     test = wk.weak_labels(votes.where(F.col("split") == "test"), model)
     latest = ds.latest_hand_labels(read_table(spark, data_dir, "hand_labels"), version)
     pairs = test.join(latest, test["id_str"] == latest["post_id"]).where(F.col("hand_label").isin(0, 1))
@@ -212,7 +212,7 @@ def weak_label_evaluation(spark: SparkSession, data_dir: str, version: int = 0)
 
 def articles(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
     """Bronze articles: ten typed columns per article message."""
-    return ar.parse_articles(read_table(spark, data_dir, ARTICLES), keep)
+    return ar.parse_articles(read_table(spark, data_dir, ARTICLES, spread=True), keep)
 
 
 # ---------------------------------------------------------------------------
@@ -296,7 +296,7 @@ def vector_analogy(spark: SparkSession, data_dir: str, a: str = "happy", b: str
 
 
 def news_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "news_pages")
+    return read_table(spark, data_dir, "news_pages", spread=True)
 
 
 def date_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,7 +321,7 @@ def byline_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def qa_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qa.posts_table(read_table(spark, data_dir, "qa_dump"))
+    return qa.posts_table(read_table(spark, data_dir, "qa_dump", spread=True))
 
 
 def most_answered_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,7 +344,7 @@ def salted_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "sentiment_corpus")
+    return read_table(spark, data_dir, "sentiment_corpus", spread=True)
 
 
 def fractional_split(spark: SparkSession, data_dir: str) -> DataFrame:

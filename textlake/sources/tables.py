@@ -26,9 +26,20 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.isDirectory(hpath))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one table."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Batch read of one table.
+
+    With ``spread``, a table stored as fewer splits than half the cluster's
+    parallelism (say one large file with one row group) is redistributed
+    before the per-row work, so parsing does not run in a single task.  A
+    table that already arrives in many splits is left as it is.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() * 2 < target:
+            df = df.repartition(target)
+    return df
 
 
 def table_schema(spark: SparkSession, data_dir: str, name: str) -> T.StructType:
