@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain Python over the whole small tables."""
+"""Jobs without expected SQL, checked against plain Python over the whole small tables."""
 
 from __future__ import annotations
 

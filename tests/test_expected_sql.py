@@ -1,4 +1,4 @@
-"""Each deterministic job equals its reference SQL, run by DuckDB on the same tables."""
+"""Each deterministic job equals its expected SQL, run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -7,16 +7,16 @@ from compare import compare
 
 from textlake.plans import queries as Q
 from textlake.plans import stateful as S
-from textlake.plans.reference_sql import REFERENCE_SQL
+from textlake.plans.expected_sql import EXPECTED_SQL
 
 
 def job(name):
     return getattr(Q, name, None) or getattr(S, name)
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_job_matches_reference_sql(spark, small, name):
-    ok, msg = compare(job(name)(spark, small), small, REFERENCE_SQL[name])
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
+def test_job_matches_expected_sql(spark, small, name):
+    ok, msg = compare(job(name)(spark, small), small, EXPECTED_SQL[name])
     assert ok, msg
 
 
@@ -27,6 +27,6 @@ ODD_CASES = ["post_bronze_ingest", "hashtag_counts", "post_links", "user_post_co
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
-def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
-    ok, msg = compare(job(name)(spark, odd), odd, REFERENCE_SQL[name])
+def test_job_matches_expected_sql_on_odd_rows(spark, odd, name):
+    ok, msg = compare(job(name)(spark, odd), odd, EXPECTED_SQL[name])
     assert ok, msg

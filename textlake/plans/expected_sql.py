@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the deterministic jobs return.
+"""Expected results as SQL (DuckDB dialect) stating what the deterministic jobs return.
 
 Each constant computes one job's result from the raw tables, registered as
 views under their table names.  The tests run them next to the Spark jobs
@@ -629,8 +629,8 @@ WHERE {keyword_hit('text', 'positive')} OR {keyword_hit('text', 'decoy')} OR {ke
 """
 
 
-# Job name -> reference SQL.
-REFERENCE_SQL = {
+# Job name -> expected SQL.
+EXPECTED_SQL = {
     "post_bronze_ingest": POST_BRONZE_INGEST_SQL,
     "hashtag_rows": HASHTAG_ROWS_SQL,
     "hashtag_counts": HASHTAG_COUNTS_SQL,
