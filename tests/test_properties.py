@@ -90,3 +90,20 @@ def test_bounded_state_top_hashtags_respect_error_bound(spark):
     listed = {r.hashtag for r in top}
     assert all(t in listed for t, c in counts.items() if c > twentieth + bound)
     assert top[0].hashtag == counts.most_common(1)[0][0]
+
+
+def test_join_lookups_equal_task_literals(spark, small):
+    from textlake.operators import features as fe
+    from textlake.operators import nlp
+
+    lex = Q.lexicon(spark, small)
+    keys = ["topic", "partition", "offset"]
+    bronze = Q.bronze(spark, small)
+    a = nlp.lexicon_sentiment(nlp.with_clean_text(bronze, lex), lex).select(*keys, "clean", "polarity", "sentiment")
+    b = nlp.lexicon_sentiment(nlp.with_clean_text(bronze, lex, keys=keys, max_rows=0), lex, keys=keys, max_rows=0)
+    b = b.select(*keys, "clean", "polarity", "sentiment")
+    assert sorted(a.collect()) == sorted(b.collect())
+    docs = Q.dataset(spark, small)
+    w1 = sorted((r.hash, r.term, round(r.weight, 12)) for r in fe.tfidf(docs, lex).collect())
+    w2 = sorted((r.hash, r.term, round(r.weight, 12)) for r in fe.tfidf(docs, lex, max_rows=0).collect())
+    assert w1 == w2

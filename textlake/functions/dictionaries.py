@@ -78,6 +78,18 @@ def polarity_map(lexicon: DataFrame) -> Column:
                       "polarity table")
 
 
+def stop_terms(lexicon: DataFrame) -> DataFrame:
+    return lexicon.where(F.col("stop")).select("term", F.lit(True).alias("stop"))
+
+
+def lemma_terms(lexicon: DataFrame) -> DataFrame:
+    return lexicon.where(F.col("lemma").isNotNull()).select("term", "lemma")
+
+
+def polarity_terms(lexicon: DataFrame) -> DataFrame:
+    return lexicon.where(F.col("polarity").isNotNull()).select("term", "polarity")
+
+
 def padded_phrases(keyword_lists: DataFrame, *list_names: str) -> list[str]:
     """Normalised, space-padded phrases of the given keyword lists.
 
@@ -102,3 +114,36 @@ def drop_stop(tokens: Column, stops: Column) -> Column:
 
 def is_stop(token: Column, stops: Column) -> Column:
     return F.map_contains_key(stops, token)
+
+
+def fits_in_tasks(df: DataFrame, limit: int = MAX_DICTIONARY_ROWS) -> bool:
+    """True when the table has at most ``limit`` rows (reads at most ``limit + 1``)."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def join_token_lookup(df: DataFrame, keys: list[str], tokens: Column, dictionary: DataFrame, key: str,
+                      value: str, out: str, drop_found: bool = False, default_token: bool = False) -> DataFrame:
+    """Token lookup by a join, for dictionaries too large to ship with the tasks.
+
+    Tokens are exploded with their positions, joined to the dictionary on the
+    token (Spark broadcasts the dictionary when its size allows and sort-merges
+    otherwise) and put back in order per row.  ``out`` holds, per token, the
+    dictionary value or (with ``drop_found``) only tokens absent from it; rows
+    must be unique on ``keys``.  With ``default_token`` a token missing from
+    the dictionary stands for itself.  Other columns of ``df`` are carried along.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    base = df.select(*keys, *rest, tokens.alias("_tokens"))
+    exploded = base.select(*keys, F.posexplode_outer("_tokens").alias("_pos", "_tok"))
+    entries = dictionary.select(F.col(key).alias("_tok"), F.col(value).alias("_val"), F.lit(True).alias("_hit"))
+    joined = exploded.join(entries, "_tok", "left")
+    if drop_found:
+        item = F.when(F.col("_hit").isNull() & F.col("_tok").isNotNull(), F.struct("_pos", F.col("_tok").alias("v")))
+    else:
+        v = F.coalesce(F.col("_val"), F.col("_tok")) if default_token else F.col("_val")
+        item = F.when(F.col("_tok").isNotNull(), F.struct("_pos", v.alias("v")))
+    regrouped = joined.groupBy(*keys).agg(F.array_sort(F.collect_list(item)).alias("_items"))
+    values = regrouped.select(*keys, F.transform("_items", lambda s: s["v"]).alias(out))
+    return base.drop("_tokens").join(values, keys, "left").withColumn(
+        out, F.coalesce(F.col(out), F.array().cast(values.schema[out].dataType))
+    )

@@ -14,7 +14,16 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlake.functions.dictionaries import bounded_rows, drop_stop, map_literal, stop_set
+from textlake.functions.dictionaries import (
+    MAX_DICTIONARY_ROWS,
+    bounded_rows,
+    drop_stop,
+    fits_in_tasks,
+    join_token_lookup,
+    map_literal,
+    stop_set,
+    stop_terms,
+)
 from textlake.functions.text import col_, word_tokens
 from textlake.operators.common import explode_values
 
@@ -54,17 +63,31 @@ def top_vocabulary(tf: DataFrame, max_features: int) -> list[str]:
     return [r[0] for r in bounded_rows(top.select("term"), "vocabulary", max_features)]
 
 
+def with_doc_tokens(docs: DataFrame, lexicon: DataFrame, keys: list[str], text: str = "text",
+                    out: str = "terms", max_rows: int = MAX_DICTIONARY_ROWS) -> DataFrame:
+    """``keys`` and the document's tokens with stop words dropped.
+
+    A stop list of at most ``max_rows`` terms ships with the tasks; a larger
+    one is joined to the tokens (rows must be unique on ``keys``).
+    """
+    stop_table = stop_terms(lexicon)
+    if fits_in_tasks(stop_table, max_rows):
+        return docs.select(*keys, doc_tokens(text, stop_set(lexicon)).alias(out))
+    tokens = word_tokens(F.coalesce(F.col(text), F.lit("")))
+    return join_token_lookup(docs.select(*keys, text), list(keys), tokens, stop_table, "term", "stop", out,
+                             drop_found=True).select(*keys, out)
+
+
 def tfidf(docs: DataFrame, lexicon: DataFrame, keys: list[str] = ("hash",), text: str = "text",
-          max_features: int | None = None) -> DataFrame:
+          max_features: int | None = None, max_rows: int = MAX_DICTIONARY_ROWS) -> DataFrame:
     """Smoothed, L2-normalised TF-IDF weights: one row per document and term.
 
     weight = tf * (ln((1 + n) / (1 + df)) + 1), then divided by the
     document's Euclidean norm; ``n`` counts every document, including those
     without terms.
     """
-    stops = stop_set(lexicon)
     n = docs.count()
-    with_terms = docs.select(*keys, doc_tokens(text, stops).alias("terms"))
+    with_terms = with_doc_tokens(docs, lexicon, list(keys), text, "terms", max_rows)
     tf = term_counts(with_terms, list(keys))
     if max_features is not None:
         vocab = top_vocabulary(tf, max_features)

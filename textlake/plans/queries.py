@@ -29,6 +29,8 @@ from textlake.functions.dates import normalise_date
 from textlake.sources.tables import read_table
 
 POSTS = "post_messages"
+# Message coordinates: unique per message, so they key bronze rows (repeats included).
+MESSAGE_KEYS = ["topic", "partition", "offset"]
 ARTICLES = "article_messages"
 
 
@@ -221,12 +223,12 @@ def articles(spark: SparkSession, data_dir: str, keep: list[str] | None = None)
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = nlp.with_clean_text(bronze(spark, data_dir), lexicon(spark, data_dir))
+    cleaned = nlp.with_clean_text(bronze(spark, data_dir), lexicon(spark, data_dir), keys=MESSAGE_KEYS)
     return cleaned.select("id_str", "text", "clean")
 
 
 def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = nlp.with_clean_text(dataset(spark, data_dir), lexicon(spark, data_dir))
+    cleaned = nlp.with_clean_text(dataset(spark, data_dir), lexicon(spark, data_dir), keys=["hash"])
     return nlp.top_terms(cleaned, 500)
 
 
@@ -235,12 +237,13 @@ def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = nlp.lexicon_sentiment(bronze(spark, data_dir), lexicon(spark, data_dir))
+    scored = nlp.lexicon_sentiment(bronze(spark, data_dir), lexicon(spark, data_dir), keys=MESSAGE_KEYS)
     return scored.select("id_str", "text", "polarity", "sentiment")
 
 
 def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nlp.hashtag_sentiment(nlp.lexicon_sentiment(bronze(spark, data_dir), lexicon(spark, data_dir)))
+    scored = nlp.lexicon_sentiment(bronze(spark, data_dir), lexicon(spark, data_dir), keys=MESSAGE_KEYS)
+    return nlp.hashtag_sentiment(scored)
 
 
 def topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -455,11 +455,13 @@ def lake_layers(spark: SparkSession, data_dir: str, topic: str = "mixed_posts")
     gold holds daily hashtag counts with mean polarity.  Returns gold.
     """
     root = run_folder(spark, "lake")
-    bronze_df = sj.post_stream(post_messages_stream(spark, data_dir), topic).select(*Q.po.BRONZE_COLS)
+    bronze_df = sj.post_stream(post_messages_stream(spark, data_dir), topic).select(
+        *Q.MESSAGE_KEYS, *Q.po.BRONZE_COLS)
     sj.finish(sj.append_parquet(bronze_df, f"{root}/bronze", f"{root}/checkpoint/bronze", available_now=True))
     lex = Q.lexicon(spark, data_dir)
     bronze_t = spark.read.parquet(f"{root}/bronze")
-    silver = nlp.lexicon_sentiment(nlp.with_clean_text(bronze_t, lex), lex)
+    keys = Q.MESSAGE_KEYS
+    silver = nlp.lexicon_sentiment(nlp.with_clean_text(bronze_t, lex, keys=keys), lex, keys=keys)
     post_time = F.try_to_timestamp(F.substring("created_at", 5, 1000), F.lit("MMM dd HH:mm:ss Z yyyy"))
     silver = silver.select(
         "*", F.to_date(post_time).alias("day"), found_links("text").alias("links"),
