@@ -81,3 +81,17 @@ def test_raw_collection_stream_equals_batch(spark, small):
     batch = sorted(Q.raw_post_collection(spark, small, n=n).collect())
     streamed = sorted(S.raw_post_collection_stream(spark, small, n=n).collect())
     assert batch == streamed
+
+
+def test_update_mode_counts_equal_complete_mode(spark, small):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = landing(spark, small)
+    schema = read_table(spark, small, "post_messages").schema
+    src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/first")
+    q = sj.trending_hashtag_updates(sj.post_stream(src, "mixed_posts"), f"{root}/updates", f"{root}/cp",
+                                    available_now=True)
+    sj.finish(q)
+    got = sorted(sj.current_hashtag_counts(spark, f"{root}/updates").collect())
+    want = sorted(ht.hashtag_counts(ht.hashtag_rows(Q.bronze(spark, small, "mixed_posts"))).collect())
+    assert got == want
+    assert len(os.listdir(f"{root}/updates")) >= 3

@@ -113,6 +113,29 @@ def trending_hashtags(bronze_stream: DataFrame, serving_path: str, checkpoint: s
                          trigger, available_now)
 
 
+def trending_hashtag_updates(bronze_stream: DataFrame, updates_path: str, checkpoint: str,
+                             trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Running hashtag counts in update mode, for tag sets too large to rewrite each batch.
+
+    Each micro-batch writes only the tags whose counts changed (their new
+    totals) under its batch id, replacing that folder on retry;
+    ``current_hashtag_counts`` reads the latest total of every tag.
+    """
+    counts = hashtag_count_stream(bronze_stream)
+
+    def write(batch: DataFrame, batch_id: int):
+        batch.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
+
+    w = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(w, trigger, available_now).start()
+
+
+def current_hashtag_counts(spark: SparkSession, updates_path: str) -> DataFrame:
+    """Latest count of every hashtag from the update batches."""
+    updates = spark.read.parquet(updates_path)
+    return updates.groupBy("hashtag").agg(F.max_by("count", "batch_id").alias("count"))
+
+
 def approx_trending(bronze_stream: DataFrame, state_path: str, serving_path: str, checkpoint: str,
                     k: int = 1000, top: int = 20, trigger: str | None = None,
                     available_now: bool = False) -> StreamingQuery:
