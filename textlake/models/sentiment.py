@@ -71,7 +71,11 @@ def sentiment_pipeline(orders=(1, 2, 3), vocab_size: int = 5460, min_doc_freq: i
 
 def fit_sentiment(train: DataFrame, pipeline: Pipeline) -> PipelineModel:
     """Fit and return a scoring model: features, classifier, index back to target."""
-    fitted = pipeline.fit(_prepared(train.where(F.col("target").isNotNull())))
+    rows = _prepared(train.where(F.col("target").isNotNull())).persist()
+    try:
+        fitted = pipeline.fit(rows)
+    finally:
+        rows.unpersist()
     indexer = [s for s in fitted.stages if s.__class__.__name__ == "StringIndexerModel"][0]
     scoring = [s for s in fitted.stages if s is not indexer]
     back = IndexToString(inputCol="prediction", outputCol="predicted_target", labels=indexer.labels)

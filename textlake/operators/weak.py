@@ -72,10 +72,20 @@ def rule_votes(df: DataFrame, keyword_lists: DataFrame, text: str = "text") -> D
 
 
 def rule_summary(votes: DataFrame) -> DataFrame:
-    """Polarity, coverage, overlaps and conflicts of each rule, as shares of all rows."""
+    """Polarity, coverage, overlaps and conflicts of each rule, as shares of all rows.
+
+    Rows are first reduced to counts of distinct vote vectors (at most 3^8),
+    then every figure is a weighted sum over that small table.
+    """
     n = len(RULES)
+    patterns = votes.groupBy("votes").agg(F.count(F.lit(1)).alias("_w"))
     v = [F.element_at("votes", i + 1) for i in range(n)]
-    aggs = [F.count(F.lit(1)).alias("n")]
+    w = F.col("_w")
+
+    def weighted(cond):
+        return F.coalesce(F.sum(F.when(cond, w)), F.lit(0))
+
+    aggs = [F.coalesce(F.sum(w), F.lit(0)).alias("n")]
     for j in range(n):
         on = v[j] != ABSTAIN
         others_on = F.lit(False)
@@ -86,11 +96,11 @@ def rule_summary(votes: DataFrame) -> DataFrame:
                 others_differ = others_differ | ((v[k] != ABSTAIN) & (v[k] != v[j]))
         aggs += [
             F.array_sort(F.collect_set(F.when(on, v[j]))).alias(f"p{j}"),
-            F.count_if(on).alias(f"c{j}"),
-            F.count_if(on & others_on).alias(f"o{j}"),
-            F.count_if(on & others_differ).alias(f"x{j}"),
+            weighted(on).alias(f"c{j}"),
+            weighted(on & others_on).alias(f"o{j}"),
+            weighted(on & others_differ).alias(f"x{j}"),
         ]
-    row = votes.agg(*aggs)
+    row = patterns.agg(*aggs)
     total = F.col("n").cast("double")
 
     def share(c: str) -> Column:
