@@ -40,6 +40,7 @@ ARTICLES = "article_messages"
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post feeds' broker messages."""
     return read_table(spark, data_dir, POSTS, spread=True)
 
 
@@ -54,14 +55,17 @@ def dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subject keyword lists."""
     return read_table(spark, data_dir, "keyword_lists")
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word lexicon: lemmas, stop flags, polarities and entity labels."""
     return read_table(spark, data_dir, "lexicon")
 
 
 def flagged_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deduplicated dataset with keyword labels."""
     return kw.keyword_flag(dataset(spark, data_dir), keyword_lists(spark, data_dir))
 
 
@@ -81,35 +85,45 @@ def hand_pairs(spark: SparkSession, data_dir: str, version: int = 0) -> DataFram
 
 
 def hashtag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per hashtag of every stored post (both feeds, repeats kept), numbered from 0; posts without
+    hashtags give one 'no tags' row.
+    """
     return ht.hashtag_rows(bronze(spark, data_dir))
 
 
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time occurrences of every hashtag over both feeds, sentinel included, highest first."""
     return ht.hashtag_counts(ht.hashtag_rows(bronze(spark, data_dir)))
 
 
 def trending_top20(spark: SparkSession, data_dir: str, topic: str = "mixed_posts") -> DataFrame:
+    """The twenty most frequent real hashtags of one feed (sentinel removed), ranked from 1."""
     counts = ht.hashtag_counts(ht.hashtag_rows(bronze(spark, data_dir, topic)))
     return ht.top_hashtags(counts, 20)
 
 
 def post_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's links, once each: declared links in order, then links written in the text."""
     return lk.post_links(bronze(spark, data_dir))
 
 
 def link_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and distinct posts per linked host."""
     return lk.link_domain_counts(lk.post_links(bronze(spark, data_dir)))
 
 
 def client_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored posts per posting client (markup stripped); a null client is its own group."""
     return po.client_counts(bronze(spark, data_dir))
 
 
 def user_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages and distinct posts per account over both feeds."""
     return po.user_post_counts(messages(spark, data_dir))
 
 
 def post_pagination(spark: SparkSession, data_dir: str, topic: str = "mixed_posts", page: int = 1) -> DataFrame:
+    """One page (50 rows) of a feed's posts, newest id first, with positions and the total."""
     return po.paginate(bronze(spark, data_dir, topic), page, 50)
 
 
@@ -119,6 +133,7 @@ def post_pagination(spark: SparkSession, data_dir: str, topic: str = "mixed_post
 
 
 def keyword_flag(spark: SparkSession, data_dir: str, list_name: str = "positive") -> DataFrame:
+    """Every stored post flagged 1 when it holds a phrase of the keyword list, else 0."""
     flagged = kw.keyword_flag(bronze(spark, data_dir), keyword_lists(spark, data_dir), list_name)
     return flagged.select("topic", "id_str", "text", "label")
 
@@ -131,36 +146,47 @@ def post_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deduplicated dataset: the first arrived post of every distinct text."""
     return dataset(spark, data_dir)
 
 
 def dataset_exact_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deduplicated dataset cut by a seeded shuffle into exact-size test, dev, label-model and train parts.
+    """
     return ds.exact_split(dataset(spark, data_dir)).select("id_str", "text", "split")
 
 
 def dense_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense numbering within each split: text_id from 1 and id from 0."""
     return ds.exact_split(dataset(spark, data_dir)).select("id_str", "split", "text_id", "id")
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, share and total per keyword label of the deduplicated dataset."""
     return ds.label_distribution(flagged_dataset(spark, data_dir))
 
 
 def hand_label_apply(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:
+    """Keyword labels overwritten by the latest human label per post, with label names and a hand flag."""
     latest = ds.latest_hand_labels(read_table(spark, data_dir, "hand_labels"), version)
     applied = ds.apply_hand_labels(flagged_dataset(spark, data_dir), latest)
     return applied.select("id_str", "text", "label", "label_name", "hand")
 
 
 def classification_metrics(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:
+    """Accuracy and micro precision, recall and F1 of keyword labels against the latest human labels."""
     return mt.micro_metrics(hand_pairs(spark, data_dir, version))
 
 
 def per_class_report(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:
+    """Per-class precision, recall, F1 and support of keyword labels against human labels, with macro and
+    weighted means.
+    """
     return mt.per_class_report(hand_pairs(spark, data_dir, version))
 
 
 def raw_post_collection(spark: SparkSession, data_dir: str, n: int = 50000, run: int = 0) -> DataFrame:
+    """A raw dataset of n posts: the mixed feed's first n // 2 arrivals, then the on-subject feed's."""
     return ds.raw_collection(bronze(spark, data_dir), n, run)
 
 
@@ -170,10 +196,12 @@ def raw_post_collection(spark: SparkSession, data_dir: str, n: int = 50000, run:
 
 
 def rule_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight labelling rules' votes for every deduplicated text."""
     return wk.rule_votes(dataset(spark, data_dir), keyword_lists(spark, data_dir)).select("id_str", "text", "votes")
 
 
 def rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polarity, coverage, overlaps and conflicts of each labelling rule over the dataset."""
     return wk.rule_summary(wk.rule_votes(dataset(spark, data_dir), keyword_lists(spark, data_dir)))
 
 
@@ -189,16 +217,19 @@ def fitted_label_model(votes: DataFrame) -> wk.LabelModel:
 
 
 def label_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label model's learned vote distributions per rule and class, fitted on the label-model split."""
     return fitted_label_model(split_votes(spark, data_dir)).to_frame(spark)
 
 
 def weak_label_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of class 1 and the weak label for every deduplicated text."""
     votes = split_votes(spark, data_dir)
     model = fitted_label_model(votes)
     return wk.weak_labels(votes, model).select("id_str", "votes", "prob", "slabel")
 
 
 def weak_label_evaluation(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:
+    """Accuracy of the weak labels against the latest human labels on the test split."""
     votes = split_votes(spark, data_dir)
     model = fitted_label_model(votes)
     test = wk.weak_labels(votes.where(F.col("split") == "test"), model)
@@ -223,38 +254,48 @@ def articles(spark: SparkSession, data_dir: str, keep: list[str] | None = None)
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-ready text of every stored post: no links, stop words, mentions or letterless tokens, lemmatised,
+    ASCII, lower case.
+    """
     cleaned = nlp.with_clean_text(bronze(spark, data_dir), lexicon(spark, data_dir), keys=MESSAGE_KEYS)
     return cleaned.select("id_str", "text", "clean")
 
 
 def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 500 most frequent cleaned words of the dataset (the table behind a word cloud)."""
     cleaned = nlp.with_clean_text(dataset(spark, data_dir), lexicon(spark, data_dir), keys=["hash"])
     return nlp.top_terms(cleaned, 500)
 
 
 def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent two-word phrases of post texts, links and &amp removed, stop words excluded."""
     return nlp.top_phrases(bronze(spark, data_dir), lexicon(spark, data_dir), 10)
 
 
 def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean lexicon polarity and sentiment class (-1, 0, 1) of every stored post."""
     scored = nlp.lexicon_sentiment(bronze(spark, data_dir), lexicon(spark, data_dir), keys=MESSAGE_KEYS)
     return scored.select("id_str", "text", "polarity", "sentiment")
 
 
 def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hashtag: occurrences, mean polarity of the posts carrying it and how many are positive."""
     scored = nlp.lexicon_sentiment(bronze(spark, data_dir), lexicon(spark, data_dir), keys=MESSAGE_KEYS)
     return nlp.hashtag_sentiment(scored)
 
 
 def topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unigram and bigram terms of article headlines with occurrences and document counts."""
     return nlp.topic_terms(articles(spark, data_dir), lexicon(spark, data_dir))
 
 
 def sentence_token_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dataset text as tokens with sentence, position, offset, lemma, shape and flags."""
     return nlp.sentence_tokens(dataset(spark, data_dir), lexicon(spark, data_dir))
 
 
 def entity_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named entities of article bodies from the lexicon gazetteer, with offsets."""
     bodies = articles(spark, data_dir).where(F.col("content").isNotNull())
     ents = nlp.entities(bodies, lexicon(spark, data_dir), "content", ["link"])
     return ents.select("link", "start", "ner", "word")
@@ -266,22 +307,26 @@ def entity_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_vectors(spark: SparkSession, data_dir: str, max_features: int | None = None) -> DataFrame:
+    """Smoothed, L2-normalised TF-IDF weight of every dataset text and term."""
     w = fe.tfidf(dataset(spark, data_dir), lexicon(spark, data_dir), ["hash", "id_str"], max_features=max_features)
     return w.select("id_str", "term", "weight")
 
 
 def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of the corpus's most frequent word bigrams per dataset text."""
     c = fe.count_vectors(dataset(spark, data_dir), lexicon(spark, data_dir), ["hash", "id_str"])
     return c.select("id_str", "term", "count")
 
 
 def padded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed-length word-id sequences over a frequency-ranked vocabulary (unknown 1, padded with 0)."""
     words = dataset(spark, data_dir).select("id_str", fe.sequence_words("text").alias("words"))
     vocab = fe.sequence_vocabulary(words, 8000)
     return words.select("id_str", fe.padded_ids(F.col("words"), vocab, 128).alias("ids"))
 
 
 def text_similarity(spark: SparkSession, data_dir: str, query: str = "machine learning models") -> DataFrame:
+    """Cosine similarity of every dataset text's mean word vector to a query text's."""
     from textlake.functions.dictionaries import lemma_map
 
     lex = lexicon(spark, data_dir)
@@ -290,6 +335,7 @@ def text_similarity(spark: SparkSession, data_dir: str, query: str = "machine le
 
 
 def vector_analogy(spark: SparkSession, data_dir: str, a: str = "happy", b: str = "good", c: str = "bad") -> DataFrame:
+    """The ten word vectors nearest by cosine to a - b + c."""
     return vec.analogy(read_table(spark, data_dir, "word_vectors"), a, b, c, 10)
 
 
@@ -299,39 +345,48 @@ def vector_analogy(spark: SparkSession, data_dir: str, a: str = "happy", b: str
 
 
 def news_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored fetches of news pages."""
     return read_table(spark, data_dir, "news_pages", spread=True)
 
 
 def date_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article publication dates rewritten to yyyy-MM-dd HH:mm:ss (zones dropped, unreadable text empty)."""
     arts = articles(spark, data_dir)
     return arts.select("link", "published_date", normalise_date(F.col("published_date")).alias("published"))
 
 
 def url_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site domain and section of every fetched page URL."""
     return pg.page_sections(news_pages(spark, data_dir))
 
 
 def unseen_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-site links of stored pages that no stored fetch has visited, with their referring pages."""
     return pg.unseen_links(news_pages(spark, data_dir))
 
 
 def articles_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten article fields of every stored article page, by its site's layout."""
     return pg.articles_from_pages(news_pages(spark, data_dir))
 
 
 def byline_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors, place and date text of every article page's byline."""
     return pg.byline_split(news_pages(spark, data_dir))
 
 
 def qa_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Q&A dump's Posts file as a typed table."""
     return qa.posts_table(read_table(spark, data_dir, "qa_dump", spread=True))
 
 
 def most_answered_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five Q&A posts with the most answers."""
     return qa.most_answered(qa_posts(spark, data_dir), 5)
 
 
 def qa_answer_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Q&A post with its parent question's title and answer count."""
     return qa.answer_join(qa_posts(spark, data_dir))
 
 
@@ -347,14 +402,17 @@ def salted_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled sentiment corpus."""
     return read_table(spark, data_dir, "sentiment_corpus", spread=True)
 
 
 def fractional_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment corpus split about 80/10/10 into train, validation and test by a seeded hash."""
     from textlake.models.sentiment import fractional_split as split_rows
 
     return split_rows(sentiment_corpus(spark, data_dir)).select("target", "id", "text", "split")
 
 
 def sentiment_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per sentiment target value."""
     return sentiment_corpus(spark, data_dir).groupBy("target").agg(F.count(F.lit(1)).alias("count"))

@@ -36,10 +36,12 @@ from textlake.streaming import jobs as sj
 
 
 def post_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post feeds' messages as a stream."""
     return stream_table(spark, data_dir, Q.POSTS)
 
 
 def article_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article topic's messages as a stream."""
     return stream_table(spark, data_dir, Q.ARTICLES)
 
 
@@ -49,6 +51,7 @@ def article_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_bronze_ingest(spark: SparkSession, data_dir: str, topic: str = "mixed_posts") -> DataFrame:
+    """Land one feed as bronze rows through a checkpointed stream and return the landed table."""
     root = run_folder(spark, "post-bronze")
     bronze = sj.post_stream(post_messages_stream(spark, data_dir), topic).select(*Q.po.BRONZE_COLS)
     sj.finish(sj.append_parquet(bronze, f"{root}/bronze", f"{root}/checkpoint", available_now=True))
@@ -56,6 +59,7 @@ def post_bronze_ingest(spark: SparkSession, data_dir: str, topic: str = "mixed_p
 
 
 def article_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the article topic as ten typed columns through a checkpointed stream."""
     root = run_folder(spark, "article-bronze")
     arts = ar.parse_articles(article_messages_stream(spark, data_dir))
     sj.finish(sj.append_parquet(arts, f"{root}/bronze", f"{root}/checkpoint", available_now=True))
@@ -68,6 +72,7 @@ def article_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trending_hashtags_stream(spark: SparkSession, data_dir: str, topic: str = "mixed_posts") -> DataFrame:
+    """Running all-time hashtag counts of a feed; the serving table is replaced after every micro-batch."""
     root = run_folder(spark, "trending")
     bronze = sj.post_stream(post_messages_stream(spark, data_dir), topic)
     sj.finish(sj.trending_hashtags(bronze, f"{root}/trending_hashtags", f"{root}/checkpoint", available_now=True))
@@ -75,6 +80,8 @@ def trending_hashtags_stream(spark: SparkSession, data_dir: str, topic: str = "m
 
 
 def trending_hashtags_approx(spark: SparkSession, data_dir: str, topic: str = "mixed_posts") -> DataFrame:
+    """Top 20 hashtags of a feed with bounded state (Misra-Gries counters), estimates never below the truth.
+    """
     root = run_folder(spark, "trending-approx")
     bronze = sj.post_stream(post_messages_stream(spark, data_dir), topic)
     sj.finish(sj.approx_trending(bronze, f"{root}/state", f"{root}/top", f"{root}/checkpoint", available_now=True))
@@ -82,6 +89,7 @@ def trending_hashtags_approx(spark: SparkSession, data_dir: str, topic: str = "m
 
 
 def post_dedup_stream(spark: SparkSession, data_dir: str, topic: str = "mixed_posts") -> DataFrame:
+    """A feed's posts with repeated ids dropped within a 10-minute watermark on post time."""
     root = run_folder(spark, "post-dedup")
     deduped = sj.dedup_stream(sj.post_stream(post_messages_stream(spark, data_dir), topic))
     deduped = deduped.select(*Q.po.BRONZE_COLS, "event_time")
@@ -118,6 +126,7 @@ def raw_post_collection_stream(spark: SparkSession, data_dir: str, n: int = 5000
 
 
 def entity_stream(spark: SparkSession, data_dir: str, topic: str = "mixed_posts") -> DataFrame:
+    """Bronze posts of a feed with one row per gazetteer entity, appended by a checkpointed stream."""
     root = run_folder(spark, "entities")
     lex = Q.lexicon(spark, data_dir)
     bronze = sj.post_stream(post_messages_stream(spark, data_dir), topic)
@@ -149,16 +158,19 @@ def _sentiment_train(spark: SparkSession, data_dir: str, orders, vocab: int, nam
 
 
 def sentiment_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the n-gram sentiment model, save it with a run record and report validation and test metrics."""
     report, _ = _sentiment_train(spark, data_dir, (1, 2, 3), 5460, "sentiment_ngram", run_folder(spark, "sentiment"))
     return report
 
 
 def sentiment_unigram_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the unigram sentiment model and report validation and test metrics."""
     report, _ = _sentiment_train(spark, data_dir, (1,), 65536, "sentiment_unigram", run_folder(spark, "sentiment"))
     return report
 
 
 def sentiment_stream_score(spark: SparkSession, data_dir: str, topic: str = "mixed_posts") -> DataFrame:
+    """Score a feed's stream with the saved sentiment model (target values 0 or 4)."""
     from pyspark.ml import PipelineModel
 
     root = run_folder(spark, "sentiment-stream")
@@ -195,6 +207,7 @@ def build_labelled_dataset(spark: SparkSession, data_dir: str, root: str, versio
 
 
 def labelled_dataset_build(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:
+    """Build and store one version of the weakly labelled dataset."""
     return build_labelled_dataset(spark, data_dir, run_folder(spark, "dataset"), version)
 
 
@@ -223,6 +236,7 @@ def _subject_model(spark: SparkSession, data_dir: str, root: str):
 
 
 def subject_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the subject classifier on weak labels of the train split and report it on the dev split."""
     data, model, _ = _subject_model(spark, data_dir, run_folder(spark, "subject"))
     rep = sb.report(model, data.where(F.col("split") == "dev"))
     out = spark.createDataFrame(rep.collect(), rep.schema)
@@ -231,6 +245,7 @@ def subject_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subject_stream_score(spark: SparkSession, data_dir: str, topic: str = "mixed_posts") -> DataFrame:
+    """Add the subject probability to every streamed post and append each batch once."""
     from pyspark.ml import PipelineModel
 
     root = run_folder(spark, "subject-stream")
@@ -282,6 +297,7 @@ def _topic_model(spark: SparkSession, data_dir: str, root: str):
 
 
 def topic_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the headline topic model, store it with its vocabulary and publish each topic's top words."""
     root = run_folder(spark, "topics")
     model, path = _topic_model(spark, data_dir, root)
     if model is None:
@@ -292,6 +308,7 @@ def topic_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every streamed article the index of its largest topic weight."""
     from pyspark.ml import PipelineModel
 
     root = run_folder(spark, "topic-stream")
@@ -329,11 +346,13 @@ def _features(spark: SparkSession, data_dir: str):
 
 
 def text_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two k-means clusters of the dataset's TF-IDF vectors."""
     _, _, feats, _ = _features(spark, data_dir)
     return cl.kmeans_clusters(feats).select("id_str", "cluster")
 
 
 def cluster_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten terms with the largest mean weight in each text cluster."""
     docs, lex, feats, _ = _features(spark, data_dir)
     clusters = cl.kmeans_clusters(feats).select("hash", "cluster")
     weights = fe.tfidf(docs, lex, ["hash"], max_features=4096)
@@ -341,6 +360,7 @@ def cluster_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dataset texts projected on their first two principal axes, centred."""
     _, _, feats, _ = _features(spark, data_dir)
     return cl.pca_projection(feats).select("id_str", "x", "y")
 
@@ -408,6 +428,7 @@ def database_table_copy(spark: SparkSession, data_dir: str, topic: str = "mixed_
 
 
 def article_jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export landed articles as JSON Lines, one folder per site, and read them back."""
     root = run_folder(spark, "article-export")
     arts = ar.with_site(Q.articles(spark, data_dir))
     tb.export_jsonl(arts, f"{root}/articles", "site")
@@ -419,6 +440,7 @@ def article_jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def article_topic_publish(spark: SparkSession, data_dir: str, topic: str = "news_articles") -> DataFrame:
+    """Publish landed articles as JSON messages with their site name and read them back."""
     root = run_folder(spark, "article-publish")
     msgs = ar.publish_value(Q.articles(spark, data_dir), topic).withColumnRenamed("link", "key")
     tb.publish_to_files(msgs, f"{root}/topics")
