@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 import shutil
 import tempfile
 
@@ -95,3 +96,16 @@ def test_update_mode_counts_equal_complete_mode(spark, small):
     want = sorted(ht.hashtag_counts(ht.hashtag_rows(Q.bronze(spark, small, "mixed_posts"))).collect())
     assert got == want
     assert len(os.listdir(f"{root}/updates")) >= 3
+
+
+def test_collection_stops_once_quotas_are_committed(spark, small):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = landing(spark, small, parts=4)
+    schema = read_table(spark, small, "post_messages").schema
+    src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/first")
+    n = 200
+    q = sj.collect_raw(sj.post_stream(src, None), f"{root}/raw", f"{root}/cp", n, trigger="1 second")
+    sj.run_until_quota(q, spark, f"{root}/raw", n, poll_seconds=1.0, timeout_seconds=120)
+    assert not q.isActive
+    got = Counter(r.feed for r in spark.read.parquet(f"{root}/raw").collect())
+    assert got == {"mixed_posts": n // 2, "ai_posts": n - n // 2}
