@@ -9,7 +9,7 @@ from textlake.plans import queries as Q
 from textlake.plans import stateful as S
 from textlake.sources.tables import read_table
 
-WHITE = set("\t\n\x0b\x0c\r \x85\xa0     　") | {chr(c) for c in range(0x1C, 0x20)} | {
+WHITE = set("\t\n\x0b\x0c\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000") | {chr(c) for c in range(0x1C, 0x20)} | {
     chr(c) for c in range(0x2000, 0x200B)}
 
 
