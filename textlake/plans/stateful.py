@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlake.config import run_folder
-from textlake.functions.dictionaries import lemma_map, stop_set
+from textlake.functions.dictionaries import bounded_rows, lemma_map, stop_set
 from textlake.functions.text import found_links, hashtags
 from textlake.models import clustering as cl
 from textlake.models import external as ex
@@ -375,8 +375,8 @@ def external_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark import cloudpickle
 
     root = run_folder(spark, "external-model")
-    phrases = [r[0] for r in Q.keyword_lists(spark, data_dir).where(F.col("list_name") == "positive")
-               .select("phrase").limit(10000).collect()]
+    positive = Q.keyword_lists(spark, data_dir).where(F.col("list_name") == "positive").select("phrase")
+    phrases = [r[0] for r in bounded_rows(positive, "keyword list")]
     path = f"{root}/phrase_model.pkl"
     spark.createDataFrame([(bytearray(cloudpickle.dumps(ex.PhraseModel(phrases))),)], "b binary") \
         .coalesce(1).write.mode("overwrite").parquet(f"{root}/model")
