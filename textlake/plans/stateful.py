@@ -104,7 +104,7 @@ def stream_preview(spark: SparkSession, data_dir: str, topic: str = "mixed_posts
     return metrics.to_frame(spark).select("batch_id", "rows", F.least(F.col("rows"), F.lit(50)).alias("shown"))
 
 
-def stream_batch_metrics(spark: SparkSession, data_dir: str, topic: str = "mixed_posts") -> DataFrame:
+def stream_batch_metrics(spark: SparkSession, data_dir: str, topic: str | None = "mixed_posts") -> DataFrame:
     """Land a topic and record each micro-batch's row count and duration in a progress table."""
     root = run_folder(spark, "batch-metrics")
     bronze = sj.post_stream(post_messages_stream(spark, data_dir), topic).select(*Q.po.BRONZE_COLS)
