@@ -107,3 +107,19 @@ def test_join_lookups_equal_task_literals(spark, small):
     w1 = sorted((r.hash, r.term, round(r.weight, 12)) for r in fe.tfidf(docs, lex).collect())
     w2 = sorted((r.hash, r.term, round(r.weight, 12)) for r in fe.tfidf(docs, lex, max_rows=0).collect())
     assert w1 == w2
+
+
+def test_similarity_by_join_equals_task_literals(spark, small):
+    from textlake.functions.dictionaries import lemma_map
+    from textlake.operators import vectors as vec
+
+    lex = Q.lexicon(spark, small)
+    wv = spark.read.parquet(f"{small}/word_vectors.parquet")
+    docs = Q.dataset(spark, small)
+    a = {r.id_str: r.similarity for r in vec.text_similarity(docs, wv, lemma_map(lex), "machine learning models")
+         .collect()}
+    b = {r.id_str: r.similarity for r in vec.text_similarity_by_join(docs, wv, lex,
+                                                                      "machine learning models", ["hash"]).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert (a[k] is None and b[k] is None) or abs(a[k] - b[k]) < 1e-12

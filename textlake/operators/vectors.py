@@ -63,7 +63,11 @@ def mean_vector(text: Column, vectors: Column, lemmas: Column, dims: int) -> Col
 
 def text_similarity(df: DataFrame, word_vectors: DataFrame, lemmas: Column, query: str,
                     text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add ``similarity``: cosine of the text's mean vector with the query's."""
+    """Add ``similarity``: cosine of the text's mean vector with the query's.
+
+    For a vector table small enough to ship with the tasks; see
+    ``text_similarity_by_join`` for larger ones.
+    """
     vectors, dims = vector_map(word_vectors)
     # The query's vector is computed once, by the same expression, and shipped as a literal.
     one = df.sparkSession.range(1).select(mean_vector(F.lit(query), vectors, lemmas, dims).alias("q")).first()["q"]
@@ -91,3 +95,31 @@ def analogy(word_vectors: DataFrame, a: str, b: str, c: str, n: int = 10) -> Dat
     top = scored.orderBy(F.col("cosine").desc(), F.col("term")).limit(n)
     w = Window.orderBy(F.col("cosine").desc(), F.col("term"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "term", "cosine")
+
+
+def text_similarity_by_join(df: DataFrame, word_vectors: DataFrame, lexicon: DataFrame, query: str, keys: list[str],
+                            text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """``text_similarity`` for vector tables too large to ship with the tasks.
+
+    Lemmas and vectors are joined to the exploded tokens (rows must be unique
+    on ``keys``); the mean and the cosine stay row-local.  The query's vector
+    is computed the same way on a one-row table.
+    """
+    from textlake.functions.dictionaries import join_token_lookup, lemma_terms
+
+    keep = keep or ["id_str"]
+    table = word_vectors.select("term", F.transform("vector", lambda x: x.cast("double")).alias("vector"))
+    dims = len(word_vectors.select("vector").first()[0] or [])
+
+    def means(frame: DataFrame, row_keys: list[str]) -> DataFrame:
+        tokens = letter_tokens(F.coalesce(F.col(text), F.lit("")))
+        lem = join_token_lookup(frame, row_keys, tokens, lemma_terms(lexicon), "term", "lemma", "_lemmas",
+                                default_token=True)
+        vec = join_token_lookup(lem, row_keys, F.col("_lemmas"), table, "term", "vector", "_vectors")
+        found = F.filter("_vectors", lambda v: v.isNotNull())
+        return vec.withColumn("_mean", mean_of(found, dims))
+
+    spark = df.sparkSession
+    one = means(spark.createDataFrame([(0, query)], f"_k int, {text} string"), ["_k"]).first()["_mean"]
+    q = F.lit(None).cast("array<double>") if one is None else F.array(*[F.lit(float(x)) for x in one])
+    return means(df, keys).select(*keep, cosine(F.col("_mean"), q).alias("similarity"))
