@@ -123,3 +123,13 @@ def test_similarity_by_join_equals_task_literals(spark, small):
     assert a.keys() == b.keys()
     for k in a:
         assert (a[k] is None and b[k] is None) or abs(a[k] - b[k]) < 1e-12
+
+
+def test_topic_terms_by_join_equal_task_literals(spark, small):
+    from textlake.operators import nlp
+
+    lex = Q.lexicon(spark, small)
+    arts = Q.articles(spark, small, keep=Q.MESSAGE_KEYS)
+    a = sorted(nlp.topic_terms(arts, lex).collect())
+    b = sorted(nlp.topic_terms(arts, lex, keys=Q.MESSAGE_KEYS, max_rows=0).collect())
+    assert a == b

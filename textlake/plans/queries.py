@@ -286,7 +286,8 @@ def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unigram and bigram terms of article headlines with occurrences and document counts."""
-    return nlp.topic_terms(articles(spark, data_dir), lexicon(spark, data_dir))
+    arts = articles(spark, data_dir, keep=MESSAGE_KEYS)
+    return nlp.topic_terms(arts, lexicon(spark, data_dir), keys=MESSAGE_KEYS)
 
 
 def sentence_token_table(spark: SparkSession, data_dir: str) -> DataFrame:
