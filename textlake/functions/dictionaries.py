@@ -55,27 +55,28 @@ def array_literal(values: list, element_type: str) -> Column:
 
 
 def lookup_map(df: DataFrame, key: str, value: str, key_type: str, value_type: str,
-               what: str = "dictionary") -> Column:
+               what: str = "dictionary", limit: int = MAX_DICTIONARY_ROWS) -> Column:
     """Map ``key -> value`` over the rows of ``df`` (keys must be unique)."""
-    rows = bounded_rows(df.select(key, value), what)
+    rows = bounded_rows(df.select(key, value), what, limit)
     return map_literal([r[0] for r in rows], [r[1] for r in rows], key_type, value_type)
 
 
-def stop_set(lexicon: DataFrame) -> Column:
+def stop_set(lexicon: DataFrame, limit: int = MAX_DICTIONARY_ROWS) -> Column:
     """Set (map to true) of lexicon terms flagged as stop words, case-sensitive."""
-    rows = bounded_rows(lexicon.where(F.col("stop")).select("term"), "stop-word list")
+    rows = bounded_rows(lexicon.where(F.col("stop")).select("term"), "stop-word list", limit)
     return map_literal([r[0] for r in rows], [True] * len(rows), "string", "boolean")
 
 
-def lemma_map(lexicon: DataFrame) -> Column:
+def lemma_map(lexicon: DataFrame, limit: int = MAX_DICTIONARY_ROWS) -> Column:
     """Map from lexicon term to lemma, for terms that have one."""
-    return lookup_map(lexicon.where(F.col("lemma").isNotNull()), "term", "lemma", "string", "string", "lemma table")
+    return lookup_map(lexicon.where(F.col("lemma").isNotNull()), "term", "lemma", "string", "string", "lemma table",
+                      limit)
 
 
-def polarity_map(lexicon: DataFrame) -> Column:
+def polarity_map(lexicon: DataFrame, limit: int = MAX_DICTIONARY_ROWS) -> Column:
     """Map from lexicon term to polarity, for terms that have one."""
     return lookup_map(lexicon.where(F.col("polarity").isNotNull()), "term", "polarity", "string", "double",
-                      "polarity table")
+                      "polarity table", limit)
 
 
 def stop_terms(lexicon: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from textlake.functions.dictionaries import (
     MAX_DICTIONARY_ROWS,
+    DictionaryTooLarge,
     bounded_rows,
     drop_stop,
-    fits_in_tasks,
     join_token_lookup,
     map_literal,
     stop_set,
@@ -70,11 +70,12 @@ def with_doc_tokens(docs: DataFrame, lexicon: DataFrame, keys: list[str], text:
     A stop list of at most ``max_rows`` terms ships with the tasks; a larger
     one is joined to the tokens (rows must be unique on ``keys``).
     """
-    stop_table = stop_terms(lexicon)
-    if fits_in_tasks(stop_table, max_rows):
-        return docs.select(*keys, doc_tokens(text, stop_set(lexicon)).alias(out))
+    try:
+        return docs.select(*keys, doc_tokens(text, stop_set(lexicon, max_rows)).alias(out))
+    except DictionaryTooLarge:
+        pass
     tokens = word_tokens(F.coalesce(F.col(text), F.lit("")))
-    return join_token_lookup(docs.select(*keys, text), list(keys), tokens, stop_table, "term", "stop", out,
+    return join_token_lookup(docs.select(*keys, text), list(keys), tokens, stop_terms(lexicon), "term", "stop", out,
                              drop_found=True).select(*keys, out)
 
 

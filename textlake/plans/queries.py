@@ -328,14 +328,15 @@ def padded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_similarity(spark: SparkSession, data_dir: str, query: str = "machine learning models") -> DataFrame:
     """Cosine similarity of every dataset text's mean word vector to a query text's."""
-    from textlake.functions.dictionaries import fits_in_tasks, lemma_map, lemma_terms
+    from textlake.functions.dictionaries import DictionaryTooLarge, lemma_map
 
     lex = lexicon(spark, data_dir)
     vectors = read_table(spark, data_dir, "word_vectors")
     docs = dataset(spark, data_dir)
-    if fits_in_tasks(vectors) and fits_in_tasks(lemma_terms(lex)):
+    try:
         return vec.text_similarity(docs, vectors, lemma_map(lex), query)
-    return vec.text_similarity_by_join(docs, vectors, lex, query, ["hash"])
+    except DictionaryTooLarge:
+        return vec.text_similarity_by_join(docs, vectors, lex, query, ["hash"])
 
 
 def vector_analogy(spark: SparkSession, data_dir: str, a: str = "happy", b: str = "good", c: str = "bad") -> DataFrame:
