@@ -133,3 +133,14 @@ def test_topic_terms_by_join_equal_task_literals(spark, small):
     a = sorted(nlp.topic_terms(arts, lex).collect())
     b = sorted(nlp.topic_terms(arts, lex, keys=Q.MESSAGE_KEYS, max_rows=0).collect())
     assert a == b
+
+
+def test_global_rank_is_exact_with_a_hot_key(spark):
+    rows = [("hot", f"t{i:05d}") for i in range(3000)] + [(f"k{i}", f"t{i:05d}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "id_str string, text string").repartition(5)
+    ranked = ds.global_rank(df, ds.seeded_key(42, "id_str"), ["id_str", "text"], partitions=6)
+    got = ranked.select("id_str", "text", "rank").collect()
+    assert sorted(r.rank for r in got) == list(range(1, len(rows) + 1))
+    hot = sorted((r.rank, r.text) for r in got if r.id_str == "hot")
+    assert [t for _, t in hot] == sorted(t for _, t in hot)
+    assert hot[-1][0] - hot[0][0] == len(hot) - 1

@@ -1,15 +1,13 @@
 """Datasets built from the stored posts: dedup, exact-size splits, dense ids,
 hand labels, label distribution and a mixed raw collection.
 
-Ranking is global but never runs in one partition: rows are ranked inside
-order-preserving hash buckets and the buckets' row counts (a small table)
-give each bucket its offset.
+Ranking is global but never runs in one partition: rows are range-partitioned
+on the whole sort key, numbered inside each range, and shifted by a small
+table of row counts per range.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,10 +17,6 @@ DEDUP_COLS = ["feed", "id_str", "created_at", "source", "text", "hash"]
 SPLITS = ("test", "dev", "label_model", "train")
 LABEL_CODES = {"AI": 1, "OTHER": 0, "ABSTAIN": -1}
 
-# Target number of rows ranked together in one bucket.
-ROWS_PER_BUCKET = 1_000_000
-
-
 def dedup_texts(bronze: DataFrame, order: list[str] | None = None, feed: str = "topic") -> DataFrame:
     """Keep the first arrived row of each distinct text.
 
@@ -42,30 +36,31 @@ def seeded_key(seed: int, *cols: str | Column) -> Column:
     return F.xxhash64(F.lit(seed), *cols)
 
 
-def _bucket_bits(n: int) -> int:
-    return max(3, min(20, math.ceil(math.log2(max(1, n) / ROWS_PER_BUCKET + 1)) + 3))
-
-
-def global_rank(df: DataFrame, key: Column, tiebreak: list[str], partition_by: list[str] | None = None) -> DataFrame:
+def global_rank(df: DataFrame, key: Column, tiebreak: list[str], partition_by: list[str] | None = None,
+                partitions: int | None = None) -> DataFrame:
     """Add ``rank`` (1, 2, ... with no gaps) by ``key`` then ``tiebreak``, per ``partition_by``.
 
-    ``key`` must be a well-spread 64-bit value (a seeded hash).  Its top bits
-    cut the rows into ordered buckets; each bucket is ranked on its own and
-    shifted by the rows of the buckets before it.  The same input gives the
-    same ranks whatever its partitioning.
+    Rows are range-partitioned on the whole sort key, so even a key shared by
+    a third of the rows is spread over tasks by its tiebreak columns.  Each
+    task sorts its range and numbers its rows; a small table of row counts per
+    task (and group) gives every task its offset.  The order is total, so
+    the ranks do not depend on the input's partitioning.
     """
+    spark = df.sparkSession
     parts = partition_by or []
-    n = df.count()
-    bits = _bucket_bits(n)
-    keyed = df.withColumn("_key", key).withColumn("_bucket", F.shiftright("_key", 64 - bits))
-    counts = keyed.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*parts, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    inner = Window.partitionBy(*parts, "_bucket").orderBy("_key", *tiebreak)
-    ranked = keyed.join(offsets, [*parts, "_bucket"]).withColumn(
-        "rank", (F.col("_offset") + F.row_number().over(inner)).cast("long")
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [*[F.col(c) for c in parts], F.col("_key"), *[F.col(c) for c in tiebreak]]
+    ranged = df.withColumn("_key", key).repartitionByRange(n, *order).sortWithinPartitions(*order)
+    numbered = ranged.withColumn("_row", F.monotonically_increasing_id()).withColumn(
+        "_task", F.shiftright("_row", 33)).withColumn("_idx", F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)))
+    numbered = numbered.persist()
+    counts = numbered.groupBy("_task", *parts).agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
+    before = Window.partitionBy(*parts).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_task", *parts, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    ranked = numbered.join(offsets, ["_task", *parts]).withColumn(
+        "rank", (F.col("_offset") + F.col("_idx") - F.col("_first") + 1).cast("long")
     )
-    return ranked.drop("_key", "_bucket", "_offset")
+    return ranked.drop("_key", "_row", "_task", "_idx", "_first", "_offset")
 
 
 def exact_split(
