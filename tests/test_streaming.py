@@ -79,8 +79,8 @@ def test_dedup_stream_drops_repeated_ids(spark, small):
 
 def test_raw_collection_stream_equals_batch(spark, small):
     n = 700
-    batch = sorted(Q.raw_post_collection(spark, small, n=n).collect())
-    streamed = sorted(S.raw_post_collection_stream(spark, small, n=n).collect())
+    batch = sorted(Q.raw_post_collection_batch(spark, small, n=n).collect())
+    streamed = sorted(S.raw_post_collection(spark, small, n=n).collect())
     assert batch == streamed
 
 

@@ -648,6 +648,7 @@ EXPECTED_SQL = {
     "per_class_report": PER_CLASS_REPORT_SQL,
     "post_pagination": POST_PAGINATION_SQL,
     "raw_post_collection": RAW_POST_COLLECTION_SQL,
+    "raw_post_collection_batch": RAW_POST_COLLECTION_SQL,
     "rule_votes": RULE_VOTES_SQL,
     "rule_summary": RULE_SUMMARY_SQL,
     "article_bronze_ingest": ARTICLE_BRONZE_INGEST_SQL,

@@ -185,7 +185,7 @@ def per_class_report(spark: SparkSession, data_dir: str, version: int = 0) -> Da
     return mt.per_class_report(hand_pairs(spark, data_dir, version))
 
 
-def raw_post_collection(spark: SparkSession, data_dir: str, n: int = 50000, run: int = 0) -> DataFrame:
+def raw_post_collection_batch(spark: SparkSession, data_dir: str, n: int = 50000, run: int = 0) -> DataFrame:
     """A raw dataset of n posts: the mixed feed's first n // 2 arrivals, then the on-subject feed's."""
     return ds.raw_collection(bronze(spark, data_dir), n, run)
 

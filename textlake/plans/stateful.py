@@ -115,8 +115,9 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str, topic: str | None =
     return spark.read.parquet(f"{root}/progress")
 
 
-def raw_post_collection_stream(spark: SparkSession, data_dir: str, n: int = 50000, run: int = 0) -> DataFrame:
-    """The raw collection job as a stream into a raw table named by run number."""
+def raw_post_collection(spark: SparkSession, data_dir: str, n: int = 50000, run: int = 0) -> DataFrame:
+    """Collect n posts into a raw table named by run number: the mixed feed up to n // 2, the on-subject
+    feed for the rest, each micro-batch taking only what the committed rows still lack."""
     root = run_folder(spark, "raw-collection")
     raw = f"{root}/raw_{run}"
     bronze = sj.post_stream(post_messages_stream(spark, data_dir), None)
