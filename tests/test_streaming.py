@@ -109,3 +109,16 @@ def test_collection_stops_once_quotas_are_committed(spark, small):
     assert not q.isActive
     got = Counter(r.feed for r in spark.read.parquet(f"{root}/raw").collect())
     assert got == {"mixed_posts": n // 2, "ai_posts": n - n // 2}
+
+
+def test_trending_counts_replay_landed_bronze(spark, small):
+    from textlake.sources.messages import bronze_stream
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    Q.bronze(spark, small, "mixed_posts").select(*po.BRONZE_COLS).repartition(3).write.parquet(f"{root}/bronze")
+    q = sj.trending_hashtags(bronze_stream(spark, f"{root}/bronze", 1), f"{root}/serving", f"{root}/cp",
+                             available_now=True)
+    sj.finish(q)
+    got = sorted(spark.read.parquet(f"{root}/serving").collect())
+    want = sorted(ht.hashtag_counts(ht.hashtag_rows(Q.bronze(spark, small, "mixed_posts"))).collect())
+    assert got == want

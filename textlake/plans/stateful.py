@@ -146,7 +146,9 @@ def entity_stream(spark: SparkSession, data_dir: str, topic: str = "mixed_posts"
 
 
 def _sentiment_train(spark: SparkSession, data_dir: str, orders, vocab: int, name: str, root: str):
-    corpus = read_table(spark, data_dir, "sentiment_corpus")
+    raw = read_table(spark, data_dir, "sentiment_corpus", spread=True)
+    # The corpus always has the six string columns of the labelled CSV, in order.
+    corpus = raw.select(*[F.col(f.name).cast(f.dataType) for f in se.CORPUS_SCHEMA.fields])
     split = se.fractional_split(corpus).persist()
     model = se.fit_sentiment(split.where(F.col("split") == "train"), se.sentiment_pipeline(orders, vocab))
     path = f"{root}/models/{name}"

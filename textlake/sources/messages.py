@@ -62,3 +62,19 @@ def read_sentiment_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_xml_dump(spark: SparkSession, path: str) -> DataFrame:
     """One row per ``row`` element of an XML dump file, attributes as ``_Name`` columns."""
     return spark.read.format("xml").option("rowTag", "row").option("attributePrefix", "_").load(path)
+
+
+BRONZE_SCHEMA = "id_str string, created_at string, source string, text string, hash string, " \
+                "expanded_url array<string>, media_url_https array<string>"
+
+
+def bronze_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Replay a landed bronze Parquet table as a stream (in place of the live feed).
+
+    The rows feed the same jobs as a live stream, e.g. the running hashtag
+    counts of ``streaming.jobs.trending_hashtags``.
+    """
+    r = spark.readStream.schema(BRONZE_SCHEMA)
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    return r.parquet(path)
