@@ -50,19 +50,21 @@ def article_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def post_bronze_ingest(spark: SparkSession, data_dir: str, topic: str = "mixed_posts") -> DataFrame:
+def post_bronze_ingest(spark: SparkSession, data_dir: str, topic: str = "mixed_posts", trigger: str | None = None,
+                       available_now: bool = True) -> DataFrame:
     """Land one feed as bronze rows through a checkpointed stream and return the landed table."""
     root = run_folder(spark, "post-bronze")
     bronze = sj.post_stream(post_messages_stream(spark, data_dir), topic).select(*Q.po.BRONZE_COLS)
-    sj.finish(sj.append_parquet(bronze, f"{root}/bronze", f"{root}/checkpoint", available_now=True))
+    sj.finish(sj.append_parquet(bronze, f"{root}/bronze", f"{root}/checkpoint", trigger, available_now))
     return spark.read.parquet(f"{root}/bronze")
 
 
-def article_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_bronze_ingest(spark: SparkSession, data_dir: str, trigger: str | None = None,
+                          available_now: bool = True) -> DataFrame:
     """Land the article topic as ten typed columns through a checkpointed stream."""
     root = run_folder(spark, "article-bronze")
     arts = ar.parse_articles(article_messages_stream(spark, data_dir))
-    sj.finish(sj.append_parquet(arts, f"{root}/bronze", f"{root}/checkpoint", available_now=True))
+    sj.finish(sj.append_parquet(arts, f"{root}/bronze", f"{root}/checkpoint", trigger, available_now))
     return spark.read.parquet(f"{root}/bronze").select(*ar.ARTICLE_FIELDS)
 
 
@@ -71,11 +73,12 @@ def article_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def trending_hashtags_stream(spark: SparkSession, data_dir: str, topic: str = "mixed_posts") -> DataFrame:
+def trending_hashtags_stream(spark: SparkSession, data_dir: str, topic: str = "mixed_posts",
+                             trigger: str | None = None, available_now: bool = True) -> DataFrame:
     """Running all-time hashtag counts of a feed; the serving table is replaced after every micro-batch."""
     root = run_folder(spark, "trending")
     bronze = sj.post_stream(post_messages_stream(spark, data_dir), topic)
-    sj.finish(sj.trending_hashtags(bronze, f"{root}/trending_hashtags", f"{root}/checkpoint", available_now=True))
+    sj.finish(sj.trending_hashtags(bronze, f"{root}/trending_hashtags", f"{root}/checkpoint", trigger, available_now))
     return spark.read.parquet(f"{root}/trending_hashtags").orderBy(F.col("count").desc(), F.col("hashtag"))
 
 
@@ -126,7 +129,8 @@ def raw_post_collection(spark: SparkSession, data_dir: str, n: int = 50000, run:
     return spark.read.parquet(raw).drop("batch_id")
 
 
-def entity_stream(spark: SparkSession, data_dir: str, topic: str = "mixed_posts") -> DataFrame:
+def entity_stream(spark: SparkSession, data_dir: str, topic: str = "mixed_posts", trigger: str | None = None,
+                  available_now: bool = True) -> DataFrame:
     """Bronze posts of a feed with one row per gazetteer entity, appended by a checkpointed stream."""
     root = run_folder(spark, "entities")
     lex = Q.lexicon(spark, data_dir)
@@ -136,7 +140,7 @@ def entity_stream(spark: SparkSession, data_dir: str, topic: str = "mixed_posts"
     ents = explode_values(bronze, cols, g.matches(F.col("text")), "e").select(
         *cols, F.struct(F.col("e.ner").alias("ner"), F.col("e.word").alias("word")).alias("ner")
     )
-    sj.finish(sj.append_parquet(ents, f"{root}/entities", f"{root}/checkpoint", available_now=True))
+    sj.finish(sj.append_parquet(ents, f"{root}/entities", f"{root}/checkpoint", trigger, available_now))
     return spark.read.parquet(f"{root}/entities")
 
 
@@ -172,7 +176,8 @@ def sentiment_unigram_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
-def sentiment_stream_score(spark: SparkSession, data_dir: str, topic: str = "mixed_posts") -> DataFrame:
+def sentiment_stream_score(spark: SparkSession, data_dir: str, topic: str = "mixed_posts",
+                           trigger: str | None = None, available_now: bool = True) -> DataFrame:
     """Score a feed's stream with the saved sentiment model (target values 0 or 4)."""
     from pyspark.ml import PipelineModel
 
@@ -181,7 +186,7 @@ def sentiment_stream_score(spark: SparkSession, data_dir: str, topic: str = "mix
     model = PipelineModel.load(path)  # loaded once, applied to every micro-batch
     bronze = sj.post_stream(post_messages_stream(spark, data_dir), topic)
     scored = se.predict(model, bronze).select("id_str", "text", "prediction")
-    sj.finish(sj.append_parquet(scored, f"{root}/scores", f"{root}/checkpoint", available_now=True))
+    sj.finish(sj.append_parquet(scored, f"{root}/scores", f"{root}/checkpoint", trigger, available_now))
     return spark.read.parquet(f"{root}/scores")
 
 
@@ -247,7 +252,8 @@ def subject_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def subject_stream_score(spark: SparkSession, data_dir: str, topic: str = "mixed_posts") -> DataFrame:
+def subject_stream_score(spark: SparkSession, data_dir: str, topic: str = "mixed_posts",
+                         trigger: str | None = None, available_now: bool = True) -> DataFrame:
     """Add the subject probability to every streamed post and append each batch once."""
     from pyspark.ml import PipelineModel
 
@@ -257,7 +263,7 @@ def subject_stream_score(spark: SparkSession, data_dir: str, topic: str = "mixed
     model = PipelineModel.load(path)
     bronze = sj.post_stream(post_messages_stream(spark, data_dir), topic).select(*Q.po.BRONZE_COLS)
     scored = sb.score(model, bronze).drop("ai_label")
-    sj.finish(sj.idempotent_append(scored, f"{root}/ai_tweets", f"{root}/checkpoint", available_now=True))
+    sj.finish(sj.idempotent_append(scored, f"{root}/ai_tweets", f"{root}/checkpoint", trigger, available_now))
     return spark.read.parquet(f"{root}/ai_tweets").drop("batch_id")
 
 
@@ -310,7 +316,8 @@ def topic_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/topics").orderBy("topic")
 
 
-def topic_stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_stream_score(spark: SparkSession, data_dir: str, trigger: str = "60 seconds",
+                       available_now: bool = True) -> DataFrame:
     """Give every streamed article the index of its largest topic weight."""
     from pyspark.ml import PipelineModel
 
@@ -323,8 +330,7 @@ def topic_stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     lex = Q.lexicon(spark, data_dir)
     stream = tp.with_terms(ar.parse_articles(article_messages_stream(spark, data_dir)), stop_set(lex), lemma_map(lex))
     scored = tp.predict_topic(model, stream).select(*ar.ARTICLE_FIELDS, "topic_predict")
-    sj.finish(sj.append_parquet(scored, f"{root}/model_result", f"{root}/checkpoint", trigger="60 seconds",
-                                available_now=True))
+    sj.finish(sj.append_parquet(scored, f"{root}/model_result", f"{root}/checkpoint", trigger, available_now))
     return spark.read.parquet(f"{root}/model_result")
 
 
