@@ -390,7 +390,8 @@ def external_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.createDataFrame([(bytearray(cloudpickle.dumps(ex.PhraseModel(phrases))),)], "b binary") \
         .coalesce(1).write.mode("overwrite").parquet(f"{root}/model")
     blob = spark.read.parquet(f"{root}/model").first()[0]
-    scored = ex.score_with_model(Q.bronze(spark, data_dir).select("id_str", "text"), ex.loader_from_bytes(bytes(blob), path))
+    loader = ex.loader_from_bytes(bytes(blob), path)
+    scored = ex.score_with_model(Q.bronze(spark, data_dir).select("id_str", "text"), loader)
     return scored
 
 
