@@ -144,3 +144,15 @@ def test_global_rank_is_exact_with_a_hot_key(spark):
     hot = sorted((r.rank, r.text) for r in got if r.id_str == "hot")
     assert [t for _, t in hot] == sorted(t for _, t in hot)
     assert hot[-1][0] - hot[0][0] == len(hot) - 1
+
+
+def test_keyword_flag_by_join_equals_regex(spark, small):
+    from textlake.operators import keywords as kw
+
+    bronze = Q.bronze(spark, small)
+    lists = Q.keyword_lists(spark, small)
+    keys = Q.MESSAGE_KEYS
+    for name in ("positive", "decoy", "off_subject"):
+        a = sorted(kw.keyword_flag(bronze, lists, name).select(*keys, "label").collect())
+        b = sorted(kw.keyword_flag(bronze, lists, name, keys=keys, max_rows=0).select(*keys, "label").collect())
+        assert a == b

@@ -91,7 +91,7 @@ def polarity_terms(lexicon: DataFrame) -> DataFrame:
     return lexicon.where(F.col("polarity").isNotNull()).select("term", "polarity")
 
 
-def padded_phrases(keyword_lists: DataFrame, *list_names: str) -> list[str]:
+def padded_phrases(keyword_lists: DataFrame, *list_names: str, limit: int = MAX_DICTIONARY_ROWS) -> list[str]:
     """Normalised, space-padded phrases of the given keyword lists.
 
     Normalisation runs in Spark (the same lower-casing the texts get).  A
@@ -100,7 +100,7 @@ def padded_phrases(keyword_lists: DataFrame, *list_names: str) -> list[str]:
     """
     kl = keyword_lists.where(F.col("list_name").isin(*list_names))
     norm = kl.select(keyword_normal("phrase").alias("p")).where(F.trim("p") != "").distinct()
-    return [r[0] for r in bounded_rows(norm.orderBy("p"), "keyword list")]
+    return [r[0] for r in bounded_rows(norm.orderBy("p"), "keyword list", limit)]
 
 
 def lemmatise(tokens: Column, lemmas: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlake.functions.dictionaries import padded_phrases
+from textlake.functions.dictionaries import MAX_DICTIONARY_ROWS, DictionaryTooLarge, padded_phrases
 from textlake.functions.text import keyword_normal, trie_pattern
 from textlake.operators.common import explode_values
 
@@ -32,12 +32,48 @@ def keyword_match(text: Column | str, phrases: list[str]) -> Column:
     return keyword_normal(F.coalesce(t, F.lit(""))).rlike(trie_pattern(phrases))
 
 
-def keyword_flag(df: DataFrame, keyword_lists: DataFrame, list_name: str = "positive", text: str = "text") -> DataFrame:
-    """Add ``label``: 1 when the text holds a phrase of the list, else 0."""
-    phrases = padded_phrases(keyword_lists, list_name)
+def keyword_flag(df: DataFrame, keyword_lists: DataFrame, list_name: str = "positive", text: str = "text",
+                 keys: list[str] | None = None, max_rows: int = MAX_DICTIONARY_ROWS) -> DataFrame:
+    """Add ``label``: 1 when the text holds a phrase of the list, else 0.
+
+    Up to ``max_rows`` phrases become one regex shipped with the tasks; a
+    longer list is joined to the texts' word runs (rows unique on ``keys``).
+    """
+    try:
+        phrases = padded_phrases(keyword_lists, list_name, limit=max_rows)
+    except DictionaryTooLarge:
+        if keys is None:
+            raise
+        return keyword_flag_by_join(df, keyword_lists, list_name, keys, text)
     return df.withColumn("label", F.when(keyword_match(text, phrases), 1).otherwise(0).cast("int"))
 
 
+def keyword_flag_by_join(df: DataFrame, keyword_lists: DataFrame, list_name: str, keys: list[str],
+                         text: str = "text") -> DataFrame:
+    """``keyword_flag`` for phrase lists too long to ship with the tasks.
+
+    A padded phrase occurs in the padded text exactly when the phrase equals
+    a run of consecutive space-separated pieces of the text, so every run
+    as long as some phrase is joined to the phrases.
+    """
+    norm = F.lower(F.regexp_replace(F.col("phrase"), "[#@]", ""))
+    phrases = keyword_lists.where(F.col("list_name") == list_name).select(norm.alias("_run")).where(
+        F.trim(F.concat(F.lit(" "), F.col("_run"), F.lit(" "))) != "").distinct()
+    lengths = [r[0] for r in phrases.select(F.size(F.split("_run", " ")).alias("n")).distinct().collect()]
+    pieces = F.split(F.lower(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), "[#@]", "")), " ")
+    staged = df.withColumn("_pieces", pieces)
+    def runs_of(n: int):
+        starts = F.when(F.size("_pieces") >= n, F.sequence(F.lit(1), F.size("_pieces") - (n - 1))).otherwise(
+            F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.array_join(F.slice(F.col("_pieces"), i, n), " "))
+
+    runs = F.concat(*[runs_of(n) for n in sorted(lengths)]) if lengths else F.array().cast("array<string>")
+    exploded = explode_values(staged, keys, runs, "_run")
+    hits = exploded.join(phrases, "_run", "left_semi").select(*keys).distinct().withColumn("_hit", F.lit(1))
+    joined = staged.drop("_pieces").join(hits, keys, "left")
+    return joined.withColumn("label", F.coalesce(F.col("_hit"), F.lit(0)).cast("int")).drop("_hit")
+
+
 def route_posts(parsed: DataFrame, keyword_lists: DataFrame, routes: dict | None = None) -> DataFrame:
     """One row per English post and topic whose keyword lists it matches.
 

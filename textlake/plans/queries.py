@@ -66,7 +66,7 @@ def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagged_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated dataset with keyword labels."""
-    return kw.keyword_flag(dataset(spark, data_dir), keyword_lists(spark, data_dir))
+    return kw.keyword_flag(dataset(spark, data_dir), keyword_lists(spark, data_dir), keys=["hash"])
 
 
 def hand_pairs(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:
@@ -134,7 +134,7 @@ def post_pagination(spark: SparkSession, data_dir: str, topic: str = "mixed_post
 
 def keyword_flag(spark: SparkSession, data_dir: str, list_name: str = "positive") -> DataFrame:
     """Every stored post flagged 1 when it holds a phrase of the keyword list, else 0."""
-    flagged = kw.keyword_flag(bronze(spark, data_dir), keyword_lists(spark, data_dir), list_name)
+    flagged = kw.keyword_flag(bronze(spark, data_dir), keyword_lists(spark, data_dir), list_name, keys=MESSAGE_KEYS)
     return flagged.select("topic", "id_str", "text", "label")
 
 
