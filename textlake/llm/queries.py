@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textlake.llm import byte_bpe
+from textlake.llm import byte_bpe, piecewise_hash, token_counts
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +26,13 @@ def _tokenizer(name: str) -> str:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document and what they decode to, as counts and digests."""
     return byte_bpe.digests(_documents(spark, data_dir), _tokenizer("byte_bpe_multi_50k.tiktoken"))
+
+
+def token_counts_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and SentencePiece tokens of every document, and which exceed a context of 4096 tokens."""
+    return token_counts.count(_documents(spark, data_dir), _tokenizer("piece_bpe_32k.model"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piecewise hash of every document, compared with an edited form of it and with the next document."""
+    return piecewise_hash.compare_with_edits(_documents(spark, data_dir))
