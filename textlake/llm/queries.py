@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textlake.llm import byte_bpe, piecewise_hash, token_counts
+from textlake.llm import byte_bpe, piecewise_hash, quality, token_counts
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +36,9 @@ def token_counts_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piecewise hash of every document, compared with an edited form of it and with the next document."""
     return piecewise_hash.compare_with_edits(_documents(spark, data_dir))
+
+
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that importance resampling towards well-labelled text keeps, with their log weights."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return quality.resample(_documents(spark, data_dir), labels).select("doc_id", "log_weight")
