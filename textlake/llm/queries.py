@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textlake.llm import byte_bpe, piecewise_hash, quality, token_counts
+from textlake.llm import byte_bpe, personal_data, piecewise_hash, quality, token_counts
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +42,8 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that importance resampling towards well-labelled text keeps, with their log weights."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     return quality.resample(_documents(spark, data_dir), labels).select("doc_id", "log_weight")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails, addresses, card and phone numbers and secrets in every document, as spans."""
+    return personal_data.summarise(personal_data.find(_documents(spark, data_dir)))
