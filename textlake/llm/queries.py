@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textlake.llm import byte_bpe, personal_data, piecewise_hash, quality, token_counts
+from textlake.llm import byte_bpe, decontamination, personal_data, piecewise_hash, quality, shingle_join, token_counts
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +47,13 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emails, addresses, card and phone numbers and secrets in every document, as spans."""
     return personal_data.summarise(personal_data.find(_documents(spark, data_dir)))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return shingle_join.link(_documents(spark, data_dir), 4, 85)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with passages of benchmark items, light edits included, and where these are."""
+    return decontamination.find_leaks(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))

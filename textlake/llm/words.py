@@ -72,7 +72,7 @@ def hash_spans(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(out)
 
 
-def blocks(texts: pa.Array, size: int = 4 * BLOCK) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def blocks(texts: pa.Array, size: int = BLOCK) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """First row, bytes, words' bounds by text, words' begins and ends, some texts at a time: about ``size`` bytes, or one text."""
     data, offsets = raw(texts)
     row = 0
@@ -84,7 +84,7 @@ def blocks(texts: pa.Array, size: int = 4 * BLOCK) -> Iterator[tuple[int, np.nda
         row = stop
 
 
-def of(texts: pa.Array, size: int = 4 * BLOCK) -> Iterator[Words]:
+def of(texts: pa.Array, size: int = BLOCK) -> Iterator[Words]:
     """Words of all texts, some texts at a time."""
     for row, data, bounds, begins, ends in blocks(texts, size):
         yield Words(row, bounds, hash_spans(data, begins, ends))
