@@ -9,9 +9,9 @@ overlap from above: each shingle flips one bit, so two bitmaps differ in no
 more bits than the sets in shingles.  What passes is settled by intersecting
 the sorted arrays.
 
-Equal sets are one node.  Of a key's nodes, each is first compared with the
-smallest only; then those of one key that are still in different components
-are compared with each other.
+Equal sets are one node.  Each node is first compared with one other: of the
+smallest nodes of its keys, the one it shares most keys with.  Then those of
+one key that are still in different components are compared with each other.
 """
 
 from __future__ import annotations
@@ -124,13 +124,38 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, percen
     likely = stored(
         pairs.join(of("a"), "a").join(of("b"), "b").where(enough((F.col("n_a") + F.col("n_b") - apart) / 2) & enough(F.least("n_a", "n_b")))
         .select("a", "b", "n_a", "n_b", "id_a", "id_b"), "likely")
-    wanted = likely.select(F.explode(F.array("id_a", "id_b")).alias("doc_id")).distinct()
-    sets = _mapped(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), n, "node long, shingles array<long>", lambda: lambda _, s: (_node(s), s.view(np.int64).tolist()))
-    sets = stored(sets.dropDuplicates(["node"]), "sets")
-    return stored(
-        likely.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("s")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("t")), "b")
-        .where(enough(F.size(F.array_intersect("s", "t")))).select("a", "b"), "similar")
+    # Each pair's shingles meet under its first node; a node with many partners meets them in several places.
+    place = (F.pmod("b", F.lit(8))).cast("long").alias("place")
+    wanted = likely.select(F.col("id_a").alias("doc_id"), "a", place, F.lit(0).cast("long").alias("b")).distinct().union(
+        likely.select(F.col("id_b").alias("doc_id"), "a", place, "b"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for k in range(0, len(whole), 500):
+                part = whole.slice(k, 500)
+                found = list(shingle_sets(part.column("text"), n))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("a"), part.column("place"), part.column("b"), pa.array([_node(x) for x in found], pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())],
+                    ["a", "place", "b", "node", "shingles"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mine, one = None, np.zeros(0, np.uint64)
+        for batch in batches:
+            out = []
+            for a, b, node, data in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "node", "shingles")), strict=True):
+                other = np.frombuffer(data, np.uint64)
+                if node == a:
+                    mine, one = a, other
+                elif a == mine and node == b:
+                    both = len(np.intersect1d(one, other, assume_unique=True))
+                    if 100 * both >= percent * (len(one) + len(other) - both):
+                        out.append((a, b))
+            yield pa.RecordBatch.from_arrays([pa.array([x[c] for x in out], pa.int64()) for c in (0, 1)], ["a", "b"])
+
+    met = texts.join(wanted, "doc_id").mapInArrow(sets, "a long, place long, b long, node long, shingles binary")
+    met = met.repartition("a", "place").sortWithinPartitions("a", "place", F.col("node") != F.col("a"))
+    return stored(met.mapInArrow(compare, "a long, b long").distinct(), "similar")
 
 
 def link(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -147,13 +172,15 @@ def link(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     by_key = Window.partitionBy("key")
     keys = _mapped(docs.where("doc_id is not null"), n, "key long, node long", _keys_once(percent))
     groups = stored(keys.withColumns({"least": F.min("node").over(by_key), "most": F.max("node").over(by_key)}).where("least < most").select("key", "node", "least"), "groups")
-    links = _similar(groups.where("node <> least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct(), nodes, docs, n, percent)
+    partners = groups.where("node <> least").groupBy("node", "least").count()
+    nearest = partners.groupBy(F.col("node").alias("b")).agg(F.max(F.struct("count", "least"))["least"].alias("a"))
+    links = _similar(nearest, nodes, docs, n, percent)
     labels = components(links)
     # What one key still holds in different components.
-    apart = groups.join(labels, "node", "left").select("key", "node", "least", F.coalesce("label", "node").alias("label")).distinct()
-    apart = stored(apart.withColumns({"low": F.min("label").over(by_key), "high": F.max("label").over(by_key)}).where("low < high").select("key", "node", "least", "label"), "apart")
+    apart = groups.join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label")).distinct()
+    apart = stored(apart.withColumns({"low": F.min("label").over(by_key), "high": F.max("label").over(by_key)}).where("low < high").select("key", "node", "label"), "apart")
     other = apart.select("key", F.col("node").alias("b"), F.col("label").alias("label_b"))
-    rest = apart.withColumnRenamed("node", "a").join(other, "key").where("label < label_b and a <> least and b <> least").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    rest = apart.withColumnRenamed("node", "a").join(other, "key").where("label < label_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = _similar(rest, nodes, docs, n, percent)
     if not more.isEmpty():
         labels = components(links.union(more))
