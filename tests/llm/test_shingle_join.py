@@ -70,3 +70,17 @@ def test_one_document_of_each_component_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, n int")
     assert sorted((str(r.doc_id), r.n) for r in shingle_join.keep_one(docs).collect()) == [("1", 2), ("5", 3), ("6", 5), ("None", 4)]
     assert shingle_join.link(docs.limit(0)).count() == 0
+
+
+def test_bitmaps_never_differ_in_more_bits_than_sets_in_shingles():
+    rng = np.random.default_rng(2)
+    for _ in range(300):
+        size = int(rng.integers(1, 3000))
+        a = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        b = np.concatenate([a[size // 9:], rng.integers(0, 1 << 63, size // 11, dtype=np.uint64)])
+        x, y = (np.array(shingle_join._bits(s), np.int64) for s in (a, b))
+        while len(x) > len(y):
+            x = x[: len(x) // 2] ^ x[len(x) // 2:]
+        while len(y) > len(x):
+            y = y[: len(y) // 2] ^ y[len(y) // 2:]
+        assert np.bitwise_count((x ^ y).view(np.uint64)).sum() <= len(np.setxor1d(a, b))

@@ -11,8 +11,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from textlake.llm import byte_bpe, decontamination, personal_data, piecewise_hash, quality, shingle_join, token_counts
+from textlake.llm import (
+    byte_bpe,
+    decontamination,
+    interpolated_lm,
+    personal_data,
+    piecewise_hash,
+    quality,
+    repeated_bytes,
+    shingle_join,
+    token_counts,
+)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +68,13 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with passages of benchmark items, light edits included, and where these are."""
     return decontamination.find_leaks(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a bigram model of nine tenths of them."""
+    return interpolated_lm.score(_documents(spark, data_dir))
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
+    return repeated_bytes.remove(_documents(spark, data_dir)).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

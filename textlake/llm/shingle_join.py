@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from textlake.llm import words
 from textlake.llm.shared import components, stored
 
-_WORDS_OF_BITS = 16
 #: Parts of a set that may be empty in both of two similar sets before empty parts need keys too.
 _SPARE = 3
 
@@ -49,7 +48,9 @@ def _node(shingles: np.ndarray) -> int:
 
 
 def _bits(shingles: np.ndarray) -> list[int]:
-    odd = np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=64 * _WORDS_OF_BITS) & 1
+    """A bitmap of 2 to 4 bits a shingle, in which each shingle flips one."""
+    size = 1 << max(6, (2 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
@@ -120,7 +121,11 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, percen
         both = F.col("n_a") + F.col("n_b")
         return (100 + percent) * overlap >= percent * both
 
-    apart = F.expr("aggregate(zip_with(bits_a, bits_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
+    def folded(x: str, y: str) -> str:
+        half = f"size({x}) div 2"
+        return f"if(size({x}) > size({y}), zip_with(slice({x}, 1, {half}), slice({x}, {half} + 1, {half}), (p, q) -> p ^ q), {x})"
+
+    apart = F.expr(f"aggregate(zip_with({folded('bits_a', 'bits_b')}, {folded('bits_b', 'bits_a')}, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
     likely = stored(
         pairs.join(of("a"), "a").join(of("b"), "b").where(enough((F.col("n_a") + F.col("n_b") - apart) / 2) & enough(F.least("n_a", "n_b")))
         .select("a", "b", "n_a", "n_b", "id_a", "id_b"), "likely")
@@ -143,10 +148,10 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, percen
         mine, one = None, np.zeros(0, np.uint64)
         for batch in batches:
             out = []
-            for a, b, node, data in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "node", "shingles")), strict=True):
-                other = np.frombuffer(data, np.uint64)
+            for a, b, node, data in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "node")), batch.column("shingles"), strict=True):
+                other = np.frombuffer(data.as_buffer(), np.uint64)
                 if node == a:
-                    mine, one = a, other
+                    mine, one = a, other.copy()
                 elif a == mine and node == b:
                     both = len(np.intersect1d(one, other, assume_unique=True))
                     if 100 * both >= percent * (len(one) + len(other) - both):
