@@ -26,7 +26,7 @@ from textlake.llm.shared import stored
 
 LENGTH = 50
 #: Bytes of text in a block.
-BLOCK = 8 << 20
+BLOCK = 4 << 20
 _C = np.uint64(0x9E3779B97F4A7C15)
 
 
