@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from textlake.llm import (
     byte_bpe,
     decontamination,
+    fuzzy_passages,
     interpolated_lm,
     personal_data,
     piecewise_hash,
@@ -78,3 +79,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
     return repeated_bytes.remove(_documents(spark, data_dir)).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document holds in nearly the same words."""
+    return fuzzy_passages.find(_documents(spark, data_dir))
