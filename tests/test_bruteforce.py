@@ -66,7 +66,7 @@ def py_tokens(text: str) -> list:
 
 def py_shape(tok: str) -> str:
     s = "".join("X" if c.isupper() and unicodedata.category(c) == "Lu" else
-                "x" if unicodedata.category(c).startswith("L") else
+                "x" if unicodedata.category(c) == "Ll" else
                 "d" if unicodedata.category(c) == "Nd" else c for c in tok)
     out, prev, run = [], None, 0
     for c in s:

@@ -64,6 +64,10 @@ def test_jdbc_modes_and_batch_sink(spark):
     sink(df, 0)
     sink(df, 1)
     assert tb.read_jdbc(spark, url, table="scores", properties=DERBY).count() == 6
+    half = df.limit(1).selectExpr("*", "2L as batch_id")  # as a batch leaves it that failed half-way
+    tb.write_jdbc(half, url, "scores", "append", DERBY)
+    sink(df, 2)
+    assert tb.read_jdbc(spark, url, table="scores", properties=DERBY).where("batch_id = 2").count() == df.count()
 
 
 def test_parquet_replace_really_replaces(spark):
@@ -72,3 +76,13 @@ def test_parquet_replace_really_replaces(spark):
     tb.write_parquet(df, f"{folder}/p", "replace")
     tb.write_parquet(df.limit(1), f"{folder}/p", "replace")
     assert spark.read.parquet(f"{folder}/p").count() == 1
+
+
+def test_rebuilt_version_leaves_no_old_splits(spark):
+    from textlake.operators import datasets as ds
+
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/labelled"
+    rows = [(1, 0, "train"), (2, 0, "test"), (3, 1, "train")]
+    ds.save_splits(spark.createDataFrame(rows, "text_id int, version int, split string"), path)
+    ds.save_splits(spark.createDataFrame([(4, 0, "test")], "text_id int, version int, split string"), path)
+    assert {tuple(r) for r in spark.read.parquet(path).select("text_id", "version", "split").collect()} == {(4, 0, "test"), (3, 1, "train")}

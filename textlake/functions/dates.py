@@ -24,7 +24,7 @@ MONTHS = ["january", "february", "march", "april", "may", "june", "july",
 
 ISO_ZONED = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:Z|[+-]\d{2}:\d{2})$"
 ISO_PLAIN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-LONG_MONTH = r"^(?i:(" + "|".join(MONTHS) + r")) (\d{1,2}), (\d{4}) (\d{1,2}):(\d{2}):(\d{2}) (?i:(AM|PM))$"
+LONG_MONTH = r"^(?i:(" + "|".join(MONTHS) + r")) (\d{1,2}), (\d{4}) (\d{1,2}):(\d{2}):(\d{2}) (AM|PM)$"
 SHORT_MONTH = r"^(?i:(" + "|".join(m[:3] for m in MONTHS) + r")) (\d{1,2}), (\d{4}) (\d{2}):(\d{2}) IST$"
 DAY_FIRST = r"^(\d{2})/(\d{2})/(\d{4})$"
 

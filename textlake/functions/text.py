@@ -58,7 +58,7 @@ def strip_markup(c: Column | str) -> Column:
 
 def remove_links(c: Column | str) -> Column:
     """Delete http(s) links together with the non-white-space run after them."""
-    return F.regexp_replace(col_(c), LINK_PATTERN, "")
+    return F.regexp_replace(col_(c), f"https?://{NON_WS}*", "")
 
 
 def found_links(c: Column | str) -> Column:

@@ -184,13 +184,13 @@ def save_table(df: DataFrame, path: str, version: int) -> None:
 
 
 def save_splits(df: DataFrame, path: str) -> None:
-    """Store rows under (version, split) folders, replacing only the versions and splits written."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("version", "split")
-        .parquet(path)
-    )
+    """Store rows under (version, split) folders, replacing the versions written as a whole and no others."""
+    for r in df.select("version").distinct().collect():
+        (
+            df.where(F.col("version") == r["version"]).drop("version")
+            .write.mode("overwrite").option("partitionOverwriteMode", "static")
+            .partitionBy("split").parquet(f"{path}/version={r['version']}")
+        )
 
 
 def load_splits(spark, path: str, version: int, split: str | None = None) -> DataFrame:

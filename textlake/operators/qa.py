@@ -43,7 +43,7 @@ def xml_table(dump: DataFrame, file: str, schema: T.StructType | None = None) ->
     """One typed row per ``row`` element of one dump file."""
     rows = dump.where(F.col("file") == file).select("xml")
     schema = schema or infer_schema(rows)
-    return rows.select(F.from_xml("xml", schema).alias("r")).select("r.*")
+    return rows.select(F.from_xml("xml", schema, {"ignoreSurroundingSpaces": "false"}).alias("r")).select("r.*")
 
 
 def posts_table(dump: DataFrame) -> DataFrame:

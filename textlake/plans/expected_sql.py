@@ -358,7 +358,7 @@ parsed AS (
         THEN try_strptime(substr(t, 1, 19), '%Y-%m-%dT%H:%M:%S')
       WHEN regexp_full_match(t, '(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})')
         THEN try_strptime(t, '%Y-%m-%d %H:%M:%S')
-      WHEN regexp_full_match(t, '(?i:(january|february|march|april|may|june|july|august|september|october|november|december)) (\d{1,2}), (\d{4}) (\d{1,2}):(\d{2}):(\d{2}) (?i:(AM|PM))')
+      WHEN regexp_full_match(t, '(?i:(january|february|march|april|may|june|july|august|september|october|november|december)) (\d{1,2}), (\d{4}) (\d{1,2}):(\d{2}):(\d{2}) (AM|PM)')
         THEN try_strptime(upper(t), '%B %d, %Y %I:%M:%S %p')
       WHEN regexp_full_match(t, '(?i:(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)) (\d{1,2}), (\d{4}) (\d{2}):(\d{2}) IST')
         THEN try_strptime(upper(substr(t, 1, length(t) - 4)), '%b %d, %Y %H:%M')
@@ -431,7 +431,7 @@ CLEAN_TEXT_CTE = f"""
 clean_tokens AS (
   SELECT rid, unnest(toks) AS tok, generate_subscripts(toks, 1) AS pos
   FROM (SELECT rid, string_split_regex(
-          regexp_replace(regexp_replace(coalesce(text, ''), '^{WS}+|{WS}+$', '', 'g'), 'https?://{NON_WS}+', '', 'g'),
+          regexp_replace(regexp_replace(coalesce(text, ''), '^{WS}+|{WS}+$', '', 'g'), 'https?://{NON_WS}*', '', 'g'),
           '(?:{WS}|[.,;:!?()\\[\\]"])+') AS toks
         FROM numbered)
 ),
@@ -468,7 +468,7 @@ TOP_PHRASES_SQL = f"""
 WITH {BRONZE_POSTS_CTE}, {NUMBERED_POSTS_CTE},
 toks AS (
   SELECT rid, list_transform(regexp_extract_all(
-           replace(regexp_replace(coalesce(text, ''), 'https?://{NON_WS}+', '', 'g'), '&amp', ''),
+           replace(regexp_replace(coalesce(text, ''), 'https?://{NON_WS}*', '', 'g'), '&amp', ''),
            '[A-Za-z0-9]+'), lambda t: lower(t)) AS t
   FROM numbered
 ),

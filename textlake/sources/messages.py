@@ -61,7 +61,8 @@ def read_sentiment_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_xml_dump(spark: SparkSession, path: str) -> DataFrame:
     """One row per ``row`` element of an XML dump file, attributes as ``_Name`` columns."""
-    return spark.read.format("xml").option("rowTag", "row").option("attributePrefix", "_").load(path)
+    return spark.read.format("xml").option("rowTag", "row").option("attributePrefix", "_").option(
+        "ignoreSurroundingSpaces", "false").load(path)
 
 
 BRONZE_SCHEMA = "id_str string, created_at string, source string, text string, hash string, " \

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
@@ -253,11 +254,13 @@ def collect_raw(bronze_stream: DataFrame, raw_path: str, checkpoint: str, n: int
 
 
 def committed(spark: SparkSession, raw_path: str, exclude_batch: int | None = None) -> dict:
-    """Rows per feed already committed to the raw table."""
+    """Rows per feed already committed to the raw table; none while it has no files."""
     try:
         t = spark.read.parquet(raw_path)
-    except Exception:
-        return {}
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return {}
+        raise
     if exclude_batch is not None:
         t = t.where(F.col("batch_id") != exclude_batch)
     return {r["feed"]: r["n"] for r in t.groupBy("feed").agg(F.count(F.lit(1)).alias("n")).collect()}
