@@ -53,6 +53,20 @@ def test_components_equal_all_pairs(spark, n, percent):
     assert got == plain(rows, n, percent)
 
 
+def test_groups_of_several_blocks_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK", 5)
+    rng = random.Random(9)
+    source = [f"w{i}" for i in range(120)]
+    rows = []
+    for k in range(90):
+        copy = list(source)
+        for place in rng.sample(range(120), rng.choice([1, 2, 3, 4])):
+            copy[place] = f"x{k}"
+        rows.append((k, " ".join(copy)))
+    got = sorted(map(tuple, shingle_join.link(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()), key=str)
+    assert got == plain(rows, 4, 85)
+
+
 def test_similar_sets_share_a_key():
     rng = np.random.default_rng(1)
     for _ in range(3000):

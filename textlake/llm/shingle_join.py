@@ -4,19 +4,23 @@ Similar sets have similar sizes, so sets are dealt to tiles by size, each set
 to the tile of its size band and to the one above.  In a tile, two similar
 sets differ in at most ``D`` shingles; cut by hash into more than ``D`` parts,
 they agree in a whole part.  Each part's hash is a join key, which finds every
-similar pair and few others.  For the pairs found, hashed bitmaps bound the
-overlap from above: each shingle flips one bit, so two bitmaps differ in no
-more bits than the sets in shingles.  What passes is settled by intersecting
-the sorted arrays.
+similar pair.  With some parts to spare, two similar sets agree in several,
+and the smallest parts, which unlike sets share most often, need no key.
+
+Hashed bitmaps bound the overlap from above: each shingle flips one bit, so two
+bitmaps differ in no more bits than the sets in shingles.  What passes is
+settled by intersecting the sorted arrays.
 
 Equal sets are one node.  Each node is first compared with one other: of the
-smallest nodes of its keys, the one it shares most keys with.  Then those of
-one key that are still in different components are compared with each other.
+smallest nodes of its keys, the one it shares most keys with.  Then the bitmaps
+of all that share a key and are still in different components are compared in
+blocks of bounded size, and only the pairs that pass become rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +30,8 @@ from pyspark.sql import functions as F
 from textlake.llm import words
 from textlake.llm.shared import components, stored
 
-#: Parts of a set that may be empty in both of two similar sets before empty parts need keys too.
-_SPARE = 3
+#: Bits of the bitmaps that are compared in blocks, and nodes of a block.
+SKETCH, BLOCK = 1024, 512
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -54,25 +58,37 @@ def _bits(shingles: np.ndarray) -> list[int]:
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """A bitmap of ``SKETCH`` bits, in which each shingle flips one."""
+    return np.packbits((np.bincount((shingles % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1).astype(np.uint8)).tobytes()
+
+
 def tile_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Join keys of a set: a hash for each of its parts in the two tiles of its size."""
+    """Join keys of a set: hashes of its largest parts in the two tiles of its size.
+
+    Similar sets agree in more than ``spare`` parts.  All sets order parts alike
+    (by size, then hash), so the first one they agree in is not among the last
+    ``spare`` of either.
+    """
     low, high, tile, out = 1, 1 + 100 // percent, 0, []
     while len(shingles) >= high:
         low, high, tile = high, high * 100 // percent + 1, tile + 1
+    mixed = words.mix(shingles)
     for _ in range(2):
         differ = (100 - percent) * 2 * (high - 1) // (100 + percent)
         if differ:  # else only equal sets are similar
-            parts = differ + 1 + _SPARE
+            spare = 2 + differ // 4
+            parts = differ + 1 + spare
             part = (shingles % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            part = part[order]
-            begins = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-            sums = np.add.reduceat(words.mix(shingles[order]), begins)
-            place = part[begins]
-            if parts - len(begins) > _SPARE:
+            sizes = np.bincount(part, minlength=parts)
+            place = np.flatnonzero(sizes)
+            sizes = sizes[place]
+            sums = np.add.reduceat(mixed[np.argsort(part, kind="stable")], np.cumsum(sizes) - sizes)
+            if len(place) <= differ:
                 empty = np.setdiff1d(np.arange(parts), place)
-                place, sums = np.concatenate([place, empty]), np.concatenate([sums, np.zeros(len(empty), np.uint64)])
-            out.append(words.mix(sums + place.astype(np.uint64) * np.uint64(0x2545F4914F6CDD1D) + np.uint64(tile << 40)))
+                place, sums, sizes = np.concatenate([place, empty]), np.concatenate([sums, np.zeros(len(empty), np.uint64)]), np.concatenate([sizes, np.zeros(len(empty), np.int64)])
+            keys = words.mix(sums + place.astype(np.uint64) * np.uint64(0x2545F4914F6CDD1D) + np.uint64(tile << 40))
+            out.append(keys[np.lexsort((keys, -sizes))[: differ + 1]])
         low, high, tile = high, high * 100 // percent + 1, tile + 1
     return np.concatenate(out).view(np.int64) if out else np.zeros(0, np.int64)
 
@@ -80,7 +96,7 @@ def tile_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 def _mapped(docs: DataFrame, n: int, schema: str, rows: Callable[[], Callable]) -> DataFrame:
     """Rows made from each document's id and shingle set, by a function made anew for each task."""
     fields = [c.split() for c in schema.split(", ")]
-    types = {"long": pa.int64(), "array<long>": pa.list_(pa.int64())}
+    types = {"long": pa.int64(), "array<long>": pa.list_(pa.int64()), "binary": pa.binary()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make = rows()
@@ -163,6 +179,49 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, percen
     return stored(met.mapInArrow(compare, "a long, b long").distinct(), "similar")
 
 
+def _close(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes with one key and different labels whose bitmaps let them be similar.
+
+    ``apart`` has key, node, label, n, sketch and ``members``, the nodes of the
+    key.  Those of a large key are dealt into blocks, and each two blocks meet
+    in one place.
+    """
+    blocks = F.ceil(F.col("members") / BLOCK)
+    met = apart.withColumns({"blocks": blocks, "own": F.pmod(F.xxhash64("node"), blocks)}).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    met = met.where("own <> other or blocks = 1").select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "node", "label", "n", "sketch")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in chain(batches, [None]):
+            rows = held if batch is None else pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+            if rows is None or not len(rows):
+                continue
+            cell = rows.column("cell").to_numpy()
+            stop = len(cell) if batch is None else int(np.flatnonzero(cell == cell[-1])[0])  # the last cell may go on
+            held = rows.slice(stop)
+            if not stop:
+                continue
+            cell, node, label, size = (rows.column(c).to_numpy()[:stop] for c in ("cell", "node", "label", "n"))
+            bits = np.frombuffer(b"".join(rows.column("sketch").slice(0, stop).to_pylist()), np.uint64).reshape(stop, SKETCH // 64)
+            here, step = np.arange(stop), 0
+            while len(here):
+                step += 1
+                here = here[here + step < stop]
+                here = here[cell[here] == cell[here + step]]
+                x = here[label[here] != label[here + step]]
+                both = size[x] + size[x + step]
+                x = x[(100 + percent) * np.minimum(size[x], size[x + step]) >= percent * both]
+                for k in range(0, len(x), 1 << 16):
+                    i = x[k: k + (1 << 16)]
+                    differ = np.bitwise_count(bits[i] ^ bits[i + step]).sum(1, dtype=np.int64)
+                    both = size[i] + size[i + step]
+                    i = i[(100 + percent) * (both - differ) >= 2 * percent * both]
+                    if len(i):
+                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(node[i], node[i + step])), pa.array(np.maximum(node[i], node[i + step]))], ["a", "b"])
+
+    return met.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long").distinct()
+
+
 def link(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Set sizes and components of all documents: doc_id, n_shingles, component_id (the smallest linked doc_id).
 
@@ -172,21 +231,19 @@ def link(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     doc_id take part, but name no component unless another row of it has an id.
     Repeated rows are repeated in the result.
     """
-    profile = stored(_mapped(docs, n, "doc_id long, node long, n long, bits array<long>", lambda: lambda i, s: (i, _node(s), len(s), _bits(s))), "profile")
-    nodes = profile.where("n > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("n").alias("n"), F.min("bits").alias("bits"))
+    profile = stored(_mapped(docs, n, "doc_id long, node long, n long, bits array<long>, sketch binary", lambda: lambda i, s: (i, _node(s), len(s), _bits(s), _sketch(s))), "profile")
+    nodes = profile.where("n > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("n").alias("n"), F.min("bits").alias("bits"), F.min("sketch").alias("sketch"))
     by_key = Window.partitionBy("key")
-    keys = _mapped(docs.where("doc_id is not null"), n, "key long, node long", _keys_once(percent))
+    keys = _mapped(docs.where("doc_id is not null"), n, "key long, node long", _keys_once(percent)).repartition("key").dropDuplicates(["key", "node"])
     groups = stored(keys.withColumns({"least": F.min("node").over(by_key), "most": F.max("node").over(by_key)}).where("least < most").select("key", "node", "least"), "groups")
     partners = groups.where("node <> least").groupBy("node", "least").count()
     nearest = partners.groupBy(F.col("node").alias("b")).agg(F.max(F.struct("count", "least"))["least"].alias("a"))
     links = _similar(nearest, nodes, docs, n, percent)
     labels = components(links)
     # What one key still holds in different components.
-    apart = groups.join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label")).distinct()
-    apart = stored(apart.withColumns({"low": F.min("label").over(by_key), "high": F.max("label").over(by_key)}).where("low < high").select("key", "node", "label"), "apart")
-    other = apart.select("key", F.col("node").alias("b"), F.col("label").alias("label_b"))
-    rest = apart.withColumnRenamed("node", "a").join(other, "key").where("label < label_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = _similar(rest, nodes, docs, n, percent)
+    apart = groups.join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
+    apart = apart.withColumns({"low": F.min("label").over(by_key), "high": F.max("label").over(by_key), "members": F.count("*").over(by_key)}).where("low < high")
+    more = _similar(_close(apart.select("key", "node", "label", "members").join(nodes.select("node", "n", "sketch"), "node"), percent), nodes, docs, n, percent)
     if not more.isEmpty():
         labels = components(links.union(more))
     named = nodes.select("node", "first_id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
