@@ -11,10 +11,10 @@ Hashed bitmaps bound the overlap from above: each shingle flips one bit, so two
 bitmaps differ in no more bits than the sets in shingles.  What passes is
 settled by intersecting the sorted arrays.
 
-Equal sets are one node.  Each node is first compared with one other: of the
-smallest nodes of its keys, the one it shares most keys with.  Then the bitmaps
-of all that share a key and are still in different components are compared in
-blocks of bounded size, and only the pairs that pass become rows.
+Equal sets are one node.  Bitmaps of nodes that share a key are compared in
+blocks of bounded size.  At first a large block gives only a tree of its closest
+pairs, one for each node, which joins most groups of near copies.  Then all
+pairs are compared that are still in different components, so no link is lost.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ from textlake.llm.shared import components, stored
 
 #: Bits of the bitmaps that are compared in blocks, and nodes of a block.
 SKETCH, BLOCK = 1024, 512
+#: Nodes of the largest block that gives all its pairs at first.
+SMALL = 8
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -179,12 +181,26 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, percen
     return stored(met.mapInArrow(compare, "a long, b long").distinct(), "similar")
 
 
-def _close(apart: DataFrame, percent: int) -> DataFrame:
+def _tree(bits: np.ndarray, size: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Edges of a tree that joins all rows by the bitmaps that differ least, without those too long for similar sets."""
+    best, source, left, at = np.full(len(bits), np.inf), np.zeros(len(bits), np.int64), np.ones(len(bits), bool), 0
+    for _ in range(len(bits) - 1):
+        left[at] = False
+        far = np.bitwise_count(bits ^ bits[at]).sum(1, dtype=np.int64) / (size + size[at])
+        nearer = left & (far < best)
+        best[nearer], source[nearer] = far[nearer], at
+        at = int(np.where(left, best, np.inf).argmin())
+        if best[at] <= (100 - percent) / (100 + percent) + 1e-9:
+            yield int(source[at]), at
+
+
+def _close(apart: DataFrame, percent: int, trees: bool) -> DataFrame:
     """Pairs (a, b) of nodes with one key and different labels whose bitmaps let them be similar.
 
     ``apart`` has key, node, label, n, sketch and ``members``, the nodes of the
     key.  Those of a large key are dealt into blocks, and each two blocks meet
-    in one place.
+    in one place.  With ``trees``, places of more than ``SMALL`` nodes give a
+    tree of their closest pairs only.
     """
     blocks = F.ceil(F.col("members") / BLOCK)
     met = apart.withColumns({"blocks": blocks, "own": F.pmod(F.xxhash64("node"), blocks)}).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
@@ -204,6 +220,13 @@ def _close(apart: DataFrame, percent: int) -> DataFrame:
             cell, node, label, size = (rows.column(c).to_numpy()[:stop] for c in ("cell", "node", "label", "n"))
             bits = np.frombuffer(b"".join(rows.column("sketch").slice(0, stop).to_pylist()), np.uint64).reshape(stop, SKETCH // 64)
             here, step = np.arange(stop), 0
+            if trees:
+                begins = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
+                counts = np.diff(begins, append=stop)
+                here = here[np.repeat(counts <= SMALL, counts)]
+                for x, m in zip(begins[counts > SMALL], counts[counts > SMALL], strict=True):
+                    edges = np.array(list(_tree(bits[x: x + m], size[x: x + m], percent)), np.int64).reshape(-1, 2) + x
+                    yield pa.RecordBatch.from_arrays([pa.array(node[edges].min(1)), pa.array(node[edges].max(1))], ["a", "b"])
             while len(here):
                 step += 1
                 here = here[here + step < stop]
@@ -235,15 +258,15 @@ def link(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     nodes = profile.where("n > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("n").alias("n"), F.min("bits").alias("bits"), F.min("sketch").alias("sketch"))
     by_key = Window.partitionBy("key")
     keys = _mapped(docs.where("doc_id is not null"), n, "key long, node long", _keys_once(percent)).repartition("key").dropDuplicates(["key", "node"])
-    groups = stored(keys.withColumns({"least": F.min("node").over(by_key), "most": F.max("node").over(by_key)}).where("least < most").select("key", "node", "least"), "groups")
-    partners = groups.where("node <> least").groupBy("node", "least").count()
-    nearest = partners.groupBy(F.col("node").alias("b")).agg(F.max(F.struct("count", "least"))["least"].alias("a"))
-    links = _similar(nearest, nodes, docs, n, percent)
+    members = F.count("*").over(by_key)
+    groups = stored(keys.withColumn("members", members).where("members > 1"), "groups")
+    sketches = nodes.select("node", "n", "sketch")
+    links = _similar(_close(groups.withColumn("label", F.col("node")).join(sketches, "node"), percent, trees=True), nodes, docs, n, percent)
     labels = components(links)
     # What one key still holds in different components.
-    apart = groups.join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
-    apart = apart.withColumns({"low": F.min("label").over(by_key), "high": F.max("label").over(by_key), "members": F.count("*").over(by_key)}).where("low < high")
-    more = _similar(_close(apart.select("key", "node", "label", "members").join(nodes.select("node", "n", "sketch"), "node"), percent), nodes, docs, n, percent)
+    apart = groups.select("key", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    apart = apart.withColumns({"low": F.min("label").over(by_key), "high": F.max("label").over(by_key), "members": members}).where("low < high")
+    more = _similar(_close(apart.join(sketches, "node"), percent, trees=False), nodes, docs, n, percent)
     if not more.isEmpty():
         labels = components(links.union(more))
     named = nodes.select("node", "first_id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
