@@ -173,12 +173,18 @@ def find(docs: DataFrame) -> DataFrame:
     def settle(group: pa.Table, replies: pa.Table) -> pa.Table:
         data, offsets, anchors, _, first, last, doc = _block(group)
         codes = np.frombuffer(b"".join(c.as_py() for c in replies.sort_by("bucket").column("codes")), np.uint8)
-        wanted = np.flatnonzero(codes)
-        begin, end = (first - offsets[doc])[wanted], (last - offsets[doc])[wanted] + LENGTH
-        bytes_ = [data[first[k]: last[k] + LENGTH].tobytes() if codes[k] > 1 else None for k in wanted]
-        of = doc[wanted]
-        return pa.table({"key": group.column("key").to_numpy()[of], "row": group.column("row").to_numpy()[of], "begin": begin.astype(np.int64), "end": end.astype(np.int64),
-                         "anchor": anchors[wanted].view(np.int64), "text": pa.array(bytes_, pa.binary())})
+        covered = np.flatnonzero(codes == 1)
+        covered = covered[np.argsort(first[covered])]
+        a, b, of = first[covered], last[covered] + LENGTH, doc[covered]
+        new = np.ones(len(a) + 1, bool)  # neighbours make one range
+        new[1:-1] = (a[1:] > b[:-1]) | (of[1:] != of[:-1])
+        a, b, of = a[new[:-1]], b[new[1:]], of[new[:-1]]
+        shared = np.flatnonzero(codes > 1)
+        a, b, of = np.concatenate([a, first[shared]]), np.concatenate([b, last[shared] + LENGTH]), np.concatenate([of, doc[shared]])
+        alone = len(a) - len(shared)
+        bytes_ = [None] * alone + [data[x:y].tobytes() for x, y in zip(a[alone:], b[alone:], strict=True)]
+        return pa.table({"key": group.column("key").to_numpy()[of], "row": group.column("row").to_numpy()[of], "begin": (a - offsets[of]).astype(np.int64), "end": (b - offsets[of]).astype(np.int64),
+                         "anchor": np.concatenate([np.zeros(alone, np.int64), anchors[shared].view(np.int64)]), "text": pa.array(bytes_, pa.binary())})
 
     def compare(group: pa.Table) -> pa.Table:
         found = list(_repeats(group))
@@ -201,7 +207,7 @@ def remove(docs: DataFrame) -> DataFrame:
     text counts as empty.  Rows without doc_id come after all others; rows that
     share a doc_id don't count as repeats of each other.
     """
-    ranges = find(docs).distinct().groupBy("key", "row").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("ranges")).select(
+    ranges = find(docs).groupBy("key", "row").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("ranges")).select(
         "key", "row", F.col("ranges.begin").alias("begins"), F.col("ranges.end").alias("ends"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumns(
         {"key": F.coalesce("doc_id", F.lit((1 << 63) - 1)), "row": F.xxhash64("text")})
