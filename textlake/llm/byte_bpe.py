@@ -35,7 +35,7 @@ _LATIN = f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_L}]+| ?[{_N}]+| ?[^{_S}{_L}{_N}]+|[{_S}]
 
 _FIRST, _SECOND = itemgetter(0), itemgetter(1)
 #: Distinct pieces whose ids a worker remembers; rarer ones are encoded each time.
-MEMORY = 500_000
+MEMORY = 100_000
 #: Bytes up to which a piece's prefixes are kept for other pieces; longer ones get a table of their own.
 SHORT = 64
 NEVER = 1 << 40
