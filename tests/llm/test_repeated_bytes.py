@@ -46,3 +46,10 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch):
     for a, b in zip(got, sorted(plain(rows)), strict=True):
         assert a == b
     assert rb.remove(docs.limit(0)).count() == 0
+
+
+def test_unlike_surroundings_of_a_common_string_stay(spark):
+    # Made up for the test: both hold the same 24 letters, and the upper halves of the two texts' hashes agree.
+    rows = [(1, "hzpxigtzgjqxpxjketraagovnolqgxybxlnfwuuqbwtxeniekk"), (2, "geycoapltubmexjketraagovnolqgxybxlnfwqhaqosjqomvxo")]
+    got = rb.remove(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_removed, bytes(r.kept).decode()) for r in got) == [(i, 0, t) for i, t in rows]

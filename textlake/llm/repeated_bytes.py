@@ -69,7 +69,7 @@ def suffix_array(s: np.ndarray) -> np.ndarray:
 def _stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchor, a hash of the text, first and last window of each stretch."""
     if len(data) < LENGTH:
-        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint32, np.int64, np.int64))
+        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64))
     h = {1: words.mix(data.astype(np.uint64) + np.uint64(1))}
     for w in (2, 4, 8, 16):
         h[w] = h[w // 2][: -w // 2] * _C + h[w // 2][w // 2:]
@@ -89,7 +89,7 @@ def _stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     ends = inside[:-1] & np.concatenate([(low[1:] != low[:-1]) | ~inside[1:-1], [True]])
     last = np.flatnonzero(ends)
     total = np.concatenate([[np.uint64(0)], np.cumsum(whole, dtype=np.uint64)])
-    return low[first], (words.mix(total[last + 1] - total[first]) >> np.uint64(32)).astype(np.uint32), first, last
+    return low[first], words.mix(total[last + 1] - total[first]), first, last
 
 
 def _block(group: pa.Table) -> tuple:
@@ -120,7 +120,9 @@ def _repeats(group: pa.Table) -> Iterator[tuple[int, int, int]]:
     docs = group.column("key").to_numpy()[row[order]]
     least = np.minimum.reduceat(docs, np.flatnonzero(new))[np.cumsum(new) - 1]
     hit = np.sort(order[docs > least])
-    cut = np.flatnonzero(np.concatenate([[True], (np.diff(hit) > 1) | (np.diff(row[hit]) > 0)])) if len(hit) else hit
+    if not len(hit):
+        return
+    cut = np.flatnonzero(np.concatenate([[True], (np.diff(hit) > 1) | (np.diff(row[hit]) > 0)]))
     for a, b in zip(cut, [*cut[1:], len(hit)], strict=True):
         r = int(row[hit[a]])
         yield r, int(hit[a] - starts[r]), int(hit[b - 1] - starts[r]) + LENGTH
@@ -155,7 +157,7 @@ def find(docs: DataFrame) -> DataFrame:
         read = lambda c, t: [np.frombuffer(x.as_buffer(), t) for x in group.column(c)]
         anchors = [np.cumsum(a.reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64) for a in read("anchors", np.uint8)]
         docs = np.concatenate([k[d] for k, d in zip(read("keys", np.int64), read("docs", np.uint32), strict=True)])
-        sizes, anchor, text = list(map(len, anchors)), np.concatenate(anchors), np.concatenate(read("texts", np.uint32))
+        sizes, anchor, text = list(map(len, anchors)), np.concatenate(anchors), np.concatenate(read("texts", np.uint64))
         order = np.lexsort((docs, text, anchor))
         a, t, d = anchor[order], text[order], docs[order]
         new_a = np.concatenate([[True], a[1:] != a[:-1]])
