@@ -23,6 +23,7 @@ from textlake.llm import (
     quality,
     repeated_bytes,
     shingle_join,
+    simhash,
     token_counts,
 )
 
@@ -84,3 +85,9 @@ def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document holds in nearly the same words."""
     return fuzzy_passages.find(_documents(spark, data_dir))
+
+
+def like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document, and groups whose fingerprints are linked by at most two differing bits."""
+    found = simhash.link(_documents(spark, data_dir))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
