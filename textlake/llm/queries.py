@@ -19,6 +19,7 @@ from textlake.llm import (
     fuzzy_passages,
     interpolated_lm,
     personal_data,
+    phrases,
     piecewise_hash,
     quality,
     repeated_bytes,
@@ -91,3 +92,8 @@ def like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document, and groups whose fingerprints are linked by at most two differing bits."""
     found = simhash.link(_documents(spark, data_dir))
     return found.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two or three words."""
+    return phrases.collocations(_documents(spark, data_dir))
