@@ -72,7 +72,7 @@ def test_trie_finds_all_its_sequences_and_no_others():
     trie, nodes = phrases.make_trie(symbols, lengths)
     known = {tuple(s[:n]): node for s, n, node in zip(symbols.tolist(), lengths, nodes.tolist(), strict=True)}
     prefixes = {p[:k] for p in known for k in range(len(p) + 1)}
-    assert len(trie.base) == len(prefixes)
+    assert len(trie.first) == len(prefixes)
     other = rng.zipf(1.3, (20_000, 4)).astype(np.uint64) % np.uint64(9000)
     at = np.zeros(len(other), np.int64)
     for k in range(4):
@@ -80,3 +80,9 @@ def test_trie_finds_all_its_sequences_and_no_others():
         for node, row in zip(at.tolist(), other[:, : k + 1].tolist(), strict=True):
             assert (node >= 0) == (tuple(row) in prefixes)
             assert known.get(tuple(row), node) == node
+
+
+def test_trie_with_large_families():
+    symbols = np.array([[lang, word] for lang in range(5) for word in range(10, 60_000)], np.uint64)
+    trie, nodes = phrases.make_trie(symbols, np.full(len(symbols), 2))
+    assert np.array_equal(trie.step(trie.step(np.zeros(len(symbols), np.int64), trie.codes(symbols[:, 0])), trie.codes(symbols[:, 1])), nodes)

@@ -177,20 +177,26 @@ def _candidates(texts: DataFrame, longest: int, passed: np.ndarray) -> DataFrame
 class Trie(NamedTuple):
     """A double-array trie over word codes.
 
-    Node x's child for code c is in slot ``(base[x] + c) & mask`` if ``check``
-    there is x; ``target`` is the child.  ``alphabet`` holds the sorted hashes
-    that codes stand for.  Node 0 is the root, whose children are languages.
+    Node x's child for code c belongs to family ``f = first[x] + (c & spread[x])``:
+    large nodes have many families, so that few children must find free slots
+    together.  The child is in slot ``base[f] + c``, modulo the table's size, if
+    ``check`` there is f; ``target`` names it.  Leaves have family 0, which is
+    empty.  ``alphabet`` holds the sorted hashes that codes stand for.  Node 0 is
+    the root, whose children are languages.
     """
 
     alphabet: np.ndarray
+    first: np.ndarray
+    spread: np.ndarray
     base: np.ndarray
     check: np.ndarray
     target: np.ndarray
 
     def step(self, nodes: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """The child of each node for its code; -1 where there is none, for node -1 and for code -1."""
-        slot = (self.base[nodes] + codes) & (len(self.check) - 1)
-        return np.where((self.check[slot] == nodes) & (codes >= 0) & (nodes >= 0), self.target[slot], -1)
+        family = self.first[nodes] + (codes & self.spread[nodes])
+        slot = (self.base[family] + codes) & (len(self.check) - 1)
+        return np.where((self.check[slot] == family) & (codes >= 0) & (nodes >= 0), self.target[slot], -1)
 
     def codes(self, hashes: np.ndarray) -> np.ndarray:
         place = np.minimum(np.searchsorted(self.alphabet, hashes), len(self.alphabet) - 1)
@@ -200,14 +206,13 @@ class Trie(NamedTuple):
 def make_trie(symbols: np.ndarray, lengths: np.ndarray) -> tuple[Trie, np.ndarray]:
     """A trie of sequences, and the node of each; row k of ``symbols`` holds the first ``lengths[k]`` hashes of one.
 
-    Children of one node must find free slots together, so the largest families
-    are placed first, at bases drawn until all fit.
+    The largest families are placed first, at bases drawn until all their slots are free.
     """
     used = np.arange(symbols.shape[1]) < lengths[:, None]
     alphabet, flat = np.unique(symbols[used], return_inverse=True)
     codes = np.zeros(symbols.shape, np.int64)
     codes[used] = flat
-    node, parents, code, count = np.zeros(len(symbols), np.int64), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 1
+    node, parents, code, count = np.zeros(len(symbols), np.int64), [], [], 1
     for level in range(symbols.shape[1]):
         longer = lengths > level
         edges, place = np.unique(node[longer] << 32 | codes[longer, level], return_inverse=True)
@@ -215,32 +220,34 @@ def make_trie(symbols: np.ndarray, lengths: np.ndarray) -> tuple[Trie, np.ndarra
         code.append(edges & 0xFFFFFFFF)
         node[longer] = count + place
         count += len(edges)
-    parent, code = np.concatenate(parents), np.concatenate(code)  # of nodes 1, 2 ...; parents ascend
-    size = 1 << (2 * max(count, len(alphabet), 4)).bit_length()
-    base, check, target = np.zeros(count, np.int32), np.full(size, -1, np.int32), np.zeros(size, np.int32)
-    family, begin, members = np.unique(parent, return_index=True, return_counts=True)
-    draw = np.random.default_rng(len(parent))
-    left, most = np.argsort(-members, kind="stable"), 1 << 62
+    parent, code = np.concatenate(parents), np.concatenate(code)  # of nodes 1, 2 ...
+    children = np.bincount(parent, minlength=count)
+    bases = np.where(children > 0, 1 << np.ceil(np.log2(np.maximum(children, 2) / 2)).astype(np.int64), 0)
+    first, spread = np.where(children > 0, 1 + np.cumsum(bases) - bases, 0), np.maximum(bases - 1, 0)
+
+    size = 1 << (2 * max(count, 4)).bit_length()
+    base, check, target = np.zeros(1 + bases.sum(), np.int32), np.full(size, -1, np.int32), np.zeros(size, np.int32)
+    family = first[parent] + (code & spread[parent])
+    by_family = np.argsort(family, kind="stable")
+    family, begin, members = np.unique(family[by_family], return_index=True, return_counts=True)
+    draw = np.random.default_rng(count)
+    left = np.argsort(-members, kind="stable")
     while len(left):
-        most = max(1, min(most, int(members[left[0]])))
-        now = left[members[left] > most // 2]
-        now = now[: max(1, size // 16 // most)]
-        bases = draw.integers(0, size, len(now))
-        each = members[now]
+        most = int(members[left[0]])
+        now = left[: int(np.searchsorted(-members[left], -most, "right"))][: max(1, size // 16 // most)]
+        at, each = draw.integers(0, size, len(now)), members[now]
         row = np.repeat(np.arange(len(now)), each)
-        child = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each) + np.repeat(begin[now], each)
-        slot = (bases[row] + code[child]) & (size - 1)
+        child = by_family[np.arange(len(row)) - np.repeat(np.cumsum(each) - each, each) + np.repeat(begin[now], each)]
+        slot = (at[row] + code[child]) & (size - 1)
         taken = check[slot] >= 0
         order = np.argsort(slot, kind="stable")  # of families that want one slot, the first gets it
         taken[order[1:]] |= slot[order[1:]] == slot[order[:-1]]
         fits = np.bincount(row[taken], minlength=len(now)) == 0
         keep = fits[row]
-        check[slot[keep]], target[slot[keep]] = parent[child[keep]], child[keep] + 1
-        base[family[now[fits]]] = bases[fits]
-        placed = np.zeros(len(members), bool)
-        placed[now[fits]] = True
-        left = left[~placed[left]]
-    return Trie(alphabet, base, check, target), node
+        base[family[now[fits]]] = at[fits]
+        check[slot[keep]], target[slot[keep]] = family[now][row[keep]], child[keep] + 1
+        left = np.concatenate([now[~fits], left[len(now):]])
+    return Trie(alphabet, first.astype(np.int32), spread.astype(np.int32), base, check, target), node
 
 
 def _symbols(rows: pa.Table, longest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -288,7 +295,7 @@ def _occurrences(texts: DataFrame, trie: Trie, longest: int) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = shared.value
-        total, held, n = np.zeros(len(trie.base), np.int64), [], 0
+        total, held, n = np.zeros(len(trie.first), np.int64), [], 0
         for block in _blocks(batches):
             langs, of = np.unique(block.lang, return_inverse=True)
             nodes = trie.step(np.zeros(len(langs), np.int64), trie.codes(langs))[of]
