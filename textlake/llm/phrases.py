@@ -32,7 +32,7 @@ from textlake.llm import words
 from textlake.llm.shared import stored
 
 #: Phrases of the largest trie, bits of the filter and bits of a counter's place in its range (both as powers of two), hashes held at once.
-TRIE, FILTER, PLACE, HELD = 2_000_000, 27, 24, 4_000_000
+TRIE, FILTER, PLACE, HELD = 2_000_000, 27, 24, 2_000_000
 
 _KIND = np.zeros(256, np.uint8)
 _KIND[[32, 9]] = 1
@@ -151,25 +151,27 @@ def _candidates(texts: DataFrame, longest: int, passed: np.ndarray) -> DataFrame
     shared = texts.sparkSession.sparkContext.broadcast(passed)
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, seen = shared.value, set()
+        bits, seen = shared.value, np.zeros(0, np.uint64)
         for batch in batches:
             langs = batch.column(0).unique()
             names = dict(zip(_names(langs).tolist(), langs.to_pylist(), strict=True))
-            for block in _blocks([batch], 8 * words.BLOCK):
-                good, out = None, []
+            for block in _blocks([batch], 2 * words.BLOCK):
+                good, fresh = None, []
                 for n, (run, whole) in enumerate(_runs(block, longest), 1):
                     slot = (run >> np.uint64(64 - FILTER)).astype(np.int64)
                     parts = whole if good is None else whole & good[:-1] & good[1:]
                     good = parts & ((bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1).astype(bool)
                     here = np.flatnonzero(good)
                     new, first = np.unique(run[here], return_index=True)
-                    at = here[first]
-                    for key, a, b, lang in zip(new.tolist(), block.begins[at].tolist(), block.ends[at + n - 1].tolist(), block.lang[at].tolist(), strict=True):
-                        if key not in seen:
-                            seen.add(key)
-                            out.append((names[lang], b" ".join(block.data[a:b].tobytes().lower().split())))
-                for k in range(0, len(out), 50_000):
-                    yield pa.RecordBatch.from_arrays([pa.array([x[c] for x in out[k: k + 50_000]], pa.string()) for c in (0, 1)], ["lang", "phrase"])
+                    if len(seen):
+                        unseen = seen[np.minimum(np.searchsorted(seen, new), len(seen) - 1)] != new
+                        new, first = new[unseen], first[unseen]
+                    fresh.append(new)
+                    for k in range(0, len(new), 20_000):
+                        at = here[first[k: k + 20_000]]
+                        phrases = [b" ".join(block.data[a:b].tobytes().lower().split()) for a, b in zip(block.begins[at].tolist(), block.ends[at + n - 1].tolist(), strict=True)]
+                        yield pa.RecordBatch.from_arrays([pa.array([names[x] for x in block.lang[at].tolist()], pa.string()), pa.array(phrases, pa.string())], ["lang", "phrase"])
+                seen = np.sort(np.concatenate([seen, *fresh]), kind="stable")
 
     return stored(texts.mapInArrow(propose, "lang string, phrase string").distinct(), "candidates")
 
@@ -208,14 +210,11 @@ def make_trie(symbols: np.ndarray, lengths: np.ndarray) -> tuple[Trie, np.ndarra
 
     The largest families are placed first, at bases drawn until all their slots are free.
     """
-    used = np.arange(symbols.shape[1]) < lengths[:, None]
-    alphabet, flat = np.unique(symbols[used], return_inverse=True)
-    codes = np.zeros(symbols.shape, np.int64)
-    codes[used] = flat
+    alphabet = np.unique(np.concatenate([np.unique(symbols[lengths > level, level]) for level in range(symbols.shape[1])]))
     node, parents, code, count = np.zeros(len(symbols), np.int64), [], [], 1
     for level in range(symbols.shape[1]):
         longer = lengths > level
-        edges, place = np.unique(node[longer] << 32 | codes[longer, level], return_inverse=True)
+        edges, place = np.unique(node[longer] << 32 | np.searchsorted(alphabet, symbols[longer, level]), return_inverse=True)
         parents.append(edges >> 32)
         code.append(edges & 0xFFFFFFFF)
         node[longer] = count + place
