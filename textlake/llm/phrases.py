@@ -7,8 +7,8 @@ this to count frequent phrases without moving all others:
    cannot be more frequent than its counter.  What the counters say fits into a
    filter of fixed size.
 2. The filter leaves few candidates: runs that it lets pass with all their parts.
-3. The candidates become double-array tries, which are broadcast, each with at
-   most ``TRIE`` phrases.  All places of a text are looked up at once, word by
+3. The candidates become double-array tries of at most ``TRIE`` phrases, which
+   are broadcast, up to ``TOGETHER`` in one pass over the texts.  All places of a text are looked up at once, word by
    word, and each place adds to the phrases that start there.  The counts of
    all tasks are added up.
 
@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from textlake.llm import words
 from textlake.llm.shared import stored
 
-#: Phrases of the largest trie, bits of the filter and bits of a counter's place in its range (both as powers of two), hashes held at once.
-TRIE, FILTER, PLACE, HELD = 2_000_000, 27, 24, 2_000_000
+#: Phrases of the largest trie, tries looked up in one pass, bits of the filter and bits of a counter's place in its range (both as powers of two), hashes held at once.
+TRIE, TOGETHER, FILTER, PLACE, HELD = 1_000_000, 4, 27, 24, 2_000_000
 
 _KIND = np.zeros(256, np.uint8)
 _KIND[[32, 9]] = 1
@@ -288,35 +288,46 @@ def _tries(candidates: DataFrame, longest: int) -> DataFrame:
     return stored(candidates.repartitionByRange(parts, "lang", "phrase").mapInArrow(build, "trie long, lang string, phrase string, node long, part string, data binary"), "tries")
 
 
-def _occurrences(texts: DataFrame, trie: Trie, longest: int) -> DataFrame:
-    """How often the texts pass each node of a trie: node, n."""
-    shared = texts.sparkSession.sparkContext.broadcast(trie)
+def _occurrences(texts: DataFrame, tries: dict[int, Trie], longest: int) -> DataFrame:
+    """How often the texts pass each node of some tries: trie, node, n."""
+    shared = texts.sparkSession.sparkContext.broadcast({name: tuple(trie) for name, trie in tries.items()})
+
+    def passed(trie: Trie, block: Block) -> Iterator[np.ndarray]:
+        langs, of = np.unique(block.lang, return_inverse=True)
+        nodes, codes = trie.step(np.zeros(len(langs), np.int64), trie.codes(langs))[of], trie.codes(block.hashes)
+        yield nodes[nodes >= 0]
+        for level in range(min(longest, len(codes))):
+            # The run so far, if it lies in one piece, goes on with the next word of every place.
+            nodes = trie.step(nodes[: len(codes) - level], codes[level:])
+            nodes[block.piece[: len(nodes)] != block.piece[level:]] = -1
+            yield nodes[nodes >= 0]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = shared.value
-        total, held, n = np.zeros(len(trie.first), np.int64), [], 0
+        tries = {name: Trie(*arrays) for name, arrays in shared.value.items()}
+        total = {name: np.zeros(len(trie.first), np.int64) for name, trie in tries.items()}
+        held, n = {name: [] for name in tries}, 0
+
+        def add() -> None:
+            for name, nodes in held.items():
+                if nodes:
+                    total[name] += np.bincount(np.concatenate(nodes), minlength=len(total[name]))
+                nodes.clear()
+
         for block in _blocks(batches):
-            langs, of = np.unique(block.lang, return_inverse=True)
-            nodes = trie.step(np.zeros(len(langs), np.int64), trie.codes(langs))[of]
-            codes = trie.codes(block.hashes)
-            held.append(nodes)
-            for level in range(min(longest, len(codes))):
-                # The run so far, if it lies in one piece, goes on with the next word of every place.
-                nodes = trie.step(nodes[: len(codes) - level], codes[level:])
-                nodes[block.piece[: len(nodes)] != block.piece[level:]] = -1
-                held.append(nodes[nodes >= 0])
-            n += sum(map(len, held[-longest:]))
+            for name, trie in tries.items():
+                held[name] += passed(trie, block)
+            n += len(block.hashes)
             if n > HELD:
-                total += np.bincount(np.concatenate(held) + 1, minlength=len(total) + 1)[1:]
-                held, n = [], 0
-        if held:
-            total += np.bincount(np.concatenate(held) + 1, minlength=len(total) + 1)[1:]
-        found = np.flatnonzero(total)
-        for k in range(0, len(found), 100_000):
-            part = found[k: k + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part])], ["node", "n"])
+                add()
+                n = 0
+        add()
+        for name, counts in total.items():
+            found = np.flatnonzero(counts)
+            for k in range(0, len(found), 100_000):
+                part = found[k: k + 100_000]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), name)), pa.array(part), pa.array(counts[part])], ["trie", "node", "n"])
 
-    return texts.mapInArrow(look_up, "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(look_up, "trie long, node long, n long").groupBy("trie", "node").agg(F.sum("n").alias("n"))
 
 
 def frequent(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
@@ -328,11 +339,14 @@ def frequent(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
     texts = _texts(docs)
     tries = _tries(_candidates(texts, longest, _filter(texts, longest, least)), longest)
     counted = None
-    for name in [r[0] for r in tries.where("part is not null").select("trie").distinct().collect()]:
-        own = tries.where(F.col("trie") == name)
-        types = {"alphabet": np.uint64}
-        arrays = {r["part"]: np.frombuffer(r["data"], types.get(r["part"], np.int32)) for r in own.where("part is not null").select("part", "data").toLocalIterator()}
-        found = stored(own.where("part is null").select("lang", "phrase", "node").join(_occurrences(texts, Trie(**arrays), longest), "node").select("lang", "phrase", "n"), "phrase_counts")
+    names = [r[0] for r in tries.where("part is not null").select("trie").distinct().orderBy("trie").collect()]
+    for k in range(0, len(names), TOGETHER):
+        own = tries.where(F.col("trie").isin(names[k: k + TOGETHER]))
+        arrays = {name: {} for name in names[k: k + TOGETHER]}
+        for r in own.where("part is not null").select("trie", "part", "data").toLocalIterator():
+            arrays[r["trie"]][r["part"]] = np.frombuffer(r["data"], np.uint64 if r["part"] == "alphabet" else np.int32)
+        found = _occurrences(texts, {name: Trie(**parts) for name, parts in arrays.items()}, longest)
+        found = stored(own.where("part is null").select("trie", "lang", "phrase", "node").join(found, ["trie", "node"]).select("lang", "phrase", "n"), "phrase_counts")
         counted = found if counted is None else counted.union(found)
     if counted is None:
         return docs.sparkSession.createDataFrame([], "lang string, phrase string, n long")
