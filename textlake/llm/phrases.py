@@ -8,9 +8,9 @@ this to count frequent phrases without moving all others:
    filter of fixed size.
 2. The filter leaves few candidates: runs that it lets pass with all their parts.
 3. The candidates become double-array tries of at most ``TRIE`` phrases, which
-   are broadcast, up to ``TOGETHER`` in one pass over the texts.  All places of a text are looked up at once, word by
-   word, and each place adds to the phrases that start there.  The counts of
-   all tasks are added up.
+   are broadcast, up to ``TOGETHER`` in one pass over the texts.  All places of a
+   text are looked up at once, word by word, and each place adds to the phrases
+   that start there.  The counts of all tasks are added up.
 
 The first two passes never lose a frequent phrase, and the last one is exact.
 """
@@ -115,7 +115,7 @@ def _filter(texts: DataFrame, longest: int, least: int) -> np.ndarray:
             for run, whole in _runs(block, longest):
                 held.append(run[whole])
                 n += len(held[-1])
-            if n > HELD:
+            if n > 2 * HELD:
                 yield packed()
                 held, n = [], 0
         if n:
@@ -285,7 +285,7 @@ def _tries(candidates: DataFrame, longest: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("trie", "lang", "phrase", "node")), none.cast(pa.string()), none.cast(pa.binary())], schema=schema)
 
     parts = max(1, -(-candidates.count() // TRIE))
-    return stored(candidates.repartitionByRange(parts, "lang", "phrase").mapInArrow(build, "trie long, lang string, phrase string, node long, part string, data binary"), "tries")
+    return stored(candidates.coalesce(parts).mapInArrow(build, "trie long, lang string, phrase string, node long, part string, data binary"), "tries")
 
 
 def _occurrences(texts: DataFrame, tries: dict[int, Trie], longest: int) -> DataFrame:
