@@ -3,7 +3,8 @@
 Jobs that write (the lake, checkpoints, models, serving tables) put their
 files under the cluster's shared checkpoint folder, ``spark.checkpoint.dir``,
 read from the session.  Each run takes a fresh sub-folder, so runs never
-overwrite each other and nothing outside the run's folder is touched.
+overwrite each other and nothing outside the run's folder is touched; a run that
+is to resume an earlier one names that one's folder.
 """
 
 from __future__ import annotations
@@ -38,8 +39,14 @@ def shared_folder(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared folder."""
+def run_folder(spark: SparkSession, job: str, root: str | None = None) -> str:
+    """The folder of a job: ``root`` if given, else a fresh one under the shared folder.
+
+    A job's folder holds its checkpoint, tables and models.  A job that is given
+    the same one again goes on where it stopped.
+    """
+    if root:
+        return root.rstrip("/")
     return f"{shared_folder(spark)}/textlake/{job}-{uuid.uuid4().hex[:12]}"
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from textlake.functions.json_values import is_object, string_field, strings_field
 from textlake.functions.urls import site_name
 
 S = T.StringType()
@@ -39,8 +40,38 @@ def parse_articles(messages: DataFrame, keep: list[str] | None = None) -> DataFr
     that is not a JSON object gives ten nulls.  Text is copied exactly.
     """
     keep = keep or []
-    parsed = messages.select(*keep, F.from_json("value", ARTICLE_SCHEMA).alias("a"))
-    return parsed.select(*keep, *[F.col(f"a.{f}").alias(f) for f in ARTICLE_FIELDS])
+    raw = F.when(is_object("value"), F.from_json("value", ", ".join(f"{f} variant" for f in ARTICLE_FIELDS)))
+    parsed = messages.select(*keep, raw.alias("a"))
+    lists = {f.name for f in ARTICLE_SCHEMA.fields if isinstance(f.dataType, T.ArrayType)}
+    return parsed.select(*keep, *[(strings_field if f in lists else string_field)(F.col(f"a.{f}")).alias(f) for f in ARTICLE_FIELDS])
+
+
+def article_versions(messages: DataFrame) -> DataFrame:
+    """One row per link and distinct message text, from article messages; those without a link are left out.
+
+    ``latest`` is the place of its last delivery.
+    """
+    place = ["timestamp", "partition", "offset"]
+    rows = parse_articles(messages, [*place, "value"]).where(F.col("link").isNotNull())
+    rows = rows.select("link", F.sha2("value", 256).alias("version"), F.struct(*[f for f in ARTICLE_FIELDS if f != "link"]).alias("article"),
+                       F.struct(*place).alias("latest"), F.lit(1).cast("long").alias("messages"), F.col("timestamp").alias("first_seen"), F.col("timestamp").alias("last_seen"))
+    return merge_versions(rows)
+
+
+def merge_versions(versions: DataFrame, keys: tuple[str, ...] = ("link", "version")) -> DataFrame:
+    """Add up rows of the same version from several batches, in any order."""
+    return versions.groupBy(*keys).agg(
+        F.first("article").alias("article"), F.max("latest").alias("latest"), F.sum("messages").alias("messages"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+
+
+def current_articles(versions: DataFrame, keys: tuple[str, ...] = ("link",)) -> DataFrame:
+    """One row per link: the fields of its latest message, and how many messages and versions there were."""
+    found = versions.groupBy(*keys).agg(
+        F.max_by("article", "latest").alias("article"), F.sum("messages").alias("messages"), F.count(F.lit(1)).alias("versions"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+    fields = [F.col("link") if f == "link" else F.col(f"article.{f}") for f in ARTICLE_FIELDS]
+    return found.select(*[k for k in keys if k != "link"], *fields, "messages", "versions", "first_seen", "last_seen")
 
 
 def with_site(articles: DataFrame) -> DataFrame:

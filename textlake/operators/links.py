@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlake.functions.text import found_links
@@ -10,12 +10,16 @@ from textlake.functions.urls import link_host
 from textlake.operators.common import explode_values
 
 
+def links_of_post() -> Column:
+    """A bronze row's distinct links: declared ones in order, then those written in its text."""
+    declared = F.filter(F.coalesce("expanded_url", F.array().cast("array<string>")), lambda u: u.isNotNull())
+    return F.array_distinct(F.concat(declared, found_links("text")))
+
+
 def post_links(bronze: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per post and distinct link: declared links first, then found ones."""
     keep = ["topic", "id_str"] if keep is None else keep
-    declared = F.filter(F.coalesce("expanded_url", F.array().cast("array<string>")), lambda u: u.isNotNull())
-    links = F.array_distinct(F.concat(declared, found_links("text")))
-    return explode_values(bronze, keep, links, "link")
+    return explode_values(bronze, keep, links_of_post(), "link")
 
 
 def link_domain_counts(links: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from textlake.functions.json_values import is_object
 from textlake.functions.text import pick_text, sha256_hex, strip_markup
 
 S = T.StringType()
@@ -83,12 +84,23 @@ BRONZE_COLS = ["id_str", "created_at", "source", "text", "hash", "expanded_url",
 def parse_posts(messages: DataFrame) -> DataFrame:
     """Add ``post``, the parsed JSON value, and keep only parseable posts with an id.
 
-    Values that are not JSON objects, are cut short or lack ``id_str`` are
-    dropped, as the lake only holds identifiable posts.
+    Values that are not, as a whole, one JSON object or lack ``id_str`` are
+    dropped, as the lake only holds identifiable posts; ``rejected_posts`` keeps
+    them.
     """
-    return messages.withColumn("post", F.from_json("value", POST_SCHEMA)).where(
-        F.col("post.id_str").isNotNull()
-    )
+    parsed = messages.withColumn("post", F.from_json("value", POST_SCHEMA))
+    return parsed.where(F.col("post.id_str").isNotNull() & is_object("value"))
+
+
+def rejected_posts(messages: DataFrame) -> DataFrame:
+    """The messages that ``parse_posts`` drops, unchanged, with the reason.
+
+    ``no_id`` is an object without ``id_str``; anything else is ``not_object``.
+    """
+    post = F.from_json("value", POST_SCHEMA)
+    found = messages.select(*MESSAGE_COLS, "value", post.alias("post"), is_object("value").alias("whole"))
+    found = found.withColumn("reason", F.when(~F.col("whole") | F.col("post").isNull(), "not_object").when(F.col("post.id_str").isNull(), "no_id"))
+    return found.where(F.col("reason").isNotNull()).select(*MESSAGE_COLS, "value", "reason")
 
 
 def post_text(p: str = "post"):

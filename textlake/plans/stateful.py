@@ -9,7 +9,7 @@ broker stream and a processing-time trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textlake.config import run_folder
@@ -40,9 +40,9 @@ def post_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, Q.POSTS)
 
 
-def article_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_messages_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The article topic's messages as a stream."""
-    return stream_table(spark, data_dir, Q.ARTICLES)
+    return stream_table(spark, data_dir, Q.ARTICLES, max_files_per_trigger=max_files_per_trigger)
 
 
 # ---------------------------------------------------------------------------
@@ -51,18 +51,18 @@ def article_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_bronze_ingest(spark: SparkSession, data_dir: str, topic: str = "mixed_posts", trigger: str | None = None,
-                       available_now: bool = True) -> DataFrame:
+                       available_now: bool = True, root: str | None = None) -> DataFrame:
     """Land one feed as bronze rows through a checkpointed stream and return the landed table."""
-    root = run_folder(spark, "post-bronze")
+    root = run_folder(spark, "post-bronze", root)
     bronze = sj.post_stream(post_messages_stream(spark, data_dir), topic).select(*Q.po.BRONZE_COLS)
     sj.finish(sj.append_parquet(bronze, f"{root}/bronze", f"{root}/checkpoint", trigger, available_now))
     return spark.read.parquet(f"{root}/bronze")
 
 
 def article_bronze_ingest(spark: SparkSession, data_dir: str, trigger: str | None = None,
-                          available_now: bool = True) -> DataFrame:
+                          available_now: bool = True, root: str | None = None) -> DataFrame:
     """Land the article topic as ten typed columns through a checkpointed stream."""
-    root = run_folder(spark, "article-bronze")
+    root = run_folder(spark, "article-bronze", root)
     arts = ar.parse_articles(article_messages_stream(spark, data_dir))
     sj.finish(sj.append_parquet(arts, f"{root}/bronze", f"{root}/checkpoint", trigger, available_now))
     return spark.read.parquet(f"{root}/bronze").select(*ar.ARTICLE_FIELDS)
@@ -74,9 +74,10 @@ def article_bronze_ingest(spark: SparkSession, data_dir: str, trigger: str | Non
 
 
 def trending_hashtags_stream(spark: SparkSession, data_dir: str, topic: str = "mixed_posts",
-                             trigger: str | None = None, available_now: bool = True) -> DataFrame:
+                             trigger: str | None = None, available_now: bool = True,
+                             root: str | None = None) -> DataFrame:
     """Running all-time hashtag counts of a feed; the serving table is replaced after every micro-batch."""
-    root = run_folder(spark, "trending")
+    root = run_folder(spark, "trending", root)
     bronze = sj.post_stream(post_messages_stream(spark, data_dir), topic)
     sj.finish(sj.trending_hashtags(bronze, f"{root}/trending_hashtags", f"{root}/checkpoint", trigger, available_now))
     return spark.read.parquet(f"{root}/trending_hashtags").orderBy(F.col("count").desc(), F.col("hashtag"))
@@ -91,31 +92,34 @@ def trending_hashtags_approx(spark: SparkSession, data_dir: str, topic: str = "m
     return spark.read.parquet(f"{root}/top").orderBy("rank")
 
 
-def post_dedup_stream(spark: SparkSession, data_dir: str, topic: str = "mixed_posts") -> DataFrame:
+def post_dedup_stream(spark: SparkSession, data_dir: str, topic: str = "mixed_posts",
+                      root: str | None = None) -> DataFrame:
     """A feed's posts with repeated ids dropped within a 10-minute watermark on post time."""
-    root = run_folder(spark, "post-dedup")
+    root = run_folder(spark, "post-dedup", root)
     deduped = sj.dedup_stream(sj.post_stream(post_messages_stream(spark, data_dir), topic))
     deduped = deduped.select(*Q.po.BRONZE_COLS, "event_time")
     sj.finish(sj.append_parquet(deduped, f"{root}/posts", f"{root}/checkpoint", available_now=True))
     return spark.read.parquet(f"{root}/posts")
 
 
-def stream_preview(spark: SparkSession, data_dir: str, topic: str = "mixed_posts") -> DataFrame:
+def stream_preview(spark: SparkSession, data_dir: str, topic: str = "mixed_posts", max_files_per_trigger: int | None = None) -> DataFrame:
     """Console preview of each micro-batch; returns the batches and the rows shown."""
-    bronze = sj.post_stream(post_messages_stream(spark, data_dir), topic).select("id_str", "created_at", "text")
-    metrics = sj.BatchMetrics.of_query(sj.finish(sj.preview(bronze, 50, available_now=True)))
-    return metrics.to_frame(spark).select("batch_id", "rows", F.least(F.col("rows"), F.lit(50)).alias("shown"))
+    messages = stream_table(spark, data_dir, Q.POSTS, max_files_per_trigger=max_files_per_trigger)
+    bronze = sj.post_stream(messages, topic).select("id_str", "created_at", "text")
+    with sj.BatchMetrics(spark, f"{run_folder(spark, 'preview')}/progress") as metrics:
+        query = sj.finish(sj.preview(bronze, 50, available_now=True))
+    return metrics.of(query).select("batch_id", "rows", F.least(F.col("rows"), F.lit(50)).alias("shown"))
 
 
-def stream_batch_metrics(spark: SparkSession, data_dir: str, topic: str | None = "mixed_posts") -> DataFrame:
+def stream_batch_metrics(spark: SparkSession, data_dir: str, topic: str | None = "mixed_posts",
+                         max_files_per_trigger: int | None = None, root: str | None = None) -> DataFrame:
     """Land a topic and record each micro-batch's row count and duration in a progress table."""
-    root = run_folder(spark, "batch-metrics")
-    bronze = sj.post_stream(post_messages_stream(spark, data_dir), topic).select(*Q.po.BRONZE_COLS)
-    q = sj.finish(sj.append_parquet(bronze, f"{root}/bronze", f"{root}/checkpoint", available_now=True,
-                                    name="bronze_ingest"))
-    metrics = sj.BatchMetrics.of_query(q)
-    metrics.to_frame(spark).write.mode("append").parquet(f"{root}/progress")
-    return spark.read.parquet(f"{root}/progress")
+    root = run_folder(spark, "batch-metrics", root)
+    messages = stream_table(spark, data_dir, Q.POSTS, max_files_per_trigger=max_files_per_trigger)
+    bronze = sj.post_stream(messages, topic).select(*Q.po.BRONZE_COLS)
+    with sj.BatchMetrics(spark, f"{root}/progress") as metrics:
+        query = sj.finish(sj.append_parquet(bronze, f"{root}/bronze", f"{root}/checkpoint", available_now=True, name="bronze_ingest"))
+    return metrics.of(query)
 
 
 def raw_post_collection(spark: SparkSession, data_dir: str, n: int = 50000, run: int = 0) -> DataFrame:
@@ -130,9 +134,9 @@ def raw_post_collection(spark: SparkSession, data_dir: str, n: int = 50000, run:
 
 
 def entity_stream(spark: SparkSession, data_dir: str, topic: str = "mixed_posts", trigger: str | None = None,
-                  available_now: bool = True) -> DataFrame:
+                  available_now: bool = True, root: str | None = None) -> DataFrame:
     """Bronze posts of a feed with one row per gazetteer entity, appended by a checkpointed stream."""
-    root = run_folder(spark, "entities")
+    root = run_folder(spark, "entities", root)
     lex = Q.lexicon(spark, data_dir)
     bronze = sj.post_stream(post_messages_stream(spark, data_dir), topic)
     cols = ["id_str", "created_at", "source", "text", "hash"]
@@ -177,13 +181,12 @@ def sentiment_unigram_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_stream_score(spark: SparkSession, data_dir: str, topic: str = "mixed_posts",
-                           trigger: str | None = None, available_now: bool = True) -> DataFrame:
+                           trigger: str | None = None, available_now: bool = True,
+                           root: str | None = None) -> DataFrame:
     """Score a feed's stream with the saved sentiment model (target values 0 or 4)."""
-    from pyspark.ml import PipelineModel
-
-    root = run_folder(spark, "sentiment-stream")
-    _, path = _sentiment_train(spark, data_dir, (1, 2, 3), 5460, "sentiment_ngram", root)
-    model = PipelineModel.load(path)  # loaded once, applied to every micro-batch
+    root = run_folder(spark, "sentiment-stream", root)
+    name = "sentiment_ngram"
+    model = rg.saved_model(spark, root, name, lambda: _sentiment_train(spark, data_dir, (1, 2, 3), 5460, name, root)[1])
     bronze = sj.post_stream(post_messages_stream(spark, data_dir), topic)
     scored = se.predict(model, bronze).select("id_str", "text", "prediction")
     sj.finish(sj.append_parquet(scored, f"{root}/scores", f"{root}/checkpoint", trigger, available_now))
@@ -195,12 +198,16 @@ def sentiment_stream_score(spark: SparkSession, data_dir: str, topic: str = "mix
 # ---------------------------------------------------------------------------
 
 
-def build_labelled_dataset(spark: SparkSession, data_dir: str, root: str, version: int = 0) -> DataFrame:
-    """Deduplicate, split, fit the label model, label, number and store one dataset version."""
+def build_labelled_dataset(spark: SparkSession, data_dir: str, root: str, version: int = 0,
+                           sizes: dict | None = None) -> DataFrame:
+    """Deduplicate, split, fit the label model, label, number and store one dataset version.
+
+    ``sizes`` (test, dev, label_model) replaces the splits' default sizes.
+    """
     lists = Q.keyword_lists(spark, data_dir)
     dedup = Q.dataset(spark, data_dir)
     ds.save_table(dedup, f"{root}/dedup", version)
-    split = wk.rule_votes(ds.exact_split(spark.read.parquet(f"{root}/dedup/version={version}")), lists).persist()
+    split = wk.rule_votes(ds.exact_split(spark.read.parquet(f"{root}/dedup/version={version}"), **(sizes or {})), lists).persist()
     model = wk.fit_label_model(split.where(F.col("split") == "label_model"))
     labelled = kw.keyword_flag(wk.weak_labels(split, model), lists)
     in_lm = F.col("split") == "label_model"
@@ -234,8 +241,8 @@ def versioned_dataset_store(spark: SparkSession, data_dir: str, version: int = 0
     ).join(listing, "version")
 
 
-def _subject_model(spark: SparkSession, data_dir: str, root: str):
-    data = build_labelled_dataset(spark, data_dir, root).persist()
+def _subject_model(spark: SparkSession, data_dir: str, root: str, sizes: dict | None = None):
+    data = build_labelled_dataset(spark, data_dir, root, sizes=sizes)
     model = sb.fit_subject(data.where(F.col("split") == "train"))
     path = f"{root}/models/subject"
     model.write().overwrite().save(path)
@@ -243,40 +250,38 @@ def _subject_model(spark: SparkSession, data_dir: str, root: str):
     return data, model, path
 
 
-def subject_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the subject classifier on weak labels of the train split and report it on the dev split."""
-    data, model, _ = _subject_model(spark, data_dir, run_folder(spark, "subject"))
+def subject_classifier_train(spark: SparkSession, data_dir: str, sizes: dict | None = None,
+                             root: str | None = None) -> DataFrame:
+    """Train the subject classifier on weak labels of the train split and report it on the dev split.
+
+    The default split sizes leave nothing to train on below about 11,500
+    distinct posts; ``sizes`` (test, dev, label_model) sets smaller ones.
+    """
+    data, model, _ = _subject_model(spark, data_dir, run_folder(spark, "subject", root), sizes)
     rep = sb.report(model, data.where(F.col("split") == "dev"))
-    out = spark.createDataFrame(rep.collect(), rep.schema)
-    data.unpersist()
-    return out
+    return spark.createDataFrame(rep.collect(), rep.schema)
 
 
-def subject_stream_score(spark: SparkSession, data_dir: str, topic: str = "mixed_posts",
-                         trigger: str | None = None, available_now: bool = True) -> DataFrame:
-    """Add the subject probability to every streamed post and append each batch once."""
-    from pyspark.ml import PipelineModel
-
-    root = run_folder(spark, "subject-stream")
-    data, _, path = _subject_model(spark, data_dir, root)
-    data.unpersist()
-    model = PipelineModel.load(path)
+def subject_scores(spark: SparkSession, data_dir: str, topic: str, root: str, sizes: dict | None = None) -> DataFrame:
+    """A feed's bronze rows as a stream with ``ai_prob``, by the model saved under ``root``, trained if there is none."""
+    model = rg.saved_model(spark, root, "subject", lambda: _subject_model(spark, data_dir, root, sizes)[2])
     bronze = sj.post_stream(post_messages_stream(spark, data_dir), topic).select(*Q.po.BRONZE_COLS)
-    scored = sb.score(model, bronze).drop("ai_label")
+    return sb.score(model, bronze).drop("ai_label")
+
+
+def subject_stream_score(spark: SparkSession, data_dir: str, topic: str = "mixed_posts", trigger: str | None = None,
+                         available_now: bool = True, sizes: dict | None = None, root: str | None = None) -> DataFrame:
+    """Add the subject probability to every streamed post and append each batch once."""
+    root = run_folder(spark, "subject-stream", root)
+    scored = subject_scores(spark, data_dir, topic, root, sizes)
     sj.finish(sj.idempotent_append(scored, f"{root}/ai_tweets", f"{root}/checkpoint", trigger, available_now))
     return spark.read.parquet(f"{root}/ai_tweets").drop("batch_id")
 
 
-def ai_posts_page(spark: SparkSession, data_dir: str, topic: str = "mixed_posts", page: int = 1) -> DataFrame:
+def ai_posts_page(spark: SparkSession, data_dir: str, topic: str = "mixed_posts", page: int = 1,
+                  sizes: dict | None = None, root: str | None = None) -> DataFrame:
     """One page (50 rows) of scored posts with ai_prob above 0.5, most likely first, with the total."""
-    from pyspark.sql import Window
-
-    root = run_folder(spark, "ai-posts")
-    data, model, _ = _subject_model(spark, data_dir, root)
-    data.unpersist()
-    scored = sb.score(model, Q.bronze(spark, data_dir, topic)).where(F.col("ai_prob") > 0.5)
-    scored.select(*Q.po.BRONZE_COLS, "ai_prob").write.parquet(f"{root}/ai_tweets")
-    table = spark.read.parquet(f"{root}/ai_tweets")
+    table = subject_stream_score(spark, data_dir, topic, sizes=sizes, root=root).where(F.col("ai_prob") > 0.5)
     total = table.count()
     first = (page - 1) * 50
     order = [F.col("ai_prob").desc(), F.col("id_str").desc(), F.col("text")]
@@ -317,16 +322,13 @@ def topic_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_stream_score(spark: SparkSession, data_dir: str, trigger: str = "60 seconds",
-                       available_now: bool = True) -> DataFrame:
+                       available_now: bool = True, root: str | None = None) -> DataFrame:
     """Give every streamed article the index of its largest topic weight."""
-    from pyspark.ml import PipelineModel
-
-    root = run_folder(spark, "topic-stream")
-    _, path = _topic_model(spark, data_dir, root)
-    if path is None:
+    root = run_folder(spark, "topic-stream", root)
+    model = rg.saved_model(spark, root, "topics", lambda: _topic_model(spark, data_dir, root)[1])
+    if model is None:
         return spark.createDataFrame([], ", ".join(
             [f"{f.name} {f.dataType.simpleString()}" for f in ar.ARTICLE_SCHEMA.fields]) + ", topic_predict int")
-    model = PipelineModel.load(path)
     lex = Q.lexicon(spark, data_dir)
     stream = tp.with_terms(ar.parse_articles(article_messages_stream(spark, data_dir)), stop_set(lex), lemma_map(lex))
     scored = tp.predict_topic(model, stream).select(*ar.ARTICLE_FIELDS, "topic_predict")

@@ -10,7 +10,8 @@ stops, which is how the jobs run as batch catch-ups and in tests.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import threading
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,13 @@ def append_parquet(df: DataFrame, path: str, checkpoint: str, trigger: str | Non
     return _trigger(w, trigger, available_now).start(path)
 
 
+def for_each_batch(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: str | None = None,
+                   available_now: bool = False) -> StreamingQuery:
+    """Hand each micro-batch and its number to ``write``, which may be given the same batch again after a failure."""
+    w = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(w, trigger, available_now).start()
+
+
 def idempotent_append(df: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
                       available_now: bool = False) -> StreamingQuery:
     """Append each micro-batch under its own batch folder, replacing it on retry.
@@ -181,42 +189,62 @@ def dedup_stream(bronze_stream: DataFrame, delay: str = "10 minutes") -> DataFra
     return timed.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["id_str"])
 
 
-@dataclass
-class BatchMetrics(StreamingQueryListener):
-    """Collects the row count and duration of every micro-batch of a session's queries."""
+METRICS = "query_id string, run_id string, name string, batch_id long, rows long, duration_ms long, timestamp string"
 
-    rows: list = field(default_factory=list)
 
-    def onQueryStarted(self, event):
-        pass
-
-    def onQueryProgress(self, event):
-        self.add(event.progress)
+class BatchMetrics(StreamingQueryListener):
+    """Stores the row count and duration of every micro-batch of a session's streams in a table.
 
-    def add(self, p) -> None:
-        self.rows.append((str(p.id), str(p.runId), p.name, int(p.batchId), int(p.numInputRows),
-                          int(p.batchDuration), p.timestamp))
+    Spark itself remembers only a stream's last hundred batches.  Events are
+    written ``every`` so many, and when a stream ends::
 
-    @classmethod
-    def of_query(cls, query: StreamingQuery) -> "BatchMetrics":
-        """Metrics of a finished query from its retained progress reports."""
-        m = cls()
-        for p in query.recentProgress:
-            m.add(p)
-        return m
+        with BatchMetrics(spark, path) as metrics:
+            query = finish(...)
+        metrics.of(query)
+    """
 
-    def onQueryIdle(self, event):
+    def __init__(self, spark: SparkSession, path: str, every: int = 1000) -> None:
+        self.spark, self.path, self.every = spark, path, every
+        self._rows: list[tuple] = []
+        self._started, self._ended = set(), set()
+        self._change = threading.Condition()
+
+    def __enter__(self) -> BatchMetrics:
+        self.spark.streams.addListener(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        with self._change:  # events arrive some time after what they tell of
+            self._change.wait_for(lambda: self._started and self._started <= self._ended, timeout=60)
+        self.spark.streams.removeListener(self)
+        self._store()
+
+    def _store(self) -> None:
+        rows, self._rows = self._rows, []
+        if rows:
+            self.spark.createDataFrame(rows, METRICS).coalesce(1).write.mode("append").parquet(self.path)
+
+    def onQueryStarted(self, event) -> None:
+        with self._change:
+            self._started.add(str(event.runId))
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        self._rows.append((str(p.id), str(p.runId), p.name, int(p.batchId), int(p.numInputRows), int(p.batchDuration), p.timestamp))
+        if len(self._rows) >= self.every:
+            self._store()
+
+    def onQueryIdle(self, event) -> None:
         pass
 
-    def onQueryTerminated(self, event):
-        pass
+    def onQueryTerminated(self, event) -> None:
+        with self._change:
+            self._ended.add(str(event.runId))
+            self._change.notify_all()
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(
-            self.rows,
-            "query_id string, run_id string, name string, batch_id long, rows long, duration_ms long, "
-            "timestamp string",
-        )
+    def of(self, query: StreamingQuery) -> DataFrame:
+        """The stored batches of one stream, over all its runs."""
+        return self.spark.read.schema(METRICS).parquet(self.path).where(F.col("query_id") == str(query.id))
 
 
 def collect_raw(bronze_stream: DataFrame, raw_path: str, checkpoint: str, n: int = 50000, run: int = 0,
