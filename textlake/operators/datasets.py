@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textlake.config import run_folder
 from textlake.operators.posts import ARRIVAL, BRONZE_COLS
 
 DEDUP_COLS = ["feed", "id_str", "created_at", "source", "text", "hash"]
@@ -53,7 +54,10 @@ def global_rank(df: DataFrame, key: Column, tiebreak: list[str], partition_by: l
     ranged = df.withColumn("_key", key).repartitionByRange(n, *order).sortWithinPartitions(*order)
     numbered = ranged.withColumn("_row", F.monotonically_increasing_id()).withColumn(
         "_task", F.shiftright("_row", 33)).withColumn("_idx", F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)))
-    numbered = numbered.persist()
+    # Written, not cached: every later step sees the same numbers, and nothing stays in memory.
+    path = run_folder(spark, "ranked")
+    numbered.write.parquet(path)
+    numbered = spark.read.schema(numbered.schema).parquet(path)
     counts = numbered.groupBy("_task", *parts).agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
     before = Window.partitionBy(*parts).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_task", *parts, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

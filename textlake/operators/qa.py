@@ -8,11 +8,12 @@ number is a long, anything else stays text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textlake.functions.dictionaries import bounded_rows
+from textlake.operators.datasets import global_rank
 from textlake.operators.skew import null_safe_left_join
 
 ATTRIBUTE = r'\s([A-Za-z_][A-Za-z0-9_.-]*)\s*=\s*"([^"]*)"'
@@ -39,7 +40,7 @@ def infer_schema(rows: DataFrame, xml: str = "xml") -> T.StructType:
     )
 
 
-def xml_table(dump: DataFrame, file: str, schema: T.StructType | None = None) -> DataFrame:
+def xml_table(dump: DataFrame, file: str, schema: T.StructType | str | None = None) -> DataFrame:
     """One typed row per ``row`` element of one dump file."""
     rows = dump.where(F.col("file") == file).select("xml")
     schema = schema or infer_schema(rows)
@@ -76,8 +77,6 @@ def register_dump(spark: SparkSession, dump: DataFrame, root: str, files: list[s
 
 def most_answered(posts: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` posts with the most answers (null counts left out), ties by id."""
-    from pyspark.sql import Window
-
     ranked = posts.where(F.col("_AnswerCount").isNotNull())
     top = ranked.orderBy(F.col("_AnswerCount").desc(), F.col("_Id")).limit(n)
     w = Window.orderBy(F.col("_AnswerCount").desc(), F.col("_Id"))
@@ -104,3 +103,45 @@ def answer_join(posts: DataFrame) -> DataFrame:
         F.min(F.struct(F.col("_Title").alias("t"), F.col("_AnswerCount").cast("int").alias("a"))).alias("q")
     ).select("parent_id", F.col("q.t").alias("question_title"), F.col("q.a").alias("question_answers"))
     return null_safe_left_join(left, questions, "parent_id")
+
+
+def tagged_questions(posts: DataFrame) -> DataFrame:
+    """Questions with at least one tag: question, asked (time or null) and tags, each once."""
+    tags = F.array_distinct(F.regexp_extract_all("_Tags", F.lit("<([^<>]+)>"), 1))
+    return posts.where(F.col("_PostTypeId") == 1).select(
+        F.col("_Id").alias("question"), F.try_to_timestamp("_CreationDate").alias("asked"), tags.alias("tags")).where(F.size("tags") > 0)
+
+
+def tag_report(posts: DataFrame) -> DataFrame:
+    """Per tag: questions, answered, answers and median_hours, the exact median time to a question's first answer.
+
+    Answers count if their question is in the dump.  Questions without a readable
+    date on either side have no time; a tag without times has a null median.
+    """
+    answers = posts.where((F.col("_PostTypeId") == 2) & F.col("_ParentId").isNotNull()).groupBy(F.col("_ParentId").alias("question")).agg(
+        F.count(F.lit(1)).alias("answers"), F.min(F.try_to_timestamp("_CreationDate")).alias("first_answer"))
+    hours = (F.unix_micros("first_answer") - F.unix_micros("asked")) / 3.6e9
+    rows = tagged_questions(posts).join(answers, "question", "left").select(F.explode("tags").alias("tag"), "question", "answers", hours.alias("hours"))
+    counts = rows.groupBy("tag").agg(
+        F.count(F.lit(1)).alias("questions"), F.count("answers").alias("answered"), F.coalesce(F.sum("answers"), F.lit(0)).alias("answers"), F.count("hours").alias("timed"))
+    # The middle one or two of each tag's times, by rank: no task holds a tag's times.
+    ranked = global_rank(rows.where("hours is not null").select("tag", "question", "hours"), F.col("hours"), ["question"], ["tag"])
+    middle = ranked.join(counts.select("tag", "timed"), "tag").where("rank in ((timed + 1) div 2, timed div 2 + 1)")
+    medians = middle.groupBy("tag").agg(F.avg("hours").alias("median_hours"))
+    return counts.join(medians, "tag", "left").select("tag", "questions", "answered", "answers", "median_hours")
+
+
+def tag_experts(posts: DataFrame, users: DataFrame, top: int = 10) -> DataFrame:
+    """Per tag the ``top`` members by the summed score of their answers: tag, rank, user_id, name, answers, score.
+
+    Ties go to the smaller user_id.  An answer counts for each tag of its question.
+    """
+    answers = posts.where((F.col("_PostTypeId") == 2) & F.col("_OwnerUserId").isNotNull()).select(
+        F.col("_ParentId").alias("question"), F.col("_OwnerUserId").alias("user_id"), F.coalesce("_Score", F.lit(0)).alias("score"))
+    per_question = answers.groupBy("question", "user_id").agg(F.count(F.lit(1)).alias("answers"), F.sum("score").alias("score"))
+    members = per_question.join(tagged_questions(posts), "question").select(F.explode("tags").alias("tag"), "user_id", "answers", "score")
+    members = members.groupBy("tag", "user_id").agg(F.sum("answers").alias("answers"), F.sum("score").alias("score"))
+    order = Window.partitionBy("tag").orderBy(F.col("score").desc(), "user_id")
+    ranked = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    names = users.groupBy(F.col("_Id").alias("user_id")).agg(F.min("_DisplayName").alias("name"))
+    return ranked.join(names, "user_id", "left").select("tag", "rank", "user_id", "name", "answers", "score")
