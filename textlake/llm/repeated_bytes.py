@@ -71,9 +71,11 @@ def _stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     if len(data) < LENGTH:
         return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64))
     h = {1: words.mix(data.astype(np.uint64) + np.uint64(1))}
-    for w in (2, 4, 8, 16):
-        h[w] = h[w // 2][: -w // 2] * _C + h[w // 2][w // 2:]
-    short = words.mix(h[16][:-8] * _C + h[8][16:])  # strings of 24 bytes
+    # Each place in a string has a weight of its own, so that no two bytes can trade places unseen.
+    power = {w: np.uint64(pow(int(_C), w, 1 << 64)) for w in (1, 2, 4, 8)}
+    for w in (1, 2, 4, 8):
+        h[2 * w] = h[w][:-w] * power[w] + h[w][w:]
+    short = words.mix(h[16][:-8] * power[8] + h[8][16:])  # strings of 24 bytes
     count = len(data) - LENGTH + 1
     whole = words.mix(short[:count] * _C + short[24: 24 + count] * np.uint64(3) + h[2][48: 48 + count])
     low, width = short, 1
