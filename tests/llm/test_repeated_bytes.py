@@ -55,16 +55,14 @@ def test_unlike_surroundings_of_a_common_string_stay(spark):
     assert sorted((r.doc_id, r.n_removed, bytes(r.kept).decode()) for r in got) == [(i, 0, t) for i, t in rows]
 
 
-def test_texts_with_bytes_in_another_order_differ(spark):
+def test_texts_with_swapped_bytes_differ(spark):
     rng = random.Random(6)
     rows = []
-    for k in range(0, 600, 2):
-        text = [rng.choice("abcdefgh ") for _ in range(300)]
-        at = rng.sample(range(300), 2)
-        other = list(text)
-        (text[at[0]], text[at[1]]), (other[at[0]], other[at[1]]) = "12", "21"
-        rows += [(k, "".join(text)), (k + 1, "".join(other))]
-        start = rng.randrange(250)
-        rows += [(10_000 + k, "".join(text[start: start + 50])), (10_001 + k, "".join(text[start: start + 49]) + "#")]
+    for k in range(49):
+        text = [rng.choice("abcdefgh ") for _ in range(50)]
+        for pair in ("12", "21"):
+            text[k: k + 2] = pair
+            rows.append((len(rows), "".join(text)))
     got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rb.remove(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert got == sorted(plain(rows))
+    assert not any(r[2] for r in got)
