@@ -33,6 +33,8 @@ from textlake.llm.shared import stored
 
 #: Phrases of the largest trie, tries looked up in one pass, bits of the filter and bits of a counter's place in its range (both as powers of two), hashes held at once.
 TRIE, TOGETHER, FILTER, PLACE, HELD = 1_000_000, 4, 27, 24, 2_000_000
+#: Nodes whose counts are sent in one row.
+NODES = 8192
 
 _KIND = np.zeros(256, np.uint8)
 _KIND[[32, 9]] = 1
@@ -322,12 +324,33 @@ def _occurrences(texts: DataFrame, tries: dict[int, Trie], longest: int) -> Data
                 n = 0
         add()
         for name, counts in total.items():
-            found = np.flatnonzero(counts)
-            for k in range(0, len(found), 100_000):
-                part = found[k: k + 100_000]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), name)), pa.array(part), pa.array(counts[part])], ["trie", "node", "n"])
+            for k in range(0, len(counts), NODES):
+                part = np.zeros(NODES, np.uint32)
+                part[: len(counts) - k] = counts[k: k + NODES]
+                if part.any():
+                    # Bytes of equal rank stand together, as most are zero.
+                    packed = part.view(np.uint8).reshape(-1, 4).T.tobytes()
+                    yield pa.RecordBatch.from_pydict({"trie": [name], "first": [k], "counts": [packed]})
 
-    return texts.mapInArrow(look_up, "trie long, node long, n long").groupBy("trie", "node").agg(F.sum("n").alias("n"))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, total = None, np.zeros(NODES, np.int64)
+
+        def rows() -> pa.RecordBatch:
+            found = np.flatnonzero(total)
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(found), now[0])), pa.array(found + now[1]), pa.array(total[found])], ["trie", "node", "n"])
+
+        for batch in batches:
+            for trie, first, counts in zip(*batch.columns, strict=True):
+                if (trie.as_py(), first.as_py()) != now:
+                    if now:
+                        yield rows()
+                    now, total = (trie.as_py(), first.as_py()), np.zeros(NODES, np.int64)
+                total += np.ascontiguousarray(np.frombuffer(counts.as_buffer(), np.uint8).reshape(4, -1).T).view(np.uint32)[:, 0]
+        if now:
+            yield rows()
+
+    sent = texts.mapInArrow(look_up, "trie long, first long, counts binary").repartition("trie", "first").sortWithinPartitions("trie", "first")
+    return sent.mapInArrow(add_up, "trie long, node long, n long")
 
 
 def frequent(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
