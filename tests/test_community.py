@@ -13,6 +13,7 @@ from xml.etree import ElementTree
 import numpy as np
 import pytest
 
+from textlake.operators import hashtags as ht
 from textlake.operators import people as pp
 from textlake.operators import qa
 from textlake.plans import community, queries as Q
@@ -123,3 +124,28 @@ def test_report_without_readable_dates(spark):
     rows = [(1, 1, None, 5, 1, "soon", "<a><a><b c>"), (2, 2, 1, 5, None, "2026-03-02T00:00:00", None), (3, 1, None, 5, 1, None, None), (4, 2, 99, 5, 1, None, None)]
     posts = spark.createDataFrame(rows, columns)
     assert sorted(map(tuple, qa.tag_report(posts).collect())) == [("a", 1, 1, 1, None), ("b c", 1, 1, 1, None)]
+
+
+def test_last_entity_of_each_label(spark, small):
+    expected = defaultdict(dict)
+    for r in Q.nlp.entities(Q.bronze(spark, small, "mixed_posts"), Q.lexicon(spark, small), "text", ["partition", "offset", "id_str", "text"]).orderBy("start").collect():
+        expected[r.partition, r.offset, r.id_str, r.text][r.ner] = r.word
+    got = sorted(map(tuple, Q.entity_last_per_label(spark, small).collect()))
+    assert got == sorted((*k[2:], ner, word) for k, found in expected.items() for ner, word in found.items())
+
+
+def test_surges_compare_with_the_day_before(spark):
+    day = "2026-03-0{}".format
+    rows = [(day(1), "#a", 5), (day(1), "#b", 2), (day(2), "#a", 6), (day(2), "#b", 2), (day(2), "#c", 1), (day(4), "#a", 3), (day(4), "#c", 3), (None, "#a", 9)]
+    daily = spark.createDataFrame(rows, "day string, hashtag string, posts long").withColumn("day", Q.F.to_date("day"))
+    got = [(str(r.day), *r[1:]) for r in ht.daily_surges(daily, 2).orderBy("day", "rank").collect()]
+    assert got == [(day(2), 1, "#a", 6, 5, 1), (day(2), 2, "#c", 1, 0, 1), (day(4), 1, "#a", 3, 0, 3), (day(4), 2, "#c", 3, 0, 3)]
+
+
+def test_agreement_of_annotators(spark):
+    edits = [("p1", "AI", 1, "x"), ("p1", "AI", 1, "y"), ("p2", "AI", 1, "x"), ("p2", "OTHER", 1, "y"), ("p2", "OTHER", 2, "x"), ("p3", "OTHER", 1, "x"), ("p3", "AI", 1, "y"),
+             ("p4", "AI", 1, "x"), ("p4", "AI", 1, "y"), ("p4", "ABSTAIN", 2, "y"), ("p1", "AI", 1, "z")]
+    frame = spark.createDataFrame([(k, p, n, t, a) for k, (p, n, t, a) in enumerate(edits)], "edit_id long, post_id string, label string, tagged_at long, tagger string")
+    got = {(r.tagger_a, r.tagger_b): (r.n, r.agreement, r.kappa) for r in Q.mt.annotator_agreement(frame).collect()}
+    chance = 1 / 3 * 2 / 3 + 2 / 3 * 1 / 3
+    assert got == {("x", "y"): (3, pytest.approx(2 / 3), pytest.approx((2 / 3 - chance) / (1 - chance))), ("x", "z"): (1, 1.0, None), ("y", "z"): (1, 1.0, None)}

@@ -174,3 +174,24 @@ def test_page_of_subject_posts(spark, small):
     rows = pages[0] + pages[1]
     assert [r.position for r in rows] == list(range(1, len(rows) + 1)) and {len(pages[0]), min(100, rows[0].total)} == {50, len(rows)}
     assert rows == sorted(rows, key=lambda r: (r.ai_prob, r.id_str), reverse=True) and rows[-1].ai_prob > 0.5
+
+
+def test_timed_runs_land_everything_once(spark, small):
+    data = folder()
+    arrive(read_table(spark, small, "post_messages"), data, "post_messages", 6)
+    landed = feeds.post_timed_ingest(spark, data, seconds=0.01, max_files_per_trigger=1)
+    assert bag(landed.drop("run")) == bag(Q.bronze(spark, small, "mixed_posts").select(po.BRONZE_COLS))
+    runs = {r.run for r in landed.select("run").distinct().collect()}
+    assert len(runs) > 1 and runs == set(range(1, len(runs) + 1))
+
+
+def test_corrected_labels_are_trained_and_compared(spark, small):
+    weak, corrected = sorted(stateful.corrected_label_retrain(spark, small, sizes={"test": 1000, "dev": 0, "label_model": 500}).collect(), key=lambda r: r.labels, reverse=True)
+    assert (weak.labels, corrected.labels, weak.corrections) == ("weak", "corrected", 0)
+    assert weak[1] == corrected[1] and weak.n == corrected.n > 0 and corrected.corrections > 0
+    assert all(0.5 < r.accuracy <= 1 for r in (weak, corrected))
+
+
+def test_without_train_rows_the_job_says_so(spark, small):
+    with pytest.raises(ValueError, match="training split has no rows"):
+        stateful.corrected_label_retrain(spark, small)

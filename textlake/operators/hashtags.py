@@ -78,3 +78,19 @@ def summary_estimates(summary: DataFrame, seen: int, k: int, n: int = 20) -> Dat
     top = est.orderBy(F.col("count").desc(), F.col("hashtag")).limit(n)
     w = Window.orderBy(F.col("count").desc(), F.col("hashtag"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "hashtag", "count")
+
+
+def daily_surges(daily: DataFrame, top: int = 20) -> DataFrame:
+    """The hashtags that gained most posts over the day before: day, rank, hashtag, posts, before, gain.
+
+    ``daily`` has day, hashtag and posts.  A day on which a hashtag had no posts
+    counts as 0; the first day of all has nothing to compare with.  Ties go to more
+    posts, then to the first hashtag by code point.
+    """
+    daily = daily.where("day is not null")
+    previous = daily.select(F.date_add("day", 1).alias("day"), "hashtag", F.col("posts").alias("before"))
+    start = daily.agg(F.min("day").alias("start"))
+    found = daily.join(previous, ["day", "hashtag"], "left").join(F.broadcast(start), F.col("day") > F.col("start"))
+    found = found.withColumn("before", F.coalesce("before", F.lit(0))).withColumn("gain", F.col("posts") - F.col("before")).where("gain > 0")
+    order = Window.partitionBy("day").orderBy(F.col("gain").desc(), F.col("posts").desc(), "hashtag")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select("day", "rank", "hashtag", "posts", "before", "gain")

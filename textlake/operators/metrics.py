@@ -66,3 +66,21 @@ def per_class_report(pairs: DataFrame, classes: tuple = (0, 1), prediction: str
         for n, p, r, f, s in items
     ]
     return row.select(F.inline(F.array(*structs)))
+
+
+def annotator_agreement(edits: DataFrame) -> DataFrame:
+    """How far each pair of annotators agrees on posts that both labelled: tagger_a, tagger_b, n, agreement, kappa.
+
+    ``edits`` has edit_id, post_id, label, tagged_at and tagger.  An annotator's
+    last edit of a post counts; if it abstains, there is no label.  kappa is null
+    where chance alone would give full agreement.
+    """
+    latest = edits.where("tagger is not null").groupBy("post_id", "tagger").agg(F.max_by("label", F.struct("tagged_at", "edit_id")).alias("label")).where("label <> 'ABSTAIN'")
+    a, b = (latest.select("post_id", F.col("tagger").alias(f"tagger_{x}"), F.col("label").alias(f"label_{x}")) for x in "ab")
+    counts = a.join(b, "post_id").where("tagger_a < tagger_b").groupBy("tagger_a", "tagger_b").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label_a") == F.col("label_b")).alias("same"),
+        *(F.count_if(F.col(f"label_{x}") == name).alias(f"{name}_{x}") for x in "ab" for name in ("AI", "OTHER")))
+    # In whole numbers until the last step, so that certain agreement is told exactly.
+    chance, squared = F.col("AI_a") * F.col("AI_b") + F.col("OTHER_a") * F.col("OTHER_b"), F.col("n") * F.col("n")
+    kappa = F.when(chance != squared, (F.col("same") * F.col("n") - chance) / (squared - chance))
+    return counts.select("tagger_a", "tagger_b", "n", (F.col("same") / F.col("n")).alias("agreement"), kappa.alias("kappa"))

@@ -25,6 +25,7 @@ from textlake.operators import skew as sk
 from textlake.operators import posts as po
 from textlake.operators import vectors as vec
 from textlake.operators import weak as wk
+from textlake.operators.common import explode_values
 from textlake.functions.dates import normalise_date
 from textlake.sources.tables import read_table
 
@@ -421,3 +422,14 @@ def fractional_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per sentiment target value."""
     return sentiment_corpus(spark, data_dir).groupBy("target").agg(F.count(F.lit(1)).alias("count"))
+
+
+def entity_last_per_label(spark: SparkSession, data_dir: str, topic: str = "mixed_posts") -> DataFrame:
+    """Each post's last entity of every label."""
+    posts = bronze(spark, data_dir, topic).select("id_str", "text", nlp.Gazetteer(lexicon(spark, data_dir)).matches(F.col("text")).alias("found"))
+    return explode_values(posts, ["id_str", "text"], nlp.last_per_label(F.col("found")), "e").select("id_str", "text", "e.ner", "e.word")
+
+
+def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agreement of each pair of annotators on the posts that both labelled."""
+    return mt.annotator_agreement(read_table(spark, data_dir, "hand_labels"))

@@ -25,6 +25,7 @@ from textlake.operators import articles as ar
 from textlake.operators.common import explode_values
 from textlake.operators import datasets as ds
 from textlake.operators import features as fe
+from textlake.operators import hashtags as ht
 from textlake.operators import keywords as kw
 from textlake.operators import nlp
 from textlake.operators import qa
@@ -262,6 +263,27 @@ def subject_classifier_train(spark: SparkSession, data_dir: str, sizes: dict | N
     return spark.createDataFrame(rep.collect(), rep.schema)
 
 
+def corrected_label_retrain(spark: SparkSession, data_dir: str, version: int = 0, sizes: dict | None = None,
+                            root: str | None = None) -> DataFrame:
+    """Train the subject classifier on weak labels and again on hand-corrected ones; compare both on hand-labelled test posts."""
+    root = run_folder(spark, "subject-corrected", root)
+    data = build_labelled_dataset(spark, data_dir, root, sizes=sizes)
+    edits = ds.latest_hand_labels(read_table(spark, data_dir, "hand_labels"), version).where("hand_label in (0, 1)")
+    coded = data.join(edits, data["id_str"] == edits["post_id"], "left")
+    train = coded.where("split = 'train'").select("text", "slabel", F.coalesce("hand_label", "slabel").alias("corrected"))
+    test = coded.where("split = 'test' and hand_label is not null").select("text", "hand_label")
+    size = train.agg(F.count(F.lit(1)), F.count_if(~F.col("corrected").eqNullSafe(F.col("slabel")))).first()
+    rows = []
+    for name, label, corrections in (("weak", "slabel", 0), ("corrected", "corrected", size[1])):
+        model = sb.fit_subject(train, label)
+        path = f"{root}/models/subject_{name}"
+        model.write().overwrite().save(path)
+        rg.record_run(spark, f"{root}/model_info", f"subject_{name}", path)
+        n, right = sb.score(model, test).agg(F.count(F.lit(1)), F.count_if(F.col("ai_label") == F.col("hand_label"))).first()
+        rows.append((name, size[0], corrections, n, right / n if n else None))
+    return spark.createDataFrame(rows, "labels string, train_rows long, corrections long, n long, accuracy double")
+
+
 def subject_scores(spark: SparkSession, data_dir: str, topic: str, root: str, sizes: dict | None = None) -> DataFrame:
     """A feed's bronze rows as a stream with ``ai_prob``, by the model saved under ``root``, trained if there is none."""
     model = rg.saved_model(spark, root, "subject", lambda: _subject_model(spark, data_dir, root, sizes)[2])
@@ -508,3 +530,8 @@ def lake_layers(spark: SparkSession, data_dir: str, topic: str = "mixed_posts")
     )
     gold.write.mode("overwrite").parquet(f"{root}/gold/daily_hashtags")
     return spark.read.parquet(f"{root}/gold/daily_hashtags")
+
+
+def hashtag_daily_surges(spark: SparkSession, data_dir: str, topic: str = "mixed_posts") -> DataFrame:
+    """The twenty hashtags of each day that gained most posts over the day before, from the lake's gold table."""
+    return ht.daily_surges(lake_layers(spark, data_dir, topic))

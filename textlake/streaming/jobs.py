@@ -37,6 +37,24 @@ def finish(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def run_for(query: StreamingQuery, seconds: float | None) -> bool:
+    """Let a query run for some time, then stop it; True if it ended by itself before.
+
+    The batch in progress is not landed when the query stops, and the next run
+    begins with it.  So that every run gets on, the first batch may take longer.
+    """
+    if seconds is None:
+        query.awaitTermination()
+        return True
+    if query.awaitTermination(seconds):
+        return True
+    while not any(p.numInputRows for p in query.recentProgress):
+        if query.awaitTermination(1):
+            return True
+    query.stop()
+    return False
+
+
 # ---------------------------------------------------------------------------
 # Sources
 # ---------------------------------------------------------------------------
