@@ -318,7 +318,7 @@ def _occurrences(texts: DataFrame, tries: dict[int, Trie], longest: int) -> Data
         for block in _blocks(batches):
             for name, trie in tries.items():
                 held[name] += passed(trie, block)
-            n += len(block.hashes)
+                n += sum(map(len, held[name][-longest - 1:]))
             if n > HELD:
                 add()
                 n = 0
