@@ -60,6 +60,18 @@ def test_several_tries_and_small_blocks(spark, monkeypatch):
     assert found(spark, rows, 3, 5, 50, 2000) == plain(rows, 3, 5, 50, 2000)
 
 
+def test_filter_grows_with_the_partitions(spark):
+    rows, before = texts(4, 80), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "600")
+    try:
+        frame = spark.createDataFrame(rows, SCHEMA).coalesce(2)
+        assert len(phrases._filter(phrases._texts(frame), 2, 3)) == 1 << 26
+        candidates = {tuple(r) for r in phrases._candidates(phrases._texts(frame), 2, phrases._filter(phrases._texts(frame), 2, 3)).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {(lang, phrase) for lang, _, phrase, *_ in plain(rows, 2, 3, 1000, 9999)} <= candidates
+
+
 def test_nothing_frequent(spark):
     assert found(spark, []) == []
     assert found(spark, [("one two three", "en")]) == []

@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from textlake.llm import words
 from textlake.llm.shared import stored
 
-#: Phrases of the largest trie, tries looked up in one pass, bits of the filter and bits of a counter's place in its range (both as powers of two), hashes held at once.
-TRIE, TOGETHER, FILTER, PLACE, HELD = 1_000_000, 4, 27, 24, 2_000_000
+#: Phrases of the largest trie, tries looked up in one pass, bits of the largest filter and bits of a counter's place in its range (both as powers of two), hashes held at once.
+TRIE, TOGETHER, FILTER, PLACE, HELD = 1_000_000, 4, 30, 24, 2_000_000
 #: Nodes whose counts are sent in one row.
 NODES = 8192
 
@@ -93,13 +93,13 @@ def _runs(block: Block, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def _filter(texts: DataFrame, longest: int, least: int) -> np.ndarray:
-    """A bitmap of ``2 ** FILTER`` bits, set where a run that occurs ``least`` times may be.
+    """A bitmap, set where a run that occurs ``least`` times may be.  Its 2 ** 27 to ``2 ** FILTER`` bits follow the number of shuffle partitions.
 
     Counters are dealt to ranges by their first bits.  Tasks send the counters
     that they used, and one task adds up those of a range.
     """
     ranges = max(8, (int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
-    most = min(least, 255)
+    size, most = min(FILTER, ranges + 19), min(least, 255)
 
     def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
@@ -127,7 +127,7 @@ def _filter(texts: DataFrame, longest: int, least: int) -> np.ndarray:
         now, total = None, np.zeros(0, np.uint16)
 
         def bits() -> pa.RecordBatch:
-            full = (total >= most).reshape(1 << (FILTER - ranges), -1).any(1)
+            full = (total >= most).reshape(1 << (size - ranges), -1).any(1)
             return pa.RecordBatch.from_arrays([pa.array([now], pa.int32()), pa.array([np.packbits(full).tobytes()], pa.binary())], ["range", "bits"])
 
         for batch in batches:
@@ -142,8 +142,8 @@ def _filter(texts: DataFrame, longest: int, least: int) -> np.ndarray:
             yield bits()
 
     sent = texts.mapInArrow(used, "range int, high binary, low binary, counts binary").repartition("range").sortWithinPartitions("range")
-    found = np.zeros((1 << ranges, (1 << FILTER - ranges) // 8), np.uint8)
-    for row in sent.mapInArrow(added, "range int, bits binary").toLocalIterator():  # all rows together have 2 ** FILTER bits
+    found = np.zeros((1 << ranges, (1 << size - ranges) // 8), np.uint8)
+    for row in sent.mapInArrow(added, "range int, bits binary").toLocalIterator():  # all rows together have 2 ** size bits
         found[row["range"]] = np.frombuffer(row["bits"], np.uint8)
     return found.ravel()
 
@@ -154,13 +154,14 @@ def _candidates(texts: DataFrame, longest: int, passed: np.ndarray) -> DataFrame
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, seen = shared.value, np.zeros(0, np.uint64)
+        shift = np.uint64(65 - (8 * len(bits)).bit_length())
         for batch in batches:
             langs = batch.column(0).unique()
             names = dict(zip(_names(langs).tolist(), langs.to_pylist(), strict=True))
             for block in _blocks([batch], 2 * words.BLOCK):
                 good, fresh = None, []
                 for n, (run, whole) in enumerate(_runs(block, longest), 1):
-                    slot = (run >> np.uint64(64 - FILTER)).astype(np.int64)
+                    slot = (run >> shift).astype(np.int64)
                     parts = whole if good is None else whole & good[:-1] & good[1:]
                     good = parts & ((bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1).astype(bool)
                     here = np.flatnonzero(good)
