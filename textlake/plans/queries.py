@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlake.config import run_folder
 from textlake.operators import articles as ar
 from textlake.operators import datasets as ds
 from textlake.operators import features as fe
@@ -393,7 +394,9 @@ def most_answered_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qa_answer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Q&A post with its parent question's title and answer count."""
-    return qa.answer_join(qa_posts(spark, data_dir))
+    path = run_folder(spark, "qa-posts")  # the join reads the posts three times, but they are parsed once
+    qa_posts(spark, data_dir).select("_Id", "_PostTypeId", "_ParentId", "_Title", "_AnswerCount").write.parquet(path)
+    return qa.answer_join(spark.read.parquet(path))
 
 
 def salted_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:

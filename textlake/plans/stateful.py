@@ -448,17 +448,16 @@ def database_table_copy(spark: SparkSession, data_dir: str, topic: str = "mixed_
         raise
     except Exception:
         pass
-    back = tb.read_jdbc(spark, url, table="all_posts", properties=props)
-    tb.write_parquet(back, f"{root}/all_posts", "replace")
     keyed = 'select "id_str", "created_at", "source", "text", "hash", ' \
             'cast("id_str" as bigint) as "k" from all_posts'
-    bounds = spark.read.parquet(f"{root}/all_posts").select(
-        F.min(F.col("id_str").cast("long")), F.max(F.col("id_str").cast("long"))).first()
+    # The database itself finds the bounds; the table is read once, in ranges.
+    bounds = tb.read_jdbc(spark, url, query=f'select min("k") as "low", max("k") as "high" from ({keyed}) keyed',
+                          properties=props).first()
     split_read = tb.read_jdbc(spark, url, query=keyed, partition_column="k",
                               lower=int(bounds[0] or 0), upper=int(bounds[1] or 1) + 1,
                               num_partitions=4, properties=props).drop("k")
-    tb.write_parquet(split_read, f"{root}/all_posts_split", "replace")
-    return spark.read.parquet(f"{root}/all_posts_split").select(*cols)
+    tb.write_parquet(split_read, f"{root}/all_posts", "replace")
+    return spark.read.parquet(f"{root}/all_posts").select(*cols)
 
 
 def article_jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
