@@ -154,5 +154,5 @@ def test_keyword_flag_by_join_equals_regex(spark, small):
     keys = Q.MESSAGE_KEYS
     for name in ("positive", "decoy", "off_subject"):
         a = sorted(kw.keyword_flag(bronze, lists, name).select(*keys, "label").collect())
-        b = sorted(kw.keyword_flag(bronze, lists, name, keys=keys, max_rows=0).select(*keys, "label").collect())
+        b = sorted(kw.keyword_flag(bronze, lists, name, max_rows=0).select(*keys, "label").collect())
         assert a == b

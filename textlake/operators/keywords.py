@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from textlake.functions.dictionaries import MAX_DICTIONARY_ROWS, DictionaryTooLarge, padded_phrases
 from textlake.functions.text import keyword_normal, trie_pattern
 from textlake.operators.common import explode_values
+from textlake.operators.phrase_index import with_possible_phrases
 
 # Topics fed by the router and the keyword lists each one takes.
 ROUTES = {
@@ -32,61 +33,48 @@ def keyword_match(text: Column | str, phrases: list[str]) -> Column:
     return keyword_normal(F.coalesce(t, F.lit(""))).rlike(trie_pattern(phrases))
 
 
-def keyword_flag(df: DataFrame, keyword_lists: DataFrame, list_name: str = "positive", text: str = "text",
-                 keys: list[str] | None = None, max_rows: int = MAX_DICTIONARY_ROWS) -> DataFrame:
-    """Add ``label``: 1 when the text holds a phrase of the list, else 0.
+def with_keyword_matches(df: DataFrame, keyword_lists: DataFrame, wanted: dict[str, tuple[str, ...]], text: str = "text",
+                         max_rows: int = MAX_DICTIONARY_ROWS) -> DataFrame:
+    """Add a boolean column for each name in ``wanted``: does the text hold a phrase of any of its lists?
 
-    Up to ``max_rows`` phrases become one regex shipped with the tasks; a
-    longer list is joined to the texts' word runs (rows unique on ``keys``).
+    Up to ``max_rows`` phrases become a regex shipped with the tasks; longer
+    lists stay a table that is joined to the texts' runs of words.
     """
     try:
-        phrases = padded_phrases(keyword_lists, list_name, limit=max_rows)
+        return df.withColumns({name: keyword_match(text, padded_phrases(keyword_lists, *lists, limit=max_rows))
+                               for name, lists in wanted.items()})
     except DictionaryTooLarge:
-        if keys is None:
-            raise
-        return keyword_flag_by_join(df, keyword_lists, list_name, keys, text)
-    return df.withColumn("label", F.when(keyword_match(text, phrases), 1).otherwise(0).cast("int"))
+        pass
+    lists = keyword_lists.where(F.col("list_name").isin(*{name for names in wanted.values() for name in names}))
+    phrases = lists.select(keyword_normal("phrase").alias("phrase"), "list_name").where(F.trim("phrase") != "")
+    # Normalised strings begin and end with a space of their own, which is no piece.
+    found = with_possible_phrases(
+        df.withColumn("_normal", keyword_normal(F.coalesce(text, F.lit("")))), "_normal", phrases,
+        lambda t: F.split(F.substring(t, F.lit(2), F.length(t) - 2), " "), "_possible")
+    # The array of one binds the text, which is then normalised once for all phrases.
+    held = F.flatten(F.transform(F.array("_normal"), lambda t: F.filter("_possible", lambda p: F.contains(t, p["phrase"]))))
+    found = found.withColumn("_held", F.array_distinct(F.transform(held, lambda p: p["list_name"])))
+    return found.withColumns({name: F.arrays_overlap("_held", F.array(*map(F.lit, names))) for name, names in wanted.items()}) \
+        .drop("_normal", "_possible", "_held")
+
 
+def keyword_flag(df: DataFrame, keyword_lists: DataFrame, list_name: str = "positive", text: str = "text",
+                 max_rows: int = MAX_DICTIONARY_ROWS) -> DataFrame:
+    """Add ``label``: 1 when the text holds a phrase of the list, else 0."""
+    found = with_keyword_matches(df, keyword_lists, {"_hit": (list_name,)}, text, max_rows)
+    return found.withColumn("label", F.when(F.col("_hit"), 1).otherwise(0).cast("int")).drop("_hit")
 
-def keyword_flag_by_join(df: DataFrame, keyword_lists: DataFrame, list_name: str, keys: list[str],
-                         text: str = "text") -> DataFrame:
-    """``keyword_flag`` for phrase lists too long to ship with the tasks.
 
-    A padded phrase occurs in the padded text exactly when the phrase equals
-    a run of consecutive space-separated pieces of the text, so every run
-    as long as some phrase is joined to the phrases.
-    """
-    norm = F.lower(F.regexp_replace(F.col("phrase"), "[#@]", ""))
-    phrases = keyword_lists.where(F.col("list_name") == list_name).select(norm.alias("_run")).where(
-        F.trim(F.concat(F.lit(" "), F.col("_run"), F.lit(" "))) != "").distinct()
-    lengths = [r[0] for r in phrases.select(F.size(F.split("_run", " ")).alias("n")).distinct().collect()]
-    pieces = F.split(F.lower(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), "[#@]", "")), " ")
-    staged = df.withColumn("_pieces", pieces)
-    def runs_of(n: int):
-        starts = F.when(F.size("_pieces") >= n, F.sequence(F.lit(1), F.size("_pieces") - (n - 1))).otherwise(
-            F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.array_join(F.slice(F.col("_pieces"), i, n), " "))
-
-    runs = F.concat(*[runs_of(n) for n in sorted(lengths)]) if lengths else F.array().cast("array<string>")
-    exploded = explode_values(staged, keys, runs, "_run")
-    hits = exploded.join(phrases, "_run", "left_semi").select(*keys).distinct().withColumn("_hit", F.lit(1))
-    joined = staged.drop("_pieces").join(hits, keys, "left")
-    return joined.withColumn("label", F.coalesce(F.col("_hit"), F.lit(0)).cast("int")).drop("_hit")
-
-
-def route_posts(parsed: DataFrame, keyword_lists: DataFrame, routes: dict | None = None) -> DataFrame:
+def route_posts(parsed: DataFrame, keyword_lists: DataFrame, routes: dict | None = None,
+                max_rows: int = MAX_DICTIONARY_ROWS) -> DataFrame:
     """One row per English post and topic whose keyword lists it matches.
 
     ``parsed`` holds ``post`` (parsed JSON), ``text`` (picked and cleaned)
     and ``value`` (the original message); ``value`` is passed on unchanged.
     """
     routes = routes or ROUTES
-    english = parsed.where(F.col("post.lang") == "en")
-    targets = []
-    for topic, lists in routes.items():
-        hit = keyword_match("text", padded_phrases(keyword_lists, *lists))
-        targets.append(F.when(hit, F.lit(topic)))
-    topics = F.filter(F.array(*targets), lambda t: t.isNotNull())
-    return explode_values(english, [F.col("post.id_str").alias("id_str"), "value"], topics, "topic").select(
-        "topic", "id_str", "value"
-    )
+    english = parsed.where(F.col("post.lang") == "en").select(F.col("post.id_str").alias("id_str"), "value", "text")
+    names = {f"_route{i}": topic for i, topic in enumerate(routes)}
+    found = with_keyword_matches(english, keyword_lists, {name: routes[topic] for name, topic in names.items()}, "text", max_rows)
+    topics = F.array(*(F.when(F.col(name), F.lit(topic)) for name, topic in names.items()))
+    return explode_values(found, ["id_str", "value"], topics, "topic").select("topic", "id_str", "value")

@@ -20,7 +20,7 @@ def subject_posts(messages: DataFrame, keyword_lists: DataFrame, list_name: str
         "topic", "partition", "offset", F.col("post.id_str").alias("id_str"), F.col("post.user.screen_name").alias("author"),
         F.col("post.retweeted_status.user.screen_name").alias("reposted"), po.post_text().alias("text"),
         F.col("post.entities.urls.expanded_url").alias("expanded_url"))
-    flagged = keyword_flag(parsed, keyword_lists, list_name, keys=["topic", "partition", "offset"])
+    flagged = keyword_flag(parsed, keyword_lists, list_name)
     return flagged.where("label = 1").select("id_str", "author", "reposted", links_of_post().alias("links"))
 
 

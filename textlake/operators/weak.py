@@ -20,9 +20,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlake.functions.dictionaries import padded_phrases
+from textlake.functions.dictionaries import MAX_DICTIONARY_ROWS
 from textlake.functions.text import WS, adjacent_pairs, strip_ws
-from textlake.operators.keywords import keyword_match
+from textlake.operators.keywords import with_keyword_matches
 
 # Word pairs of the broken-phrase rules: the rule votes 0 when an adjacent
 # word pair holds the first word but not the second.
@@ -54,21 +54,19 @@ def broken_phrase_vote(pairs: Column, first: str, second: str) -> Column:
     return F.when(hit, 0).otherwise(ABSTAIN)
 
 
-def rule_votes(df: DataFrame, keyword_lists: DataFrame, text: str = "text") -> DataFrame:
+def rule_votes(df: DataFrame, keyword_lists: DataFrame, text: str = "text", max_rows: int = MAX_DICTIONARY_ROWS) -> DataFrame:
     """Add ``votes``: the eight rule votes in the order of ``RULES``."""
-    positive = keyword_match(text, padded_phrases(keyword_lists, "positive"))
-    decoy = keyword_match(text, padded_phrases(keyword_lists, "decoy"))
+    found = with_keyword_matches(df, keyword_lists, {"_pos": ("positive",), "_decoy": ("decoy",)}, text, max_rows)
     words = F.split(strip_ws(F.coalesce(F.col(text), F.lit(""))), f"{WS}+")
     # Intermediate values are columns of their own so that no rule recomputes them.
-    staged = df.withColumn("_pairs", adjacent_pairs(words)).withColumn("_pos", positive)
-    pairs = F.col("_pairs")
-    positive = F.col("_pos")
+    staged = found.withColumn("_pairs", adjacent_pairs(words))
+    pairs, positive, decoy = F.col("_pairs"), F.col("_pos"), F.col("_decoy")
     votes = [
         F.when(positive, 1).otherwise(ABSTAIN),
         F.when(decoy & ~positive, 0).otherwise(ABSTAIN),
         *[broken_phrase_vote(pairs, a, b) for a, b in BROKEN_PAIRS],
     ]
-    return staged.withColumn("votes", F.array(*[v.cast("int") for v in votes])).drop("_pairs", "_pos")
+    return staged.withColumn("votes", F.array(*[v.cast("int") for v in votes])).drop("_pairs", "_pos", "_decoy")
 
 
 def rule_summary(votes: DataFrame) -> DataFrame:

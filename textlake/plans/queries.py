@@ -68,7 +68,7 @@ def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagged_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated dataset with keyword labels."""
-    return kw.keyword_flag(dataset(spark, data_dir), keyword_lists(spark, data_dir), keys=["hash"])
+    return kw.keyword_flag(dataset(spark, data_dir), keyword_lists(spark, data_dir))
 
 
 def hand_pairs(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:
@@ -136,7 +136,7 @@ def post_pagination(spark: SparkSession, data_dir: str, topic: str = "mixed_post
 
 def keyword_flag(spark: SparkSession, data_dir: str, list_name: str = "positive") -> DataFrame:
     """Every stored post flagged 1 when it holds a phrase of the keyword list, else 0."""
-    flagged = kw.keyword_flag(bronze(spark, data_dir), keyword_lists(spark, data_dir), list_name, keys=MESSAGE_KEYS)
+    flagged = kw.keyword_flag(bronze(spark, data_dir), keyword_lists(spark, data_dir), list_name)
     return flagged.select("topic", "id_str", "text", "label")
 
 
@@ -429,7 +429,7 @@ def sentiment_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_last_per_label(spark: SparkSession, data_dir: str, topic: str = "mixed_posts") -> DataFrame:
     """Each post's last entity of every label."""
-    posts = bronze(spark, data_dir, topic).select("id_str", "text", nlp.Gazetteer(lexicon(spark, data_dir)).matches(F.col("text")).alias("found"))
+    posts = nlp.Gazetteer(lexicon(spark, data_dir)).find(bronze(spark, data_dir, topic).select("id_str", "text"))
     return explode_values(posts, ["id_str", "text"], nlp.last_per_label(F.col("found")), "e").select("id_str", "text", "e.ner", "e.word")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textlake.config import run_folder
-from textlake.functions.dictionaries import bounded_rows, lemma_map, stop_set
+from textlake.functions.dictionaries import MAX_DICTIONARY_ROWS, bounded_rows, lemma_map, stop_set
 from textlake.functions.text import found_links, hashtags
 from textlake.models import clustering as cl
 from textlake.models import external as ex
@@ -135,18 +135,19 @@ def raw_post_collection(spark: SparkSession, data_dir: str, n: int = 50000, run:
 
 
 def entity_stream(spark: SparkSession, data_dir: str, topic: str = "mixed_posts", trigger: str | None = None,
-                  available_now: bool = True, root: str | None = None) -> DataFrame:
+                  available_now: bool = True, root: str | None = None, max_rows: int = MAX_DICTIONARY_ROWS) -> DataFrame:
     """Bronze posts of a feed with one row per gazetteer entity, appended by a checkpointed stream."""
     root = run_folder(spark, "entities", root)
-    lex = Q.lexicon(spark, data_dir)
     bronze = sj.post_stream(post_messages_stream(spark, data_dir), topic)
     cols = ["id_str", "created_at", "source", "text", "hash"]
-    g = nlp.Gazetteer(lex)
-    ents = explode_values(bronze, cols, g.matches(F.col("text")), "e").select(
-        *cols, F.struct(F.col("e.ner").alias("ner"), F.col("e.word").alias("word")).alias("ner")
-    )
-    sj.finish(sj.append_parquet(ents, f"{root}/entities", f"{root}/checkpoint", trigger, available_now))
-    return spark.read.parquet(f"{root}/entities")
+    names = nlp.Gazetteer(Q.lexicon(spark, data_dir), max_rows)
+
+    def entities_of(batch: DataFrame) -> DataFrame:
+        found = explode_values(names.find(batch.select(*cols)), cols, F.col("found"), "e")
+        return found.select(*cols, F.struct("e.ner", "e.word").alias("ner"))
+
+    sj.finish(sj.idempotent_append(bronze, f"{root}/entities", f"{root}/checkpoint", trigger, available_now, entities_of))
+    return spark.read.parquet(f"{root}/entities").drop("batch_id")
 
 
 # ---------------------------------------------------------------------------

@@ -89,16 +89,16 @@ def for_each_batch(df: DataFrame, write: Callable[[DataFrame, int], None], check
     return _trigger(w, trigger, available_now).start()
 
 
-def idempotent_append(df: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
-                      available_now: bool = False) -> StreamingQuery:
-    """Append each micro-batch under its own batch folder, replacing it on retry.
+def idempotent_append(df: DataFrame, path: str, checkpoint: str, trigger: str | None = None, available_now: bool = False,
+                      change: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> StreamingQuery:
+    """Append each micro-batch, as ``change`` returns it, under its own batch folder, replacing it on retry.
 
     ``foreachBatch`` is at-least-once; writing batch ``b`` to
     ``path/batch_id=b`` in overwrite mode makes a retried batch replace its
     earlier attempt instead of adding rows.
     """
     def write(batch: DataFrame, batch_id: int):
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        change(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     w = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger, available_now).start()
