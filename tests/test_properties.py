@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from textlake.operators import datasets as ds
+from textlake.operators import features as fe
 from textlake.operators import hashtags as ht
 from textlake.operators import skew as sk
 from textlake.plans import queries as Q
@@ -93,7 +96,6 @@ def test_bounded_state_top_hashtags_respect_error_bound(spark):
 
 
 def test_join_lookups_equal_task_literals(spark, small):
-    from textlake.operators import features as fe
     from textlake.operators import nlp
 
     lex = Q.lexicon(spark, small)
@@ -109,20 +111,31 @@ def test_join_lookups_equal_task_literals(spark, small):
     assert w1 == w2
 
 
-def test_similarity_by_join_equals_task_literals(spark, small):
-    from textlake.functions.dictionaries import lemma_map
-    from textlake.operators import vectors as vec
+def test_similarity_matches_plain_python(spark, small):
+    lemmas = {r.term: r.lemma for r in Q.lexicon(spark, small).where("lemma is not null").collect()}
+    vectors = {r.term: np.array(r.vector, float) for r in spark.read.parquet(f"{small}/word_vectors.parquet").collect()}
 
-    lex = Q.lexicon(spark, small)
-    wv = spark.read.parquet(f"{small}/word_vectors.parquet")
-    docs = Q.dataset(spark, small)
-    a = {r.id_str: r.similarity for r in vec.text_similarity(docs, wv, lemma_map(lex), "machine learning models")
-         .collect()}
-    b = {r.id_str: r.similarity for r in vec.text_similarity_by_join(docs, wv, lex,
-                                                                      "machine learning models", ["hash"]).collect()}
-    assert a.keys() == b.keys()
-    for k in a:
-        assert (a[k] is None and b[k] is None) or abs(a[k] - b[k]) < 1e-12
+    def mean(text: str):
+        words = [lemmas.get(w, w) for w in re.findall(r"[^\W\d_]+", text.lower())]
+        found = [vectors[w] for w in words if w in vectors]
+        return np.mean(found, axis=0) if found else None
+
+    query = mean("machine learning models")
+    texts = {r.id_str: r.text for r in Q.dataset(spark, small).collect()}
+    got = {r.id_str: r.similarity for r in Q.text_similarity(spark, small).collect()}
+    assert got.keys() == texts.keys()
+    for key, text in texts.items():
+        m = mean(text)
+        assert got[key] is None if m is None else abs(got[key] - m @ query / np.linalg.norm(m) / np.linalg.norm(query)) < 1e-9
+    assert sum(v is not None for v in got.values()) > len(got) / 2
+
+
+def test_padded_sequences_match_plain_python(spark):
+    texts = ["b a a", "", "c b a", "a " * 9, "d"]
+    words = spark.createDataFrame([(i, t.split()) for i, t in enumerate(texts)], "k int, words array<string>")
+    got = {r.k: r.ids for r in fe.padded_sequences(words, ["k"], 5, 4).collect()}
+    # Of the vocabulary's ids 2 to 4, a, b and c have one each; d is unknown.
+    assert got == {0: [3, 2, 2, 0], 1: [0] * 4, 2: [4, 3, 2, 0], 3: [2] * 4, 4: [1, 0, 0, 0]}
 
 
 def test_topic_terms_by_join_equal_task_literals(spark, small):

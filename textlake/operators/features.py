@@ -1,9 +1,8 @@
 """Text features: TF-IDF weights, n-gram count vectors and padded id sequences.
 
 Vocabularies are ranked by corpus frequency with ties broken by term, so a
-fit is repeatable.  When a vocabulary is bounded (``max_features``) it is
-shipped to the tasks as a map literal and the per-document work is row-local;
-an unbounded vocabulary stays a distributed table joined on the term, with
+fit is repeatable.  A vocabulary is a table joined on the term: Spark sends it
+to the tasks as a hash table when it is small, and otherwise shuffles, with
 adaptive execution splitting the partitions of very common terms.
 """
 
@@ -11,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlake.functions.dictionaries import (
@@ -20,7 +19,6 @@ from textlake.functions.dictionaries import (
     bounded_rows,
     drop_stop,
     join_token_lookup,
-    map_literal,
     stop_set,
     stop_terms,
 )
@@ -56,11 +54,15 @@ def term_counts(docs: DataFrame, keys: list[str], terms: str = "terms") -> DataF
     return exploded.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def top_vocabulary(tf: DataFrame, max_features: int) -> list[str]:
-    """The ``max_features`` terms with the largest total count, ties by term."""
-    totals = tf.groupBy("term").agg(F.sum("tf").alias("total"))
-    top = totals.orderBy(F.col("total").desc(), F.col("term")).limit(max_features)
-    return [r[0] for r in bounded_rows(top.select("term"), "vocabulary", max_features)]
+def top_vocabulary(tf: DataFrame, max_features: int) -> DataFrame:
+    """The ``max_features`` terms with the largest total count, ties by term: term, total, docs."""
+    totals = tf.groupBy("term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("docs"))
+    return totals.orderBy(F.col("total").desc(), F.col("term")).limit(max_features)
+
+
+def sent_if_small(vocab: DataFrame, rows: int) -> DataFrame:
+    """Mark a vocabulary of at most ``rows`` rows to be sent to all tasks if that is few enough."""
+    return F.broadcast(vocab) if rows <= MAX_DICTIONARY_ROWS else vocab
 
 
 def with_doc_tokens(docs: DataFrame, lexicon: DataFrame, keys: list[str], text: str = "text",
@@ -90,19 +92,19 @@ def tfidf(docs: DataFrame, lexicon: DataFrame, keys: list[str] = ("hash",), text
     n = docs.count()
     with_terms = with_doc_tokens(docs, lexicon, list(keys), text, "terms", max_rows)
     tf = term_counts(with_terms, list(keys))
-    if max_features is not None:
-        vocab = top_vocabulary(tf, max_features)
-        keep = map_literal(vocab, list(range(len(vocab))), "string", "int")
-        tf = tf.where(F.map_contains_key(keep, F.col("term")))
-    df_t = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = df_t.select("term", (F.log((1.0 + n) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
+    if max_features is None:
+        vocab = tf.groupBy("term").agg(F.count(F.lit(1)).alias("docs"))
+    else:
+        vocab = sent_if_small(top_vocabulary(tf, max_features), max_features)
+    # The join leaves only terms of the vocabulary.
+    idf = vocab.select("term", (F.log((1.0 + n) / (1.0 + F.col("docs"))) + 1.0).alias("idf"))
     raw = tf.join(idf, "term").select(*keys, "term", (F.col("tf") * F.col("idf")).alias("w"))
     norms = raw.groupBy(*keys).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
     return raw.join(norms, list(keys)).select(*keys, "term", (F.col("w") / F.col("norm")).alias("weight"))
 
 
 def tfidf_features(docs: DataFrame, lexicon: DataFrame, keys: list[str] = ("hash",), text: str = "text",
-                   max_features: int = 4096) -> tuple[DataFrame, list[str]]:
+                   max_features: int = 4096, max_rows: int = MAX_DICTIONARY_ROWS) -> tuple[DataFrame, list[str]]:
     """Sparse TF-IDF ML vectors (``features``) over the ``max_features`` most frequent terms.
 
     The same weights as ``tfidf`` with the same ``max_features``, computed by
@@ -113,19 +115,12 @@ def tfidf_features(docs: DataFrame, lexicon: DataFrame, keys: list[str] = ("hash
     from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
     from pyspark.ml.linalg import Vectors
 
-    stops = stop_set(lexicon)
-    # Tokens feed four passes (count, vocabulary, document frequencies, vectors): keep them.
-    with_terms = docs.select(*keys, doc_tokens(text, stops).alias("terms")).persist()
+    # Tokens feed three passes (count, vocabulary, vectors): keep them.
+    with_terms = with_doc_tokens(docs, lexicon, list(keys), text, "terms", max_rows).persist()
     n = with_terms.count()
-    tf = term_counts(with_terms, list(keys))
-    vocab = top_vocabulary(tf, max_features)
-    keep = map_literal(vocab, list(range(len(vocab))), "string", "int")
-    df_rows = bounded_rows(
-        tf.where(F.map_contains_key(keep, F.col("term"))).groupBy("term").agg(F.count(F.lit(1)).alias("df")),
-        "document frequencies", max_features,
-    )
-    df_of = {r["term"]: r["df"] for r in df_rows}
-    idf = [math.log((1.0 + n) / (1.0 + df_of[t])) + 1.0 for t in vocab]
+    rows = bounded_rows(top_vocabulary(term_counts(with_terms, list(keys)), max_features), "vocabulary", max_features)
+    vocab = [r["term"] for r in rows]
+    idf = [math.log((1.0 + n) / (1.0 + r["docs"])) + 1.0 for r in rows]
     counts = CountVectorizerModel.from_vocabulary(vocab, inputCol="terms", outputCol="tf").transform(with_terms)
     weighted = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="tf", outputCol="raw").transform(counts)
     normed = Normalizer(p=2.0, inputCol="raw", outputCol="features").transform(weighted)
@@ -133,15 +128,13 @@ def tfidf_features(docs: DataFrame, lexicon: DataFrame, keys: list[str] = ("hash
 
 
 def count_vectors(docs: DataFrame, lexicon: DataFrame, keys: list[str] = ("hash",), text: str = "text",
-                  ngram: tuple[int, int] = (2, 2), max_features: int = 48) -> DataFrame:
+                  ngram: tuple[int, int] = (2, 2), max_features: int = 48, max_rows: int = MAX_DICTIONARY_ROWS) -> DataFrame:
     """Counts of the ``max_features`` most frequent n-grams per document."""
-    stops = stop_set(lexicon)
     # Tokens are a column of their own, so the n-gram lambdas read them instead of re-tokenising.
-    tokens = docs.select(*keys, doc_tokens(text, stops).alias("_tokens"))
+    tokens = with_doc_tokens(docs, lexicon, list(keys), text, "_tokens", max_rows)
     tf = term_counts(tokens.select(*keys, ngram_range(F.col("_tokens"), *ngram).alias("terms")), list(keys))
-    vocab = top_vocabulary(tf, max_features)
-    keep = map_literal(vocab, list(range(len(vocab))), "string", "int")
-    return tf.where(F.map_contains_key(keep, F.col("term"))).select(*keys, "term", F.col("tf").alias("count"))
+    vocab = sent_if_small(top_vocabulary(tf, max_features).select("term"), max_features)
+    return tf.join(vocab, "term").select(*keys, "term", F.col("tf").alias("count"))
 
 
 def sequence_words(text: Column | str) -> Column:
@@ -151,20 +144,23 @@ def sequence_words(text: Column | str) -> Column:
     return F.filter(F.split(spaced, " "), lambda w: w != "")
 
 
-def sequence_vocabulary(words: DataFrame, num_words: int = 8000) -> list[str]:
-    """Words of rank 0 .. num_words - 3 (ids 2 .. num_words - 1), by count then word."""
+def sequence_vocabulary(words: DataFrame, num_words: int = 8000) -> DataFrame:
+    """Words of rank 0 .. num_words - 3 by count then word, with their ids 2 .. num_words - 1: w, id."""
     counts = explode_values(words, [], F.col("words"), "w").groupBy("w").agg(F.count(F.lit(1)).alias("c"))
     top = counts.orderBy(F.col("c").desc(), F.col("w")).limit(max(0, num_words - 2))
-    return [r[0] for r in bounded_rows(top.select("w"), "sequence vocabulary", num_words)]
+    return top.select("w", (F.row_number().over(Window.orderBy(F.col("c").desc(), F.col("w"))) + 1).alias("id"))
 
 
-def padded_ids(words: Column, vocab: list[str], length: int = 128) -> Column:
-    """Word ids (unknown 1), the last ``length`` kept, zeros added at the end."""
-    index = map_literal(vocab, list(range(2, len(vocab) + 2)), "string", "int")
-    ids = F.transform(words, lambda w: F.coalesce(F.try_element_at(index, w), F.lit(1)))
-    n = F.size(ids)
-    tail = F.when(n > length, F.slice(ids, -length, length)).otherwise(ids)
-    pad = F.array_repeat(F.lit(0), F.greatest(F.lit(length) - F.size(tail), F.lit(0)))
-    return F.concat(tail, pad)
-
+def padded_sequences(words: DataFrame, keys: list[str], num_words: int = 8000, length: int = 128) -> DataFrame:
+    """``keys`` and ``ids``: word ids (unknown 1), the last ``length`` kept, zeros added at the end.
 
+    ``words`` has an array column ``words`` and is unique on ``keys``.  The
+    vocabulary counts all words; only those kept are looked up, by a join.
+    """
+    vocab = sent_if_small(sequence_vocabulary(words, num_words), num_words)
+    kept = F.when(F.size("words") > length, F.slice("words", -length, length)).otherwise(F.col("words"))
+    each = words.select(*keys, F.posexplode_outer(kept).alias("_at", "w"))
+    item = F.when(F.col("w").isNotNull(), F.struct("_at", F.coalesce("id", F.lit(1)).alias("id")))
+    found = each.join(vocab, "w", "left").groupBy(*keys).agg(F.array_sort(F.collect_list(item)).alias("_items"))
+    ids = F.transform("_items", lambda x: x["id"])
+    return found.select(*keys, F.concat(ids, F.array_repeat(F.lit(0), F.lit(length) - F.size("_items"))).alias("ids"))

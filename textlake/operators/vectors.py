@@ -1,28 +1,19 @@
 """Word-vector operators: text similarity to a query and vector analogies.
 
-The vector table is a bounded dictionary shipped as a map literal; means,
-dot products and norms are array expressions in double precision.
+Words are joined to the vector table; dot products and norms are array
+expressions in double precision.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textlake.functions.dictionaries import bounded_rows, lemmatise, map_literal
+from textlake.functions.dictionaries import bounded_rows, lemma_terms
 from textlake.functions.text import letter_tokens
-
-
-def vector_map(word_vectors: DataFrame) -> tuple[Column, int]:
-    """Map literal term -> vector (double precision) and the vector length."""
-    rows = bounded_rows(word_vectors.select("term", "vector"), "word vectors")
-    dims = len(rows[0][1]) if rows else 0
-    return map_literal([r[0] for r in rows], [[float(x) for x in r[1]] for r in rows], "string",
-                       "array<double>"), dims
-
-
-def add(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: x + y)
+from textlake.operators.common import explode_values
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -39,44 +30,32 @@ def cosine(a: Column, b: Column) -> Column:
     return F.when(a.isNotNull() & b.isNotNull() & (na > 0) & (nb > 0), dot(a, b) / (na * nb))
 
 
-def token_vectors(text: Column, vectors: Column, lemmas: Column) -> Column:
-    """Vectors of a text's lower-cased, lemmatised letter tokens that have one."""
-    return F.filter(
-        F.transform(lemmatise(letter_tokens(F.coalesce(text, F.lit(""))), lemmas),
-                    lambda t: F.try_element_at(vectors, t)),
-        lambda v: v.isNotNull(),
-    )
-
-
-def mean_of(found: Column, dims: int) -> Column:
-    """Element-wise mean of an array of vectors (null when empty)."""
-    zero = F.array_repeat(F.lit(0.0), dims)
-    total = F.aggregate(found, zero, add)
-    n = F.size(found)
-    return F.when(n > 0, F.transform(total, lambda x: x / n))
+def mean_vectors(df: DataFrame, word_vectors: DataFrame, lexicon: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
+    """``keys`` and ``mean``: the mean vector of a text's lower-cased, lemmatised letter tokens (null if none has one).
 
-
-def mean_vector(text: Column, vectors: Column, lemmas: Column, dims: int) -> Column:
-    """Mean vector of a text's lower-cased, lemmatised letter tokens that have one."""
-    return mean_of(token_vectors(text, vectors, lemmas), dims)
+    Words are joined to lemmas and vectors, so each is one look-up however
+    many there are.  Vectors are added up before the shuffle: one sum for each
+    text leaves a task.  Of a term's repeated entries the smallest counts.
+    """
+    lemmas = lemma_terms(lexicon).groupBy("term").agg(F.min("lemma").alias("lemma"))
+    vectors = word_vectors.groupBy(F.col("term").alias("word")).agg(F.min("vector").alias("vector"))
+    words = explode_values(df, keys, letter_tokens(F.col(text)), "term").join(lemmas, "term", "left")
+    found = words.select(*keys, F.coalesce("lemma", "term").alias("word")).join(vectors.where(F.col("vector").isNotNull()), "word")
+    means = found.groupBy(*keys).agg(Summarizer.mean(array_to_vector("vector")).alias("mean"))
+    return means.withColumn("mean", vector_to_array("mean"))
 
 
-def text_similarity(df: DataFrame, word_vectors: DataFrame, lemmas: Column, query: str,
-                    text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add ``similarity``: cosine of the text's mean vector with the query's.
+def text_similarity(df: DataFrame, word_vectors: DataFrame, lexicon: DataFrame, query: str, keys: list[str],
+                    text: str = "text") -> DataFrame:
+    """``keys`` and ``similarity``: cosine of the text's mean vector with the query's (null without one).
 
-    For a vector table small enough to ship with the tasks; see
-    ``text_similarity_by_join`` for larger ones.
+    Rows must be unique on ``keys``, which may not be null.
     """
-    vectors, dims = vector_map(word_vectors)
-    # The query's vector is computed once, by the same expression, and shipped as a literal.
-    one = df.sparkSession.range(1).select(mean_vector(F.lit(query), vectors, lemmas, dims).alias("q")).first()["q"]
-    q = F.lit(None).cast("array<double>") if one is None else F.array(*[F.lit(float(x)) for x in one])
-    keep = keep or ["id_str"]
-    # Each step is its own column so that no array expression is evaluated twice per row.
-    step = df.select(*keep, token_vectors(F.col(text), vectors, lemmas).alias("_found"))
-    step = step.select(*keep, mean_of(F.col("_found"), dims).alias("_mean"))
-    return step.select(*keep, cosine(F.col("_mean"), q).alias("similarity"))
+    asked = df.sparkSession.createDataFrame([(0, query)], f"_query int, `{text}` string")
+    one = mean_vectors(asked, word_vectors, lexicon, ["_query"], text).first()
+    q = F.lit(None).cast("array<double>") if one is None else F.array(*map(F.lit, one["mean"]))
+    means = mean_vectors(df, word_vectors, lexicon, keys, text).select(*keys, cosine(F.col("mean"), q).alias("similarity"))
+    return df.select(*keys).join(means, keys, "left")
 
 
 def analogy(word_vectors: DataFrame, a: str, b: str, c: str, n: int = 10) -> DataFrame:
@@ -95,31 +74,3 @@ def analogy(word_vectors: DataFrame, a: str, b: str, c: str, n: int = 10) -> Dat
     top = scored.orderBy(F.col("cosine").desc(), F.col("term")).limit(n)
     w = Window.orderBy(F.col("cosine").desc(), F.col("term"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "term", "cosine")
-
-
-def text_similarity_by_join(df: DataFrame, word_vectors: DataFrame, lexicon: DataFrame, query: str, keys: list[str],
-                            text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """``text_similarity`` for vector tables too large to ship with the tasks.
-
-    Lemmas and vectors are joined to the exploded tokens (rows must be unique
-    on ``keys``); the mean and the cosine stay row-local.  The query's vector
-    is computed the same way on a one-row table.
-    """
-    from textlake.functions.dictionaries import join_token_lookup, lemma_terms
-
-    keep = keep or ["id_str"]
-    table = word_vectors.select("term", F.transform("vector", lambda x: x.cast("double")).alias("vector"))
-    dims = len(word_vectors.select("vector").first()[0] or [])
-
-    def means(frame: DataFrame, row_keys: list[str]) -> DataFrame:
-        tokens = letter_tokens(F.coalesce(F.col(text), F.lit("")))
-        lem = join_token_lookup(frame, row_keys, tokens, lemma_terms(lexicon), "term", "lemma", "_lemmas",
-                                default_token=True)
-        vec = join_token_lookup(lem, row_keys, F.col("_lemmas"), table, "term", "vector", "_vectors")
-        found = F.filter("_vectors", lambda v: v.isNotNull())
-        return vec.withColumn("_mean", mean_of(found, dims))
-
-    spark = df.sparkSession
-    one = means(spark.createDataFrame([(0, query)], f"_k int, {text} string"), ["_k"]).first()["_mean"]
-    q = F.lit(None).cast("array<double>") if one is None else F.array(*[F.lit(float(x)) for x in one])
-    return means(df, keys).select(*keep, cosine(F.col("_mean"), q).alias("similarity"))

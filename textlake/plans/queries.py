@@ -323,22 +323,15 @@ def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def padded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed-length word-id sequences over a frequency-ranked vocabulary (unknown 1, padded with 0)."""
-    words = dataset(spark, data_dir).select("id_str", fe.sequence_words("text").alias("words"))
-    vocab = fe.sequence_vocabulary(words, 8000)
-    return words.select("id_str", fe.padded_ids(F.col("words"), vocab, 128).alias("ids"))
+    words = dataset(spark, data_dir).select("hash", "id_str", fe.sequence_words("text").alias("words"))
+    return fe.padded_sequences(words, ["hash", "id_str"], 8000, 128).select("id_str", "ids")
 
 
 def text_similarity(spark: SparkSession, data_dir: str, query: str = "machine learning models") -> DataFrame:
     """Cosine similarity of every dataset text's mean word vector to a query text's."""
-    from textlake.functions.dictionaries import DictionaryTooLarge, lemma_map
-
-    lex = lexicon(spark, data_dir)
     vectors = read_table(spark, data_dir, "word_vectors")
-    docs = dataset(spark, data_dir)
-    try:
-        return vec.text_similarity(docs, vectors, lemma_map(lex), query)
-    except DictionaryTooLarge:
-        return vec.text_similarity_by_join(docs, vectors, lex, query, ["hash"])
+    return vec.text_similarity(dataset(spark, data_dir), vectors, lexicon(spark, data_dir), query, ["hash", "id_str"]) \
+        .select("id_str", "similarity")
 
 
 def vector_analogy(spark: SparkSession, data_dir: str, a: str = "happy", b: str = "good", c: str = "bad") -> DataFrame:
