@@ -8,7 +8,6 @@ subtracting the projected mean (Spark's PCA does not centre its output).
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,12 +55,14 @@ def pca_projection(features: DataFrame, k: int = 2) -> DataFrame:
     from textlake.functions.dictionaries import array_literal
 
     axes, _ = principal_axes(features, k)
-    arr = vector_to_array(F.col("features"))
+    # The parts of a vector: sparse ones (type 0) list the places of their values, which alone are multiplied.
+    v = F.unwrap_udt("features")
+    places = F.when(v["type"] == 0, v["indices"]).when(F.size(v["values"]) > 0, F.sequence(F.lit(0), F.size(v["values"]) - 1))
     out = features
     names = ["_x", "_y"][:k]
     for i, name in enumerate(names):
         axis = array_literal([float(x) for x in axes[:, i]], "double")
-        dot = F.aggregate(F.zip_with(arr, axis, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+        dot = F.aggregate(F.zip_with(places, v["values"], lambda i, x: x * F.get(axis, i)), F.lit(0.0), lambda total, x: total + x)
         out = out.withColumn(name, dot)
     out = out.persist()
     means = out.agg(*[F.avg(n) for n in names]).first()

@@ -15,17 +15,24 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlake.operators.nlp import headline_terms, headline_tokens
+from textlake.functions.dictionaries import MAX_DICTIONARY_ROWS
+from textlake.operators.nlp import headline_terms, with_headline_tokens
 
 
-def with_terms(articles: DataFrame, stops, lemmas, text: str = "headline") -> DataFrame:
-    rows = articles.where(F.col(text).isNotNull()).withColumn("_tokens", headline_tokens(F.col(text), stops, lemmas))
+def with_terms(articles: DataFrame, lexicon: DataFrame, keys: list[str], text: str = "headline",
+               max_rows: int = MAX_DICTIONARY_ROWS) -> DataFrame:
+    """Articles that have a headline, with its ``terms``; rows are unique on ``keys``, and no stream."""
+    rows = with_headline_tokens(articles.where(F.col(text).isNotNull()), lexicon, text, "_tokens", keys, max_rows)
     return rows.withColumn("terms", headline_terms(F.col("_tokens"))).drop("_tokens")
 
 
 def fit_topics(docs: DataFrame, k: int = 10, max_iter: int = 100, seed: int = 1,
-               vocab_size: int = 1 << 20) -> PipelineModel | None:
-    """Vocabulary and online LDA in one pipeline model; None when there is no input."""
+               vocab_size: int = (1 << 31) - 1) -> PipelineModel | None:
+    """Vocabulary and online LDA in one pipeline model; None when there is no input.
+
+    The vocabulary holds every term unless ``vocab_size`` bounds it.  Spark's
+    driver keeps ``k`` weights for each term, about 80 MB for a million terms.
+    """
     if docs.limit(1).count() == 0:
         return None
     cv = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocab_size).fit(docs)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textlake.config import run_folder
-from textlake.functions.dictionaries import MAX_DICTIONARY_ROWS, bounded_rows, lemma_map, stop_set
+from textlake.functions.dictionaries import MAX_DICTIONARY_ROWS, bounded_rows
 from textlake.functions.text import found_links, hashtags
 from textlake.models import clustering as cl
 from textlake.models import external as ex
@@ -322,7 +322,7 @@ def ai_posts_page(spark: SparkSession, data_dir: str, topic: str = "mixed_posts"
 
 def _topic_model(spark: SparkSession, data_dir: str, root: str):
     lex = Q.lexicon(spark, data_dir)
-    docs = tp.with_terms(Q.articles(spark, data_dir), stop_set(lex), lemma_map(lex))
+    docs = tp.with_terms(Q.articles(spark, data_dir, keep=Q.MESSAGE_KEYS), lex, Q.MESSAGE_KEYS)
     model = tp.fit_topics(docs)
     if model is None:
         return None, None
@@ -353,10 +353,13 @@ def topic_stream_score(spark: SparkSession, data_dir: str, trigger: str = "60 se
         return spark.createDataFrame([], ", ".join(
             [f"{f.name} {f.dataType.simpleString()}" for f in ar.ARTICLE_SCHEMA.fields]) + ", topic_predict int")
     lex = Q.lexicon(spark, data_dir)
-    stream = tp.with_terms(ar.parse_articles(article_messages_stream(spark, data_dir)), stop_set(lex), lemma_map(lex))
-    scored = tp.predict_topic(model, stream).select(*ar.ARTICLE_FIELDS, "topic_predict")
-    sj.finish(sj.append_parquet(scored, f"{root}/model_result", f"{root}/checkpoint", trigger, available_now))
-    return spark.read.parquet(f"{root}/model_result")
+    stream = ar.parse_articles(article_messages_stream(spark, data_dir), keep=Q.MESSAGE_KEYS)
+
+    def scored(batch: DataFrame) -> DataFrame:
+        return tp.predict_topic(model, tp.with_terms(batch, lex, Q.MESSAGE_KEYS)).select(*ar.ARTICLE_FIELDS, "topic_predict")
+
+    sj.finish(sj.idempotent_append(stream, f"{root}/model_result", f"{root}/checkpoint", trigger, available_now, scored))
+    return spark.read.parquet(f"{root}/model_result").drop("batch_id")
 
 
 def model_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
