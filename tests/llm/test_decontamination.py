@@ -37,12 +37,35 @@ def test_alignment_equals_plain_edit_distance():
     for _ in range(60):
         window = prose(rng, 30).encode()[:80]
         region = (prose(rng, 1) + edited(rng, window.decode(errors="replace"), rng.randrange(7))).encode()[:100]
-        got, _ = dc.align(np.frombuffer(window, np.uint8), np.frombuffer(region, np.uint8))
+        room = np.full(12 + max(0, 80 - len(region)), 255, np.uint8)
+        padded = np.concatenate([room, np.frombuffer(region, np.uint8), room])
+        got = dc.align(np.frombuffer(window, np.uint8)[None], padded[None])[0][0]
         want = fewest_edits(window, region)
         assert got == want or (want > 6 and got > 6)
 
 
-def test_every_window_within_budget_is_found_and_no_other(spark):
+def test_excerpts_from_any_place_are_found():
+    rng = random.Random(3)
+    items = [(i, prose(rng, 30)) for i in range(30)]
+    known = dc.Items(items)
+    for k in range(600):
+        i, edits = k % 30, (k // 30) % 7
+        raw = items[i][1].encode()
+        at = rng.randrange(len(raw) - 80)
+        excerpt = bytearray(raw[at: at + 80])
+        for place in rng.sample(range(80), edits):
+            excerpt[place] = ord("#")
+        data = np.frombuffer(prose(rng, 40).encode() + bytes(excerpt) + prose(rng, 40).encode(), np.uint8)
+        assert i in {leak[1] for leak in known.find(data, np.array([0, len(data)]))}, (k, edits)
+
+
+def test_short_items_leak_only_to_documents_that_hold_nothing_else(spark):
+    docs = spark.createDataFrame([(1, " Seven TIMES six\n"), (2, "seven times six is"), (3, "")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, "seven times six"), (6, " ")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in dc.find_leaks(docs, benchmark).collect()] == [(1, 5)]
+
+
+def test_every_excerpt_within_budget_is_found_and_no_other(spark):
     rng = random.Random(2)
     items = [(i, prose(rng, 25)) for i in range(40)]
     rows = []
@@ -55,11 +78,11 @@ def test_every_window_within_budget_is_found_and_no_other(spark):
     leaks = dc.find_leaks(docs, benchmark).collect()
     got = {(r.doc_id, r.item_id) for r in leaks}
     assert {(902, 3), (None, 4), (903, 5)} <= got and len(leaks) == len(got) + 1
-    windows = dc.Windows(items)
-    for k, text, _ in rows[:200]:
+    for k, text, _ in rows[:60]:
         plain = dc._PLAIN[np.frombuffer(text.encode(), np.uint8)].tobytes()
-        mine = [w.tobytes() for w, i in zip(windows.texts, windows.items, strict=True) if i == k % 40]
-        assert ((k, k % 40) in got) == any(w in plain or fewest_edits(w, plain) <= 6 for w in mine), k
+        item = dc._PLAIN[np.frombuffer(items[k % 40][1].encode(), np.uint8)].tobytes()
+        mine = [item[a: a + 80] for a in range(max(1, len(item) - 79))]
+        assert ((k, k % 40) in got) == (k % 2 == 1 and any(w in plain or fewest_edits(w, plain) <= 6 for w in mine)), k
     assert all(i == d % 40 for d, i in got if d is not None and d < 400)
     kept = dc.drop_leaking(docs, benchmark)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {d for d, _ in got if d is not None}

@@ -1,11 +1,11 @@
 """Find passages of benchmark items in documents, light edits included, by q-gram lemma filtering.
 
-Items are cut into overlapping windows.  If a window of ``m`` bytes occurs in a
-text with at most ``e`` edits, then at least ``m - q + 1 - e * q`` of its
-q-grams occur there too, on diagonals at most ``e`` apart.  So shared q-grams
-are counted in overlapping bands of diagonals, regions below the bound are
-dropped, and what remains is verified by banded alignment.  Letters A-Z count
-as lower case and every white space byte as a space.
+If an excerpt of ``m`` bytes of an item occurs in a text with at most ``e``
+edits, then at least ``m - q + 1 - e * q`` of its q-grams occur there too, on
+diagonals at most ``e`` apart.  So shared q-grams are counted in overlapping
+bands of diagonals, for excerpts from every place of an item; regions below the
+bound are dropped, and what remains is verified by banded alignment.  Letters
+A-Z count as lower case and every white space byte as a space.
 """
 
 from __future__ import annotations
@@ -21,10 +21,14 @@ from pyspark.sql import functions as F
 from textlake.llm import words
 
 Q = 8
-#: Bytes of a window, how far apart windows begin, and edits allowed for each byte of a window.
-WINDOW, STEP, EDITS = 80, 40, 0.08
-#: Shorter items are left out: too little text to tell a leak from chance.
+#: Bytes of an excerpt (the whole item, if shorter), and edits allowed for each of them.
+EXCERPT, EDITS = 80, 0.08
+#: Shorter items are too little text to tell a leak from chance, unless a document holds nothing else.
 SHORTEST = 40
+#: Diagonals of half a band.
+BAND = int(EXCERPT * EDITS) + 1
+#: Excerpts aligned at once.
+_TOGETHER = 64
 #: Bytes of items that one pass over the documents looks for; more items take more passes.
 ITEMS_AT_ONCE = 4 << 20
 _TABLE = 22
@@ -47,108 +51,138 @@ def _slot(grams: np.ndarray) -> np.ndarray:
     return ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _TABLE)).astype(np.int64)
 
 
-class Windows:
-    """Windows of some items with an index of their q-grams."""
+class Items:
+    """Benchmark items with an index of their q-grams."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items, self.texts = [], []
+        self.ids, self.short, texts = [], {}, []
         for item_id, text in items:
             data = _PLAIN[np.frombuffer((text or "").encode(), np.uint8)]
             if len(data) >= SHORTEST:
-                last = max(0, len(data) - WINDOW)
-                for at in sorted({*range(0, last, STEP), last}):
-                    self.items.append(item_id)
-                    self.texts.append(data[at: at + WINDOW])
-        lengths = np.array([len(t) for t in self.texts], np.int64)
-        self.edits = (lengths * EDITS).astype(np.int64)
-        self.least = np.maximum(1, lengths - Q + 1 - self.edits * Q)
-        grams = [_grams(t) for t in self.texts]
+                self.ids.append(item_id)
+                texts.append(data)
+            elif data.tobytes().strip():
+                self.short.setdefault(data.tobytes().strip(), []).append(item_id)
+        lengths = np.array([len(t) for t in texts], np.int64)
+        # Items lie so far apart that q-grams of two never meet on a diagonal within one excerpt.
+        self.starts = np.cumsum(lengths + 2 * EXCERPT) - lengths - 2 * EXCERPT
+        self.data = np.zeros(int((lengths + 2 * EXCERPT).sum()), np.uint8)
+        for start, t in zip(self.starts.tolist(), texts, strict=True):
+            self.data[start: start + len(t)] = t
+        self.size = np.minimum(lengths, EXCERPT)
+        self.last = self.starts + lengths - self.size  # where an item's last excerpt begins
+        self.edits = (self.size * EDITS).astype(np.int64)
+        self.least = np.maximum(1, self.size - Q + 1 - self.edits * Q)
+        grams = [_grams(t) for t in texts]
         every = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
         order = np.argsort(every, kind="stable")
         self.grams = every[order]
-        self.window = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.arange(len(g)) for g in grams])[order] if grams else order
+        self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
+        self.place = np.concatenate([s + np.arange(len(g)) for s, g in zip(self.starts, grams, strict=True)])[order] if grams else order
         self.present = np.zeros(1 << _TABLE, bool)
         self.present[_slot(self.grams)] = True
 
     def find(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-        """Leaks in texts that lie in a row: (text, item id, begin, end, edits), once for each text and item."""
-        if len(data) < Q or not self.texts:
-            return
+        """Leaks in texts that lie in a row: (text, item id, begin, end, edits), at least once for each text and item."""
         data = _PLAIN[data]
+        if self.short:
+            lengths = np.diff(offsets)
+            for text in np.flatnonzero((lengths > 0) & (lengths < SHORTEST)).tolist():
+                for item_id in self.short.get(data[offsets[text]: offsets[text + 1]].tobytes().strip(), []):
+                    yield text, item_id, 0, int(lengths[text]), 0
+        if len(data) < Q or not self.ids:
+            return
         grams = _grams(data)
         hit = self.present[_slot(grams)]
         for k in range(1, Q):
             cut = offsets[1:-1] - k
             hit[cut[(cut >= 0) & (cut < len(hit))]] = False
-        # Stretches with enough known q-grams for any window, on whatever diagonals.
-        reach = WINDOW + int(self.edits.max()) - Q + 1
+        # Stretches with enough known q-grams for any excerpt, on whatever diagonals.
+        reach = EXCERPT + int(self.edits.max()) - Q + 1
         total = np.concatenate([[0], np.cumsum(hit)])
         ends = np.minimum(np.arange(len(hit)) + reach, len(hit))
         dense = np.concatenate([[0], np.cumsum(total[ends] - total[:-1] >= self.least.min())])
         near = dense[1:] - dense[np.maximum(0, np.arange(len(hit)) - reach + 1)] > 0
         at = np.flatnonzero(hit & near)
-        for k in range(0, len(at), 1 << 16):  # a leak that falls on this border is seen by windows on either side
+        for k in range(0, len(at), 1 << 16):  # a leak that falls on this border is seen by one side or the other
             yield from self._verified(data, offsets, grams, at[max(0, k - 2 * reach): k + (1 << 16)])
 
     def _verified(self, data: np.ndarray, offsets: np.ndarray, grams: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         low, high = np.searchsorted(self.grams, grams[at]), np.searchsorted(self.grams, grams[at], "right")
         n = high - low
         which = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-        window = self.window[which]
-        diagonal = np.repeat(at, n) - self.place[which] + WINDOW
-        width = self.edits[window] + 1
-        band = diagonal // width
-        keys = np.concatenate([band, np.maximum(0, band - 1)]) * len(self.texts) + np.tile(window, 2)
-        keys, counts = np.unique(keys, return_counts=True)
-        keys = keys[counts >= self.least[keys % len(self.texts)]]
-        seen = set()
-        for key in keys.tolist():
-            band, w = divmod(key, len(self.texts))
-            e, m = int(self.edits[w]), len(self.texts[w])
-            first = band * (e + 1) - WINDOW
-            text = int(np.searchsorted(offsets, min(max(first + e + 1 + m // 2, 0), len(data) - 1), "right")) - 1
-            if (text, self.items[w]) in seen:
-                continue
-            begin = max(first - e, int(offsets[text]))
-            region = data[begin: min(first + 2 * (e + 1) + m + e, int(offsets[text + 1]))]
-            edits, end = align(self.texts[w], region)
-            if edits <= e:
-                seen.add((text, self.items[w]))
-                yield text, self.items[w], max(0, begin + end - m - int(offsets[text])), begin + end - int(offsets[text]), edits
-
-
-def align(window: np.ndarray, region: np.ndarray) -> tuple[int, int]:
-    """Fewest edits between ``window`` and any part of ``region``, and where that part ends.
-
-    Cells lie on the diagonals that the region leaves room for, and as many
-    more as the window may lose at its ends.
+        at, place, item = np.repeat(at, n), self.place[which], self.item[which]
+        band = (at - place + len(self.data)) // BAND + 1
+        # Each band holds the diagonals of two halves, so every q-gram is in two bands.
+        at, place, item, band = np.tile(at, 2), np.tile(place, 2), np.tile(item, 2), np.concatenate([band, band - 1])
+        key = band * (len(data) + 2 * EXCERPT) + at
+        order = np.argsort(key, kind="stable")
+        key, at, place, item, band = key[order], at[order], place[order], item[order], band[order]
+        count = np.searchsorted(key, key + self.size[item] + self.edits[item] - Q + 1) - np.arange(len(key))
+        dense = np.flatnonzero(count >= self.least[item])
+        # Most q-grams first: a whole leak is then proven by its first alignment.
+        text = np.searchsorted(offsets, at[dense], "right") - 1
+        dense = dense[np.lexsort([-count[dense], item[dense], text])]
+        text = np.searchsorted(offsets, at[dense], "right") - 1
+        borders = np.flatnonzero(np.diff(text, prepend=-1) | np.diff(item[dense], prepend=-1))
+        for first, stop in zip(borders.tolist(), [*borders[1:].tolist(), len(dense)], strict=True):
+            t, i, here = int(text[first]), int(item[dense[first]]), dense[first:stop]
+            leak = self._aligned(data, int(offsets[t]), int(offsets[t + 1]), i, place[here], band[here])
+            if leak:
+                yield t, self.ids[i], *leak
+
+    def _aligned(self, data: np.ndarray, begin: int, end: int, item: int, place: np.ndarray, band: np.ndarray) -> tuple[int, int, int] | None:
+        """The first excerpt of an item found in ``data[begin:end]``: begin and end in the text, edits.
+
+        An excerpt's first shared q-gram has at most ``e * q`` others before it
+        that edits broke, so excerpts begin that far before a q-gram or less.
+        """
+        m, e = int(self.size[item]), int(self.edits[item])
+        tried = np.zeros(0, np.int64)
+        for back in (np.zeros(1, np.int64), np.arange(e * Q + 1)):
+            starts = np.clip(place[:, None] - back, self.starts[item], self.last[item])
+            pairs, where = np.unique(band[:, None] * len(self.data) + starts, return_index=True)
+            pairs = np.setdiff1d(pairs[np.argsort(where)], tried, assume_unique=True)
+            tried = pairs
+            size = 1  # the likeliest alone, then many at once
+            while len(pairs):
+                bands, starts = np.divmod(pairs[:size], len(self.data))
+                pairs, size = pairs[size:], _TOGETHER
+                left = starts + (bands - 1) * BAND - len(self.data) - e
+                columns = left[:, None] + np.arange(m + 2 * BAND + 2 * e)
+                regions = np.where((columns >= begin) & (columns < end), data[np.clip(columns, 0, len(data) - 1)], 255)  # no text has byte 255
+                edits, ends = align(self.data[starts[:, None] + np.arange(m)], regions)
+                best = int(edits.argmin())
+                if edits[best] <= e:
+                    stop = min(int(left[best] + ends[best]), end) - begin
+                    return max(0, stop - m), stop, int(edits[best])
+        return None
+
+
+def align(excerpts: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest edits between each row of ``excerpts`` and any part of the same row of ``regions``, and where that part ends.
+
+    Only diagonals on which the whole excerpt lies inside the region count, so
+    regions need room for as many edits as matter on both sides.
     """
-    m, extra = len(window), int(len(window) * EDITS) + 1
-    width = max(0, len(region) - m) + 2 * extra + 1  # diagonals: column minus row, from -extra on
-    k = np.arange(width)
-    padded = np.full(m + width + extra, 255, np.uint8)  # no text has byte 255
-    padded[extra: extra + len(region)] = region
-    far = 1 << 20
-    row = np.where((k >= extra) & (k - extra <= len(region)), 0, far)
+    m = excerpts.shape[1]
+    k = np.arange(regions.shape[1] - m + 1, dtype=np.int32)  # diagonals: column minus row
+    row = np.zeros((len(excerpts), len(k)), np.int32)
     for i in range(m):
-        step = row + (padded[i: i + width] != window[i])
-        step[:-1] = np.minimum(step[:-1], row[1:] + 1)
-        column = k - extra + i + 1
-        step[(column < 0) | (column > len(region))] = far
-        row = np.minimum(np.minimum.accumulate(step - k) + k, far)
-        row[(column < 0) | (column > len(region))] = far
-    best = int(row.argmin())
-    return int(row[best]), best - extra + m
+        step = row + (regions[:, i: i + len(k)] != excerpts[:, i: i + 1])
+        step[:, :-1] = np.minimum(step[:, :-1], row[:, 1:] + 1)
+        row = np.minimum.accumulate(step - k, axis=1) + k
+    best = row.argmin(axis=1)
+    return row[np.arange(len(row)), best], best + m
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items that documents contain: doc_id, item_id, begin, end (bytes of the text), edits.
 
-    One row for each document row and item, at the first window verified.  An
-    item leaks if a window of 80 bytes, or the whole item if shorter, occurs
-    with at most 8 edits in 100 bytes.  Null and empty texts hold nothing;
-    items under 40 bytes aren't looked for.  Items are sent to tasks in blocks
+    One row for each document row and item, at the first excerpt verified.  An
+    item leaks if any 80 bytes of it, or the whole item if shorter, occur with
+    at most 8 edits in 100 bytes.  Items under 40 bytes leak only to documents
+    that hold nothing else.  Null and empty texts hold nothing.  Items are sent to tasks in blocks
     of 4 MB, each with a pass over the documents.
     """
     schema = "doc_id long, item_id long, begin long, end long, edits long"
@@ -159,14 +193,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         sent = docs.sparkSession.sparkContext.broadcast(items)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            windows = Windows(sent.value)
+            known = Items(sent.value)
             for b in batches:
                 data, offsets = words.raw(b.column(1))
                 ids, rows, row = b.column(0).to_pylist(), {}, 0
                 while row < len(ids):
                     stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + words.BLOCK, "right")) - 1)
                     at = offsets[row: stop + 1]
-                    for text, *leak in windows.find(data[at[0]: at[-1]], at - at[0]):
+                    for text, *leak in known.find(data[at[0]: at[-1]], at - at[0]):
                         rows.setdefault((row + text, leak[0]), (ids[row + text], *leak))
                     row = stop
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows.values(), strict=True)] or [pa.array([], pa.int64())] * 5, names)
