@@ -59,6 +59,13 @@ def test_excerpts_from_any_place_are_found():
         assert i in {leak[1] for leak in known.find(data, np.array([0, len(data)]))}, (k, edits)
 
 
+def test_shared_phrases_on_different_diagonals_are_no_leak():
+    rng = random.Random(4)
+    item = prose(rng, 30)
+    data = np.frombuffer("".join(item[k: k + 20] + "-" * 9 for k in range(100, 0, -20)).encode(), np.uint8)
+    assert list(dc.Items([(1, item)]).find(data, np.array([0, len(data)]))) == []
+
+
 def test_short_items_leak_only_to_documents_that_hold_nothing_else(spark):
     docs = spark.createDataFrame([(1, " Seven TIMES six\n"), (2, "seven times six is"), (3, "")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(5, "seven times six"), (6, " ")], "item_id long, text string")

@@ -120,6 +120,8 @@ class Items:
         key, at, place, item, band = key[order], at[order], place[order], item[order], band[order]
         count = np.searchsorted(key, key + self.size[item] + self.edits[item] - Q + 1) - np.arange(len(key))
         dense = np.flatnonzero(count >= self.least[item])
+        if not len(dense):
+            return
         # Most q-grams first: a whole leak is then proven by its first alignment.
         text = np.searchsorted(offsets, at[dense], "right") - 1
         dense = dense[np.lexsort([-count[dense], item[dense], text])]
