@@ -21,3 +21,13 @@ def test_stages_narrow_the_documents(spark, small):
 
 def test_odd_documents(spark, odd):
     assert corpus_pipeline.run(spark, odd).count() > 0
+
+
+def test_own_columns_and_repeated_ids_survive(spark, small):
+    # Made-up texts; columns are named like those that stages work with.
+    rows = [(1, "write to ann@mail.example.com " + "a b c d e f g", "mine", [3]), (1, "quite another text of the same id", "other", None), (2, None, None, [])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, email string, added array<int>")
+    for name, stage in corpus_pipeline.STAGES[1:4]:
+        docs = stage(spark, docs, small)
+    got = {(r.doc_id, r.text, r.email, tuple(r.added or [])) for r in docs.collect()}
+    assert got == {(1, "write to <email> a b c d e f g", "mine", (3,)), (1, rows[1][1], "other", ()), (2, "", None, ())}

@@ -92,5 +92,7 @@ def test_every_excerpt_within_budget_is_found_and_no_other(spark):
         assert ((k, k % 40) in got) == (k % 2 == 1 and any(w in plain or fewest_edits(w, plain) <= 6 for w in mine)), k
     assert all(i == d % 40 for d, i in got if d is not None and d < 400)
     kept = dc.drop_leaking(docs, benchmark)
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {d for d, _ in got if d is not None}
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {d for d, _ in got}
     assert dc.find_leaks(docs.limit(0), benchmark).count() == dc.find_leaks(docs, benchmark.limit(0)).count() == 0
+    shared = docs.where("doc_id = 902").unionAll(spark.createDataFrame([(902, "clean", 7)], docs.schema))
+    assert [r.text for r in dc.drop_leaking(shared, benchmark).collect()] == ["clean"]

@@ -197,18 +197,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = Items(sent.value)
             for b in batches:
-                data, offsets = words.raw(b.column(1))
-                ids, rows, row = b.column(0).to_pylist(), {}, 0
-                while row < len(ids):
-                    stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + words.BLOCK, "right")) - 1)
-                    at = offsets[row: stop + 1]
-                    for text, *leak in known.find(data[at[0]: at[-1]], at - at[0]):
-                        rows.setdefault((row + text, leak[0]), (ids[row + text], *leak))
-                    row = stop
+                ids, rows = b.column(0).to_pylist(), {}
+                for row, *leak in _leaks(known, b.column(1)):
+                    rows.setdefault((row, leak[0]), (ids[row], *leak))
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows.values(), strict=True)] or [pa.array([], pa.int64())] * 5, names)
 
         return texts.mapInArrow(run, schema)
 
+    return reduce(DataFrame.unionAll, map(search, _blocks(benchmark)))
+
+
+def _leaks(known: Items, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
+    """What ``known`` finds in a column of texts: row, item id, begin, end, edits."""
+    data, offsets = words.raw(texts)
+    row = 0
+    while row < len(texts):
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + words.BLOCK, "right")) - 1)
+        at = offsets[row: stop + 1]
+        for text, *leak in known.find(data[at[0]: at[-1]], at - at[0]):
+            yield row + text, *leak
+        row = stop
+
+
+def _blocks(benchmark: DataFrame) -> list[list[tuple[int, str]]]:
+    """The benchmark's items, as many together as one pass over the documents looks for."""
     blocks, size = [[]], 0
     for r in benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").toLocalIterator():
         if size > ITEMS_AT_ONCE:
@@ -216,10 +228,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             size = 0
         blocks[-1].append((r[0], r[1]))
         size += len(r[1])
-    return reduce(DataFrame.unionAll, map(search, blocks))
+    return blocks
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents without any benchmark item, with all their columns; rows without doc_id stay."""
-    leaking = find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaking, "doc_id", "left_anti").select(docs.columns)
+    """Documents without any benchmark item, with all their columns.
+
+    Each row is judged by its own text, so rows may repeat or share an id.
+    Documents stay where they are: nothing is shuffled, and each further block
+    of items reads only what the blocks before left.
+    """
+    def without(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+        sent = docs.sparkSession.sparkContext.broadcast(items)
+        text = docs.columns.index("text")
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known = Items(sent.value)
+            for b in batches:
+                clean = np.ones(b.num_rows, bool)
+                clean[[leak[0] for leak in _leaks(known, b.column(text))]] = False
+                yield b.filter(pa.array(clean))
+
+        return docs.mapInArrow(run, docs.schema)
+
+    return reduce(without, _blocks(benchmark), docs)

@@ -182,3 +182,13 @@ def mask(found: DataFrame) -> DataFrame:
         .withColumn("text", F.when(F.col("_masked").isNull(), F.col("text")).otherwise(F.expr("concat(array_join(_masked.parts, ''), substr(text, _masked.at + 1))")))
         .drop("_masked", "added", *BASE)
     )
+
+
+def masked(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """``docs`` with personal data in ``text`` masked; its other columns stay as they are, whatever their names.
+
+    Null texts become empty; repeated rows stay repeated.
+    """
+    own = docs.select("text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_own"))
+    done = mask(find(own, threshold))
+    return done.select(*(F.col("text") if c == "text" else F.col(f"_own.`{c}`") for c in docs.columns))

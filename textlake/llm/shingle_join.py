@@ -277,7 +277,11 @@ def link(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
 
 def keep_one(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each component (that of the smallest doc_id, once), with all columns; rows without doc_id stay."""
+    """One document of each component (that of the smallest doc_id, once), with all columns.
+
+    Rows without doc_id stay.  Different texts that share a doc_id stay or go
+    together, so that none is lost to its id.
+    """
     first = link(docs, n, percent).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.select(docs.columns).unionAll(docs.where("doc_id is null"))
