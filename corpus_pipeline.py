@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage
 before kept; all but the last return the columns of ``documents``.  ``run``
 writes each stage's result to the cluster's shared folder and reads it back, so
-that a lost executor costs one stage at most.
+that a lost executor costs one stage at most.  Null texts count as empty, other
+columns stay as they are, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put ``<email>`` and the like for personal data and secrets."""
-    return personal_data.mask(personal_data.find(docs)).select(docs.columns)
+    return personal_data.masked(docs)
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
