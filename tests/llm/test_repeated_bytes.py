@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from textlake.llm import repeated_bytes as rb
 
@@ -66,3 +67,17 @@ def test_texts_with_swapped_bytes_differ(spark):
     got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rb.remove(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert got == sorted(plain(rows))
     assert not any(r[2] for r in got)
+
+
+def test_a_block_does_not_depend_on_the_order_of_its_rows():
+    rng = random.Random(7)
+    shared = "".join(rng.choice("abcdefgh ") for _ in range(60))
+    texts = ["".join(rng.choice("abcdefgh ") for _ in range(40)) + shared + "".join(rng.choice("xyz ") for _ in range(40)) for _ in range(30)]
+    group = pa.table({"key": pa.array([k // 2 for k in range(30)], pa.int64()), "row": pa.array(rng.sample(range(10**9), 30), pa.int64()), "text": texts})
+
+    def stretches(rows):
+        block, data, _, anchors, hashes, first, last, doc = rb._block(rows)
+        return [(int(a), int(h), data[x: y + rb.LENGTH].tobytes(), block.column("row")[int(d)].as_py()) for a, h, x, y, d in zip(anchors, hashes, first, last, doc, strict=True)]
+
+    for _ in range(5):
+        assert stretches(group.take(rng.sample(range(30), 30))) == stretches(group)
