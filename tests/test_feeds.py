@@ -17,6 +17,7 @@ from textlake.plans import queries as Q
 from textlake.sinks import tables as tb
 from textlake.sinks.buckets import BucketTable
 from textlake.sources.tables import read_table
+from textlake.streaming import jobs
 
 SIZES = {"test": 200, "dev": 200, "label_model": 800}
 
@@ -151,6 +152,15 @@ def test_preview_shows_each_batch(spark, tiny):
     assert sorted(r.batch_id for r in got) == [0, 1, 2] and all(r.shown == min(r.rows, 50) for r in got)
 
 
+def test_preview_sends_few_rows_to_the_driver(spark, tmp_path, capsys):
+    spark.range(0, 20_000, 1, 2).selectExpr("id", "repeat(sha2(string(id), 256), 4) as text").write.parquet(f"{tmp_path}/rows")
+    rows = spark.readStream.schema("id long, text string").parquet(f"{tmp_path}/rows")
+    query = jobs.finish(jobs.preview(rows, 50, available_now=True))
+    shown = capsys.readouterr().out
+    assert shown.count("|") == 51 * 3
+    assert query.lastProgress.numInputRows == 20_000
+
+
 def test_link_posts_are_picked_once(spark, small):
     data, root = folder(), folder()
     first, second = halves(spark, small, "post_messages")
