@@ -143,3 +143,21 @@ def test_native_jobs_run_without_python_workers(spark, small):
 def test_parquet_scan_prunes_columns(spark, small):
     plan = Q.client_counts(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<value:string>" in plan
+
+
+def test_principal_axes_of_wide_vectors(spark):
+    """A covariance of 20,000 x 20,000 numbers would take 3 GB; the axes need no such matrix."""
+    import numpy as np
+    from pyspark.ml.linalg import Vectors
+
+    from textlake.models.clustering import pca_projection
+
+    rng = np.random.default_rng(5)
+    dense = np.zeros((60, 20_000))
+    for row in dense:
+        row[rng.choice(20_000, 30, replace=False)] = rng.random(30)
+        row[:2] = rng.random(2) * [9, 4]
+    rows = [(k, Vectors.sparse(20_000, np.flatnonzero(r), r[np.flatnonzero(r)])) for k, r in enumerate(dense)]
+    got = {r.id: (r.x, r.y) for r in pca_projection(spark.createDataFrame(rows, ["id", "features"])).collect()}
+    u, s, _ = np.linalg.svd(dense - dense.mean(0), full_matrices=False)
+    assert np.allclose(np.abs([got[k] for k in range(60)]), np.abs(u[:, :2] * s[:2]), atol=1e-6)
