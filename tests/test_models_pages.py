@@ -161,3 +161,11 @@ def test_principal_axes_of_wide_vectors(spark):
     got = {r.id: (r.x, r.y) for r in pca_projection(spark.createDataFrame(rows, ["id", "features"])).collect()}
     u, s, _ = np.linalg.svd(dense - dense.mean(0), full_matrices=False)
     assert np.allclose(np.abs([got[k] for k in range(60)]), np.abs(u[:, :2] * s[:2]), atol=1e-6)
+
+
+def test_similarity_adds_up_vectors_without_sorting_words(spark, small):
+    """Sums of vectors outgrow an object aggregation, which then sorts all words with their vectors on disk."""
+    from textlake.plans import queries as Q
+
+    plan = Q.text_similarity(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" not in plan and plan.count("post_messages.parquet") == 1

@@ -27,9 +27,10 @@ def dedup_texts(bronze: DataFrame, order: list[str] | None = None, feed: str = "
     its own output changes nothing.
     """
     order = ARRIVAL if order is None else order
-    row = F.struct(F.col(feed).alias("feed"), *[F.col(c) for c in DEDUP_COLS[1:]])
+    row = F.struct(F.col(feed).alias("feed"), *[F.col(c) for c in DEDUP_COLS[1:] if c != "hash"])
     first = bronze.groupBy("hash").agg(F.min_by(row, F.struct(*[F.col(c) for c in order])).alias("r"))
-    return first.select("r.*")
+    # The grouping's own ``hash`` tells Spark how the rows are dealt, so that grouping by it again needs no shuffle.
+    return first.select(*["hash" if c == "hash" else f"r.{c}" for c in DEDUP_COLS])
 
 
 def seeded_key(seed: int, *cols: str | Column) -> Column:

@@ -6,14 +6,11 @@ expressions in double precision.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlake.functions.dictionaries import bounded_rows, lemma_terms
 from textlake.functions.text import letter_tokens
-from textlake.operators.common import explode_values
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -33,29 +30,31 @@ def cosine(a: Column, b: Column) -> Column:
 def mean_vectors(df: DataFrame, word_vectors: DataFrame, lexicon: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """``keys`` and ``mean``: the mean vector of a text's lower-cased, lemmatised letter tokens (null if none has one).
 
-    Words are joined to lemmas and vectors, so each is one look-up however
-    many there are.  Vectors are added up before the shuffle: one sum for each
-    text leaves a task.  Of a term's repeated entries the smallest counts.
+    Every row of ``df`` has one, also a text without words.  Words are joined
+    to lemmas and vectors, so each is one look-up however many there are.
+    Vectors are added up number by number, in sums of fixed width: these stay in
+    the aggregation's hash table, where words need not be sorted by text.  Of a
+    term's repeated entries the smallest counts.
     """
     lemmas = lemma_terms(lexicon).groupBy("term").agg(F.min("lemma").alias("lemma"))
     vectors = word_vectors.groupBy(F.col("term").alias("word")).agg(F.min("vector").alias("vector"))
-    words = explode_values(df, keys, letter_tokens(F.col(text)), "term").join(lemmas, "term", "left")
-    found = words.select(*keys, F.coalesce("lemma", "term").alias("word")).join(vectors.where(F.col("vector").isNotNull()), "word")
-    means = found.groupBy(*keys).agg(Summarizer.mean(array_to_vector("vector")).alias("mean"))
-    return means.withColumn("mean", vector_to_array("mean"))
+    size = word_vectors.agg(F.max(F.size("vector"))).first()[0] or 0
+    words = df.select(*keys, F.explode_outer(letter_tokens(F.col(text))).alias("term")).join(lemmas, "term", "left")
+    found = words.select(*keys, F.coalesce("lemma", "term").alias("word")).join(vectors, "word", "left")
+    sums = found.groupBy(*keys).agg(F.count("vector").alias("_n"), *(F.sum(F.get("vector", F.lit(i)).cast("double")).alias(f"_{i}") for i in range(size)))
+    return sums.select(*keys, F.when(F.col("_n") > 0, F.array(*(F.col(f"_{i}") / F.col("_n") for i in range(size)))).alias("mean"))
 
 
 def text_similarity(df: DataFrame, word_vectors: DataFrame, lexicon: DataFrame, query: str, keys: list[str],
                     text: str = "text") -> DataFrame:
     """``keys`` and ``similarity``: cosine of the text's mean vector with the query's (null without one).
 
-    Rows must be unique on ``keys``, which may not be null.
+    Rows must be unique on ``keys``.
     """
     asked = df.sparkSession.createDataFrame([(0, query)], f"_query int, `{text}` string")
     one = mean_vectors(asked, word_vectors, lexicon, ["_query"], text).first()
-    q = F.lit(None).cast("array<double>") if one is None else F.array(*map(F.lit, one["mean"]))
-    means = mean_vectors(df, word_vectors, lexicon, keys, text).select(*keys, cosine(F.col("mean"), q).alias("similarity"))
-    return df.select(*keys).join(means, keys, "left")
+    q = F.lit(None).cast("array<double>") if one["mean"] is None else F.array(*map(F.lit, one["mean"]))
+    return mean_vectors(df, word_vectors, lexicon, keys, text).select(*keys, cosine(F.col("mean"), q).alias("similarity"))
 
 
 def analogy(word_vectors: DataFrame, a: str, b: str, c: str, n: int = 10) -> DataFrame:
