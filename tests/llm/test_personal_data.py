@@ -65,3 +65,9 @@ def test_masked_text_has_no_personal_data(spark):
     got = sorted(map(tuple, pd_.mask(pd_.find(docs)).collect()))
     assert got == [(1, "mail <email>, card <card> end"), (2, ""), (3, "nothing here"), (3, "nothing here"), (4, "<phone>")]
     assert pd_.mask(pd_.find(docs.limit(0))).count() == 0
+
+
+def test_counting_votes_looks_for_candidates_once(spark):
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    searches = [df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") for df in (pd_.vote_patterns(docs), pd_.candidates(pd_.base_spans(docs)).select("candidates"))]
+    assert searches[0] == searches[1]
