@@ -71,3 +71,12 @@ def test_counting_votes_looks_for_candidates_once(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     searches = [df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") for df in (pd_.vote_patterns(docs), pd_.candidates(pd_.base_spans(docs)).select("candidates"))]
     assert searches[0] == searches[1]
+
+
+def test_quick_text_checks_let_every_match_that_counts_pass(spark, monkeypatch):
+    rng = random.Random(11)
+    parts = ["4111 1111-1111 1111", "4111111111111111", "10.0.0.255", "1.2.3.4.5", "+1 (555) 010-9999", "a@b.co", "key=Ab3dEf6hIj9k", "1234567890123456", ".", "7", " ", "x", "-", "é"]
+    docs = spark.createDataFrame([("".join(rng.choices(parts, k=rng.randrange(5))),) for _ in range(400)], "text string")
+    quick = pd_.candidates(pd_.base_spans(docs)).collect()
+    monkeypatch.setattr(pd_, "_HINTS", dict.fromkeys(pd_._HINTS, ""))  # every text is searched
+    assert quick == pd_.candidates(pd_.base_spans(docs)).collect()
