@@ -50,3 +50,12 @@ def test_weights_follow_how_often_pairs_help():
     counts[0, 0] = counts[1, 200] = 1000
     low, high = interpolated_lm.learn_weights(counts)
     assert low < 0.01 < 0.99 < high
+
+
+def test_scores_do_not_depend_on_tokens_at_once(spark, monkeypatch):
+    rng = random.Random(8)
+    rows = [(k, " ".join(rng.choice("abcdefgh") for _ in range(rng.randrange(60)))) for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = sorted(interpolated_lm.score(docs).collect())
+    monkeypatch.setattr(interpolated_lm, "AT_ONCE", 50)
+    assert sorted(interpolated_lm.score(docs).collect()) == whole
