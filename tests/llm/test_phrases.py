@@ -98,3 +98,17 @@ def test_trie_with_large_families():
     symbols = np.array([[lang, word] for lang in range(5) for word in range(10, 60_000)], np.uint64)
     trie, nodes = phrases.make_trie(symbols, np.full(len(symbols), 2))
     assert np.array_equal(trie.step(trie.step(np.zeros(len(symbols), np.int64), trie.codes(symbols[:, 0])), trie.codes(symbols[:, 1])), nodes)
+
+
+def test_texts_are_read_twice_however_many_phrases_there_are(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "TRIE", 100)
+    rows, read = texts(3, 200), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    frame = spark.createDataFrame(rows, SCHEMA).mapInArrow(counted, SCHEMA)
+    assert phrases.frequent(frame, 3, 2).count() > 500
+    assert read.value == 2 * len(rows)
