@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from textlake.llm import shingle_join
@@ -98,3 +99,18 @@ def test_bitmaps_never_differ_in_more_bits_than_sets_in_shingles():
         while len(y) > len(x):
             y = y[: len(y) // 2] ^ y[len(y) // 2:]
         assert np.bitwise_count((x ^ y).view(np.uint64)).sum() <= len(np.setxor1d(a, b))
+
+
+def test_only_keys_of_several_sets_are_kept(spark):
+    rng = random.Random(4)
+    rows = []
+    for k in range(80):
+        source = [f"w{rng.randrange(300)}" for _ in range(60)]
+        rows += [(" ".join(source),), (" ".join(source),), (" ".join([*source[:-1], "x"]),)][: 1 + k % 3]
+    want = {}
+    for s in shingle_join.shingle_sets(pa.array([r[0] for r in rows]), 4):
+        for key in shingle_join.tile_keys(s, 85).view(np.uint64) >> np.uint64(64 - 8 * shingle_join.KEY):
+            want.setdefault(int(key), set()).add(shingle_join._node(s))
+    got = [(r.key, r.node) for r in shingle_join._shared_keys(spark.createDataFrame(rows, "text string").repartition(5), 4, 85).collect()]
+    assert sorted(got) == sorted((key, node) for key, nodes in want.items() if len(nodes) > 1 for node in nodes)
+    assert got
